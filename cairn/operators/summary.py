@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.runtime import fail_if
+from cairn.runtime import guard
 
 METRICS = ("n", "mean", "variance", "num_nonzeros", "max", "min", "norm_l1", "norm_l2")
 
@@ -89,15 +89,14 @@ def array_summary(df: DataFrame, col: str, width: int) -> DataFrame:
         F.max(F.size(arr)).alias("_max_w"),
         F.array(*structs).alias("_metrics"),
     )
+    bad = (F.col("_min_w") != width) | (F.col("_max_w") != width)
     checked = wide.select(
-        fail_if(
-            (F.col("_min_w") != width) | (F.col("_max_w") != width),
-            f"feature arrays must all have {width} elements",
-        ).alias("_check"),
-        "_metrics",
+        guard(F.col("_metrics"), bad, f"feature arrays must all have {width} elements").alias(
+            "_metrics"
+        )
     )
     return (
-        checked.select("_check", F.inline("_metrics"))
+        checked.select(F.inline("_metrics"))
         .where(F.col("n") > 0)
         .select(F.col("position").cast("int"), *METRICS)
     )

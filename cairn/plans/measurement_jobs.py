@@ -2,7 +2,9 @@
 
 Each job takes a SparkSession and the folder holding the tables, reads what
 it needs and returns the result DataFrame.  Jobs that count records start
-from one copy per ``meas_id``.
+from one copy per ``meas_id`` (repeated deliveries are copies).  Category
+values (stratum, grade, flag) compare exactly as stored: case and
+surrounding spaces matter.
 """
 
 from __future__ import annotations
@@ -10,33 +12,218 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import summary
+from cairn.functions import vectors
+from cairn.operators import approx, chi_square, correlation, ks, sampling, summary
+from cairn.runtime import read_table
 from cairn.sources.measurements import (
     distinct_records,
+    ingest_drops,
     measurements_path,
     read_measurements,
+    utc_month,
 )
 
+SAMPLE_SEED = 42
+QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
+
 
 def _measurements(spark: SparkSession, folder: str) -> DataFrame:
     return read_measurements(spark, measurements_path(folder))
 
 
+def _records(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
+    return distinct_records(_measurements(spark, folder), cols)
+
+
+# ---------------------------------------------------------------- ingestion
+
+
+def measurement_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per record, with the number of deliveries seen."""
+    return ingest_drops(_measurements(spark, folder))
+
+
+# ---------------------------------------------------------------- summaries
+
+
 def measurement_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, variance, non-zeros, extremes and norms of x, y, weight."""
-    records = distinct_records(_measurements(spark, folder), ["x", "y", "weight"])
+    records = _records(spark, folder, "x", "y", "weight")
     return summary.column_summary(records, ["x", "y", "weight"])
 
 
 def stratum_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Column summary of x and y inside every stratum."""
-    records = distinct_records(_measurements(spark, folder), ["stratum", "x", "y"]).where(
-        F.col("stratum").isNotNull()
-    )
+    records = _records(spark, folder, "stratum", "x", "y").where(F.col("stratum").isNotNull())
     return summary.column_summary(records, ["x", "y"], group_cols=["stratum"])
 
 
 def stratum_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per stratum (null stratum is its own group)."""
-    records = distinct_records(_measurements(spark, folder), ["stratum"])
+    records = _records(spark, folder, "stratum")
     return records.groupBy("stratum").agg(F.count(F.lit(1)).alias("records"))
+
+
+# ---------------------------------------------------------------- correlation
+
+
+def measurement_pearson(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of x and y over all records."""
+    return correlation.pearson(_records(spark, folder, "x", "y"), "x", "y")
+
+
+def measurement_spearman(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman correlation of x and y, ties taking average ranks."""
+    return correlation.spearman(_records(spark, folder, "x", "y"), "x", "y")
+
+
+def stratum_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson and Spearman correlation of x and y within every stratum."""
+    records = _records(spark, folder, "stratum", "x", "y").where(F.col("stratum").isNotNull())
+    p = correlation.pearson(records, "x", "y", ["stratum"])
+    s = correlation.spearman(records, "x", "y", ["stratum"]).drop("n")
+    return p.join(s, "stratum").select("stratum", "n", "pearson", "spearman")
+
+
+def approx_spearman(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman correlation of x and y from coarse (range-averaged) ranks."""
+    return approx.coarse_spearman(_records(spark, folder, "x", "y"), "x", "y")
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_measurement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of x and y at 1%, 25%, 50%, 75% and 99%."""
+    records = _records(spark, folder, "x", "y")
+    return approx.quantiles(records, ["x", "y"], QUANTILE_PROBABILITIES, accuracy=10_000)
+
+
+def approx_stratum_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median of y in every stratum."""
+    records = _records(spark, folder, "stratum", "y").where(F.col("stratum").isNotNull())
+    return approx.grouped_median(records, "y", ["stratum"], accuracy=1_000).withColumnRenamed(
+        "median", "median_y"
+    )
+
+
+def approx_stratum_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct records per stratum, over all deliveries."""
+    rows = _measurements(spark, folder).select("stratum", "meas_id")
+    return approx.grouped_distinct(rows, "meas_id", ["stratum"]).withColumnRenamed(
+        "approx", "approx_records"
+    )
+
+
+# ---------------------------------------------------------------- distribution tests
+
+
+def stratum_ks_normal(spark: SparkSession, folder: str) -> DataFrame:
+    """KS test of y per stratum against a normal with the stratum's mean and sd."""
+    records = _records(spark, folder, "stratum", "y").where(F.col("stratum").isNotNull())
+    return ks.ks_normal_fitted(records, "y", ["stratum"], min_n=2)
+
+
+def grade_fit_uniform(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square fit of records per grade against equal shares."""
+    return chi_square.fit_uniform(_records(spark, folder, "grade"), "grade")
+
+
+def grade_expected_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square fit of records per grade against the expected grade shares."""
+    expected = read_table(spark, folder, "expected_shares")
+    return chi_square.fit_expected(
+        _records(spark, folder, "grade"), "grade", expected, "grade", "share"
+    )
+
+
+def grade_weight_fit_uniform(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square fit of total weight per listed grade against equal shares."""
+    expected = read_table(spark, folder, "expected_shares")
+    return chi_square.fit_expected(
+        _records(spark, folder, "grade", "weight"), "grade", expected, "grade", None,
+        weight="weight",
+    )
+
+
+def grade_flag_independence(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square test of independence between grade and flag."""
+    return chi_square.independence(_records(spark, folder, "grade", "flag"), "grade", "flag")
+
+
+def grade_flag_weighted_independence(spark: SparkSession, folder: str) -> DataFrame:
+    """Independence of grade and flag with summed weights as cell totals."""
+    records = _records(spark, folder, "grade", "flag", "weight")
+    return chi_square.independence(records, "grade", "flag", weight="weight")
+
+
+def grade_flag_independence_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Independence of grade and flag within each UTC month of observation."""
+    records = _records(spark, folder, "grade", "flag", "observed_at").withColumn(
+        "month", utc_month(F.col("observed_at"))
+    )
+    return chi_square.independence(records, "grade", "flag", group_cols=["month"])
+
+
+def grade_stratum_independence(spark: SparkSession, folder: str) -> DataFrame:
+    """Independence of stratum and grade: a large, sparse contingency table."""
+    records = _records(spark, folder, "stratum", "grade")
+    return chi_square.independence(records, "stratum", "grade")
+
+
+# ---------------------------------------------------------------- sampling
+
+
+def _fractions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stratum_fractions")
+
+
+def measurement_sample_bernoulli(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each record with its stratum's fraction (independent trials)."""
+    records = _records(spark, folder, "stratum", "x", "y")
+    return sampling.sample_by_key(
+        records, "stratum", _fractions(spark, folder), "meas_id", SAMPLE_SEED
+    ).select("meas_id", "stratum", "x", "y")
+
+
+def measurement_sample_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep exactly ceil(n * fraction) records of every stratum."""
+    records = _records(spark, folder, "stratum", "x", "y")
+    return sampling.sample_by_key_exact(
+        records, "stratum", _fractions(spark, folder), "meas_id", SAMPLE_SEED
+    ).select("meas_id", "stratum", "x", "y")
+
+
+def measurement_sample_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Population, fraction and both sample sizes per stratum."""
+    records = _records(spark, folder, "stratum")
+    fractions = _fractions(spark, folder)
+    drawn = sampling.sample_by_key(records, "stratum", fractions, "meas_id", SAMPLE_SEED)
+    return sampling.sample_report(records, "stratum", fractions, drawn)
+
+
+# ---------------------------------------------------------------- feature tables
+
+
+def assemble_measurement_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense features [x, y, weight] per record with all three present."""
+    records = _records(spark, folder, "x", "y", "weight").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("weight").isNotNull()
+    )
+    return records.select("meas_id", vectors.assemble(["x", "y", "weight"]).alias("features"))
+
+
+def measurement_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Labeled points: label 1.0 for failed records, sparse features x, y, weight."""
+    records = _records(spark, folder, "flag", "x", "y", "weight").where(
+        F.col("flag").isNotNull()
+        & F.col("x").isNotNull()
+        & F.col("y").isNotNull()
+        & F.col("weight").isNotNull()
+    )
+    sparse = vectors.sparse_from_columns(["x", "y", "weight"])
+    return records.select(
+        "meas_id",
+        F.when(F.col("flag") == "fail", F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
+        sparse.alias("_v"),
+    ).select("meas_id", "label", "_v.size", "_v.indices", "_v.values")

@@ -8,7 +8,6 @@ local-mode session without that setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,6 +80,10 @@ def fail_if(condition, message: str):
     return F.when(condition, F.raise_error(F.lit(message)))
 
 
-def env_path(name: str) -> str | None:
-    value = os.environ.get(name)
-    return value or None
+def guard(value, bad, message: str):
+    """``value``, but fail the job with ``message`` on rows where ``bad`` holds.
+
+    Checks are folded into an output column on purpose: a check column that
+    nothing reads would be pruned by the optimizer and never run.
+    """
+    return F.when(bad, F.raise_error(F.lit(message))).otherwise(value)

@@ -78,3 +78,76 @@ def utc_date(ts):
 def utc_month(ts):
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
+
+
+def ingest_drops(drops: DataFrame) -> DataFrame:
+    """Merge drops into one clean row per record, counting its deliveries.
+
+    The record's columns come from its earliest delivery (by arrival time,
+    then file and line), which makes the result independent of row order and
+    partitioning; copies agree anyway.  One hash aggregation on ``meas_id``.
+    """
+    earliest = F.struct("ingested_at", "source_file", "line_no")
+    merged = drops.groupBy("meas_id").agg(
+        F.min_by(F.struct(*RECORD_COLUMNS), earliest).alias("_r"),
+        F.count(F.lit(1)).alias("deliveries"),
+    )
+    return merged.select(
+        "meas_id", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS], "deliveries"
+    )
+
+
+def _latest_version(spark: SparkSession, path: str) -> int | None:
+    try:
+        row = spark.read.parquet(path).agg(F.max("version")).first()
+    except Exception as err:  # a table that does not exist yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def upsert_drops(spark: SparkSession, table: str, drops: DataFrame) -> DataFrame:
+    """Upsert measurement drops into the clean table at ``table``.
+
+    The clean table keeps one row per ``meas_id`` and a ledger of the drop
+    files already applied.  Each call merges only files missing from the
+    ledger and writes a new version of the table (``version=N`` partitions,
+    so readers of the previous version are never disturbed); re-running over
+    the same drops, or over them in another order, gives the same table.
+    Returns the new version.
+    """
+    clean_path = join_path(table, "clean")
+    ledger_path = join_path(table, "ledger")
+    version = _latest_version(spark, clean_path)
+    fresh = drops
+    if version is not None:
+        ledger = spark.read.parquet(ledger_path).where(F.col("version") <= version)
+        fresh = drops.join(ledger.select("source_file").distinct(), "source_file", "left_anti")
+    incoming = ingest_drops(fresh)
+    if version is None:
+        merged = incoming
+        next_version = 1
+    else:
+        current = spark.read.parquet(clean_path).where(F.col("version") == version).drop("version")
+        earliest = F.struct("ingested_at")
+        both = current.unionByName(incoming)
+        merged = both.groupBy("meas_id").agg(
+            F.min_by(F.struct(*RECORD_COLUMNS), earliest).alias("_r"),
+            F.sum("deliveries").alias("deliveries"),
+        ).select("meas_id", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS], "deliveries")
+        next_version = version + 1
+    files = fresh.select("source_file").distinct()
+    # The ledger is written first: a crash before the table write leaves a
+    # ledger entry for a version that readers never select.
+    files.withColumn("version", F.lit(next_version)).write.mode("append").partitionBy(
+        "version"
+    ).parquet(ledger_path)
+    merged.withColumn("version", F.lit(next_version)).write.mode("append").partitionBy(
+        "version"
+    ).parquet(clean_path)
+    return (
+        spark.read.parquet(clean_path)
+        .where(F.col("version") == next_version)
+        .drop("version")
+    )
