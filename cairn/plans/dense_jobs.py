@@ -102,3 +102,59 @@ def sparsify_dense_rows(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("row_id", vectors.sparse_from_dense(F.col("features")).alias("_v")).select(
         "row_id", "_v.size", "_v.indices", "_v.values"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with its statement.
+
+_LONG = """(SELECT row_id, p - 1 AS position, features[p] AS value
+            FROM dense_rows, range(1, len(features) + 1) t(p))"""
+
+DENSE_ROWS_SUMMARY_SQL = f"""
+SELECT position::INTEGER AS position, count(value) AS n, avg(value) AS mean,
+       CASE WHEN count(value) = 1 THEN 0.0 ELSE var_samp(value) END AS variance,
+       count(*) FILTER (WHERE value <> 0) AS num_nonzeros, max(value) AS max, min(value) AS min,
+       sum(abs(value)) AS norm_l1, sqrt(sum(value * value)) AS norm_l2
+FROM {_LONG} GROUP BY position
+"""
+
+DENSE_ROWS_GRAM_SQL = f"""
+SELECT a.position::INTEGER AS i, b.position::INTEGER AS j, sum(a.value * b.value) AS value
+FROM {_LONG} a JOIN {_LONG} b USING (row_id) GROUP BY ALL
+"""
+
+DENSE_CORRELATION_MATRIX_SQL = f"""
+SELECT a.position::INTEGER AS i, b.position::INTEGER AS j,
+       CASE WHEN count(*) < 2 OR stddev_samp(a.value) = 0 OR stddev_samp(b.value) = 0 THEN NULL
+            WHEN a.position = b.position THEN 1.0
+            ELSE covar_samp(a.value, b.value) / (stddev_samp(a.value) * stddev_samp(b.value))
+       END AS pearson
+FROM {_LONG} a JOIN {_LONG} b USING (row_id) GROUP BY a.position, b.position
+"""
+
+_RANKS = f"""(SELECT row_id, position,
+    rank() OVER (PARTITION BY position ORDER BY value)
+      + (count(*) OVER (PARTITION BY position, value) - 1) / 2.0 AS value FROM {_LONG})"""
+
+DENSE_SPEARMAN_MATRIX_SQL = f"""
+SELECT a.position::INTEGER AS i, b.position::INTEGER AS j,
+       CASE WHEN count(*) < 2 OR stddev_samp(a.value) = 0 OR stddev_samp(b.value) = 0 THEN NULL
+            WHEN a.position = b.position THEN 1.0
+            ELSE covar_samp(a.value, b.value) / (stddev_samp(a.value) * stddev_samp(b.value))
+       END AS spearman
+FROM {_RANKS} a JOIN {_RANKS} b USING (row_id) GROUP BY a.position, b.position
+"""
+
+DENSE_ROWS_INDEX_SQL = """
+SELECT row_number() OVER (ORDER BY row_id) - 1 AS i, row_id, count(*) OVER () AS num_rows,
+       (max(len(features)) OVER ())::INTEGER AS num_cols
+FROM dense_rows
+"""
+
+SPARSIFY_DENSE_ROWS_SQL = """
+SELECT row_id, len(features)::INTEGER AS size,
+       list_filter(range(0, len(features)), lambda k: features[k + 1] <> 0)::INTEGER[] AS indices,
+       list_filter(features, lambda v: v <> 0) AS "values"
+FROM dense_rows
+"""

@@ -42,3 +42,44 @@ def labeled_points_chi2(spark: SparkSession, folder: str) -> DataFrame:
 def label_fit_uniform(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square fit of points per label against equal shares."""
     return chi_square.fit_uniform(_points(spark, folder), "label")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with its statement.
+
+DENSIFY_LABELED_POINTS_SQL = """
+SELECT point_id, label,
+       [coalesce(list_extract(features."values", list_position(features.indices, k)), 0.0)
+        FOR k IN range(0, features.size)] AS features
+FROM labeled_points
+"""
+
+LABELED_POINTS_SUMMARY_SQL = """
+WITH n AS (SELECT count(*) AS n, max(features.size) AS size FROM labeled_points),
+e AS (SELECT unnest(features.indices) AS position, unnest(features."values") AS value
+      FROM labeled_points),
+m AS (SELECT position, count(*) AS m, sum(value) AS s, sum(value * value) AS s2,
+             count(*) FILTER (WHERE value <> 0) AS nz, max(value) AS mx, min(value) AS mn,
+             sum(abs(value)) AS l1 FROM e GROUP BY position)
+SELECT p.range::INTEGER AS position, n.n, coalesce(m.s, 0) / n.n AS mean,
+       CASE WHEN n.n = 1 THEN 0.0
+            ELSE (coalesce(m.s2, 0) - coalesce(m.s, 0) * coalesce(m.s, 0) / n.n) / (n.n - 1) END
+         AS variance,
+       coalesce(m.nz, 0) AS num_nonzeros,
+       CASE WHEN m.m IS NULL THEN 0.0 WHEN m.m < n.n THEN greatest(m.mx, 0.0) ELSE m.mx END AS max,
+       CASE WHEN m.m IS NULL THEN 0.0 WHEN m.m < n.n THEN least(m.mn, 0.0) ELSE m.mn END AS min,
+       coalesce(m.l1, 0.0) AS norm_l1, sqrt(coalesce(m.s2, 0.0)) AS norm_l2
+FROM n, range(0, (SELECT size FROM n)) p LEFT JOIN m ON m.position = p.range
+"""
+
+LABEL_FIT_UNIFORM_SQL = """
+WITH o AS (SELECT label, count(*)::DOUBLE AS o FROM labeled_points
+           WHERE label IS NOT NULL GROUP BY label),
+t AS (SELECT sum(o) AS total, count(*) AS k FROM o),
+s AS (SELECT sum((o - total / k) * (o - total / k) / (total / k)) AS statistic,
+             (max(k) - 1)::BIGINT AS dof FROM o, t)
+SELECT statistic, dof, CASE WHEN dof = 0 OR statistic <= 0 THEN 1.0
+  ELSE greatest(0.0, 1 - list_sum([exp((dof / 2.0 + k) * ln(statistic / 2.0) - statistic / 2.0
+       - lgamma(dof / 2.0 + k + 1)) FOR k IN range(0, 200000)])) END AS p_value FROM s
+"""

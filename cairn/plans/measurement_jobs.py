@@ -227,3 +227,196 @@ def measurement_labeled_points(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("flag") == "fail", F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
         sparse.alias("_v"),
     ).select("meas_id", "label", "_v.size", "_v.indices", "_v.values")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with its statement.
+
+# Record-level statements read one copy per record: the earliest delivery.
+_FIRST_COPY = """(SELECT DISTINCT ON (meas_id) * FROM measurements
+    ORDER BY meas_id, ingested_at, source_file, line_no)"""
+
+_RECORDS = "(SELECT meas_id, {cols} FROM " + _FIRST_COPY + ")"
+
+
+def _summary_sql(col: str, source: str, group: str = "") -> str:
+    keys = f"{group}, " if group else ""
+    group_by = f"GROUP BY {group}" if group else ""
+    return f"""
+    SELECT {keys}'{col}' AS "column", count({col}) AS n, avg({col}) AS mean,
+           CASE WHEN count({col}) = 1 THEN 0.0 ELSE var_samp({col}) END AS variance,
+           count(*) FILTER (WHERE {col} <> 0) AS num_nonzeros,
+           max({col}) FILTER (WHERE NOT isnan({col})) AS max,
+           min({col}) FILTER (WHERE NOT isnan({col})) AS min,
+           sum(abs({col})) AS norm_l1, sqrt(sum({col} * {col})) AS norm_l2
+    FROM {source} {group_by} HAVING count({col}) > 0"""
+
+
+MEASUREMENT_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    _summary_sql(c, _RECORDS.format(cols="x, y, weight")) for c in ("x", "y", "weight")
+)
+
+STRATUM_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    _summary_sql(
+        c,
+        f"(SELECT DISTINCT meas_id, stratum, x, y FROM {_FIRST_COPY} WHERE stratum IS NOT NULL)",
+        "stratum",
+    )
+    for c in ("x", "y")
+)
+
+STRATUM_COUNTS_SQL = f"""
+SELECT stratum, count(*) AS records
+FROM (SELECT DISTINCT meas_id, stratum FROM {_FIRST_COPY}) GROUP BY stratum
+"""
+
+_XY = f"""(SELECT DISTINCT meas_id, stratum, x, y FROM {_FIRST_COPY}
+          WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y))"""
+
+MEASUREMENT_PEARSON_SQL = f"""
+SELECT count(*) AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL
+            ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+FROM {_XY}
+"""
+
+_RANKED = f"""(SELECT stratum,
+       rank() OVER (PARTITION BY {{p}} ORDER BY x) + (count(*) OVER (PARTITION BY {{p}}, x) - 1) / 2.0 AS rx,
+       rank() OVER (PARTITION BY {{p}} ORDER BY y) + (count(*) OVER (PARTITION BY {{p}}, y) - 1) / 2.0 AS ry
+FROM {_XY} {{where}})"""
+
+MEASUREMENT_SPEARMAN_SQL = f"""
+SELECT count(*) AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(rx) = 0 OR stddev_samp(ry) = 0 THEN NULL
+            ELSE covar_samp(rx, ry) / (stddev_samp(rx) * stddev_samp(ry)) END AS spearman
+FROM {_RANKED.format(p="1", where="")}
+"""
+
+STRATUM_CORRELATION_SQL = f"""
+WITH p AS (
+  SELECT stratum, count(*) AS n,
+         CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL
+              ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson
+  FROM {_XY} WHERE stratum IS NOT NULL GROUP BY stratum),
+s AS (
+  SELECT stratum,
+         CASE WHEN count(*) < 2 OR stddev_samp(rx) = 0 OR stddev_samp(ry) = 0 THEN NULL
+              ELSE covar_samp(rx, ry) / (stddev_samp(rx) * stddev_samp(ry)) END AS spearman
+  FROM {_RANKED.format(p="stratum", where="WHERE stratum IS NOT NULL")} GROUP BY stratum)
+SELECT p.stratum, p.n, p.pearson, s.spearman FROM p JOIN s USING (stratum)
+"""
+
+
+def _chi2_p_sql(stat: str, dof: str) -> str:
+    """Upper-tail chi-square probability by the lower-gamma power series."""
+    return f"""CASE WHEN {dof} = 0 THEN 1.0
+         WHEN {stat} <= 0 THEN 1.0
+         WHEN isinf({stat}) THEN 0.0
+         ELSE greatest(0.0, 1 - list_sum([exp(({dof} / 2.0 + k) * ln({stat} / 2.0) - {stat} / 2.0
+                                - lgamma({dof} / 2.0 + k + 1)) FOR k IN range(0, 200000)])) END"""
+
+
+GRADE_FIT_UNIFORM_SQL = f"""
+WITH o AS (SELECT grade, count(*)::DOUBLE AS o
+           FROM (SELECT DISTINCT meas_id, grade FROM {_FIRST_COPY}) WHERE grade IS NOT NULL
+           GROUP BY grade),
+t AS (SELECT sum(o) AS total, count(*) AS k FROM o),
+s AS (SELECT sum((o - total / k) * (o - total / k) / (total / k)) AS statistic,
+             (max(k) - 1)::BIGINT AS dof FROM o, t)
+SELECT statistic, dof, {_chi2_p_sql("statistic", "dof")} AS p_value FROM s
+"""
+
+GRADE_EXPECTED_FIT_SQL = f"""
+WITH o AS (SELECT e.grade, e.share, count(r.meas_id)::DOUBLE AS o
+           FROM expected_shares e
+           LEFT JOIN (SELECT DISTINCT meas_id, grade FROM {_FIRST_COPY}) r ON r.grade = e.grade
+           GROUP BY e.grade, e.share),
+t AS (SELECT sum(o) AS total, sum(share) AS share_total, count(*) AS k FROM o),
+s AS (SELECT sum(CASE WHEN total * share / share_total = 0 THEN
+                        CASE WHEN o > 0 THEN 'inf'::DOUBLE ELSE 0 END
+                      ELSE (o - total * share / share_total) * (o - total * share / share_total)
+                           / (total * share / share_total) END) AS statistic,
+             (max(k) - 1)::BIGINT AS dof FROM o, t)
+SELECT statistic, dof, {_chi2_p_sql("statistic", "dof")} AS p_value FROM s
+"""
+
+GRADE_WEIGHT_FIT_UNIFORM_SQL = f"""
+WITH o AS (SELECT e.grade, coalesce(sum(r.weight), 0)::DOUBLE AS o
+           FROM expected_shares e
+           LEFT JOIN (SELECT DISTINCT meas_id, grade, weight FROM {_FIRST_COPY}
+                      WHERE weight IS NOT NULL) r ON r.grade = e.grade
+           GROUP BY e.grade),
+t AS (SELECT sum(o) AS total, count(*) AS k FROM o),
+s AS (SELECT sum((o - total / k) * (o - total / k) / (total / k)) AS statistic,
+             (max(k) - 1)::BIGINT AS dof FROM o, t)
+SELECT statistic, dof, {_chi2_p_sql("statistic", "dof")} AS p_value FROM s
+"""
+
+
+def _independence_sql(a: str, b: str, weight: str | None, group: str | None, source: str) -> str:
+    w = f"sum({weight})" if weight else "count(*)"
+    g = [group] if group else []
+    sel = "".join(f"{c}, " for c in g)
+    by = f"GROUP BY {group}" if group else ""
+    on = "".join(f" AND c.{c} = {{t}}.{c}" for c in g)
+    return f"""
+WITH c AS (SELECT {sel}{a}, {b}, {w}::DOUBLE AS o FROM {source} GROUP BY {sel}{a}, {b}),
+r AS (SELECT {sel}{a}, sum(o) AS rt FROM c GROUP BY {sel}{a}),
+k AS (SELECT {sel}{b}, sum(o) AS ct FROM c GROUP BY {sel}{b}),
+n AS (SELECT {sel}sum(o) AS n, count(DISTINCT {a}) AS nr, count(DISTINCT {b}) AS nc FROM c {by}),
+e AS (SELECT {"".join(f"c.{c}, " for c in g)}c.o, r.rt * k.ct / n.n AS e, n.n, n.nr, n.nc
+      FROM c JOIN r ON c.{a} = r.{a}{on.format(t="r")}
+             JOIN k ON c.{b} = k.{b}{on.format(t="k")}
+             JOIN n ON TRUE{on.format(t="n")}),
+s AS (SELECT {sel}sum((o - e) * (o - e) / e) + max(n) - sum(e) AS statistic,
+             ((max(nr) - 1) * (max(nc) - 1))::BIGINT AS dof FROM e {by})
+SELECT {sel}statistic, dof, {_chi2_p_sql("statistic", "dof")} AS p_value FROM s
+"""
+
+
+GRADE_FLAG_INDEPENDENCE_SQL = _independence_sql(
+    "grade", "flag", None, None,
+    f"(SELECT DISTINCT meas_id, grade, flag FROM {_FIRST_COPY} "
+    "WHERE grade IS NOT NULL AND flag IS NOT NULL)",
+)
+
+GRADE_FLAG_WEIGHTED_INDEPENDENCE_SQL = _independence_sql(
+    "grade", "flag", "weight", None,
+    f"(SELECT DISTINCT meas_id, grade, flag, weight FROM {_FIRST_COPY} "
+    "WHERE grade IS NOT NULL AND flag IS NOT NULL AND weight IS NOT NULL)",
+)
+
+GRADE_FLAG_INDEPENDENCE_BY_MONTH_SQL = _independence_sql(
+    "grade", "flag", None, "month",
+    "(SELECT DISTINCT meas_id, grade, flag, "
+    f"date_trunc('month', timezone('UTC', observed_at))::DATE AS month FROM {_FIRST_COPY} "
+    "WHERE grade IS NOT NULL AND flag IS NOT NULL)",
+)
+
+GRADE_STRATUM_INDEPENDENCE_SQL = _independence_sql(
+    "stratum", "grade", None, None,
+    f"(SELECT DISTINCT meas_id, stratum, grade FROM {_FIRST_COPY} "
+    "WHERE stratum IS NOT NULL AND grade IS NOT NULL)",
+)
+
+ASSEMBLE_MEASUREMENT_FEATURES_SQL = f"""
+SELECT DISTINCT meas_id, [x, y, weight] AS features FROM {_FIRST_COPY}
+WHERE x IS NOT NULL AND y IS NOT NULL AND weight IS NOT NULL
+"""
+
+MEASUREMENT_LABELED_POINTS_SQL = f"""
+WITH r AS (SELECT DISTINCT meas_id, flag, x, y, weight FROM {_FIRST_COPY}
+           WHERE flag IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND weight IS NOT NULL)
+SELECT meas_id, CASE WHEN flag = 'fail' THEN 1.0 ELSE 0.0 END::DOUBLE AS label, 3 AS size,
+       list_filter([0, 1, 2], lambda i: [x, y, weight][i + 1] <> 0)::INTEGER[] AS indices,
+       list_filter([x, y, weight], lambda v: v <> 0) AS "values"
+FROM r
+"""
+
+MEASUREMENT_INGEST_SQL = """
+WITH d AS (SELECT meas_id, count(*) AS deliveries FROM measurements GROUP BY meas_id)
+SELECT f.meas_id, stratum, x, y, grade, flag, weight, observed_at, ingested_at, note, deliveries
+FROM (SELECT DISTINCT ON (meas_id) * FROM measurements
+      ORDER BY meas_id, ingested_at, source_file, line_no) f JOIN d USING (meas_id)
+"""

@@ -257,3 +257,53 @@ def vector_file_qr(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(VECTOR_WIDTH).alias("num_cols"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with its statement.
+
+_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+_PAIRS = f"""(SELECT line_id, string_split(line, ' ') AS f FROM pair_lines)"""
+
+LOAD_PAIR_LINES_SQL = f"""
+SELECT line_id, f[1] AS key, f[2]::DOUBLE AS value FROM {_PAIRS}
+WHERE len(f) >= 2 AND f[1] <> '' AND regexp_full_match(f[2], '{_NUM}')
+"""
+
+_SERIES = f"""(SELECT line_id, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM series_lines)"""
+
+LOAD_SERIES_LINES_SQL = f"""
+SELECT line_id, t::DOUBLE AS value FROM {_SERIES} WHERE regexp_full_match(t, '{_NUM}')
+"""
+
+SERIES_SUMMARY_SQL = f"""
+SELECT count(v) AS n, avg(v) AS mean, CASE WHEN count(v) = 1 THEN 0.0 ELSE var_samp(v) END AS variance,
+       count(*) FILTER (WHERE v <> 0) AS num_nonzeros, max(v) AS max, min(v) AS min,
+       sum(abs(v)) AS norm_l1, sqrt(sum(v * v)) AS norm_l2
+FROM (SELECT value AS v FROM ({LOAD_SERIES_LINES_SQL})) HAVING count(v) > 0
+"""
+
+PAIR_KEY_SUMMARY_SQL = f"""
+SELECT key, count(value) AS n, avg(value) AS mean,
+       CASE WHEN count(value) = 1 THEN 0.0 ELSE var_samp(value) END AS variance,
+       count(*) FILTER (WHERE value <> 0) AS num_nonzeros, max(value) AS max, min(value) AS min,
+       sum(abs(value)) AS norm_l1, sqrt(sum(value * value)) AS norm_l2
+FROM ({LOAD_PAIR_LINES_SQL}) GROUP BY key
+"""
+
+PAIR_FILE_CORRELATION_SQL = f"""
+WITH p AS (SELECT f[1]::DOUBLE AS x, f[2]::DOUBLE AS y FROM {_PAIRS}
+           WHERE len(f) >= 2 AND regexp_full_match(f[1], '{_NUM}')
+             AND regexp_full_match(f[2], '{_NUM}')),
+r AS (SELECT x, y,
+        rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+        rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry FROM p)
+SELECT count(*) AS n,
+       CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN NULL
+            ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson,
+       CASE WHEN count(*) < 2 OR stddev_samp(rx) = 0 OR stddev_samp(ry) = 0 THEN NULL
+            ELSE covar_samp(rx, ry) / (stddev_samp(rx) * stddev_samp(ry)) END AS spearman
+FROM r
+"""

@@ -56,16 +56,27 @@ def measurements_path(folder: str) -> str:
     return join_path(folder, "measurements.parquet")
 
 
+def first_delivery_order():
+    """Delivery order: arrival time, then drop file and line."""
+    return F.struct("ingested_at", "source_file", "line_no")
+
+
 def distinct_records(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per ``meas_id`` with the requested record columns.
 
-    Repeated deliveries agree in every record column, so any copy will do;
-    the deduplication is a hash aggregate on ``meas_id`` with map-side
-    partial aggregation.  A record is delivered at most a few times, so no
-    key can be hot here.
+    The copy kept is the earliest delivery (arrival time, then file and
+    line), so the result never depends on partitioning or row order, even if
+    copies were to disagree.  The deduplication is a hash aggregate on
+    ``meas_id`` with map-side partial aggregation; a record is delivered at
+    most a few times, so no key can be hot here.
     """
-    keep = ["meas_id", *[c for c in cols if c != "meas_id"]]
-    return df.select(*keep).dropDuplicates(["meas_id"])
+    keep = [c for c in cols if c != "meas_id"]
+    if not keep:
+        return df.select("meas_id").distinct()
+    first = df.groupBy("meas_id").agg(
+        F.min_by(F.struct(*keep), first_delivery_order()).alias("_r")
+    )
+    return first.select("meas_id", *[F.col(f"_r.{c}").alias(c) for c in keep])
 
 
 def utc_date(ts):
@@ -87,9 +98,8 @@ def ingest_drops(drops: DataFrame) -> DataFrame:
     then file and line), which makes the result independent of row order and
     partitioning; copies agree anyway.  One hash aggregation on ``meas_id``.
     """
-    earliest = F.struct("ingested_at", "source_file", "line_no")
     merged = drops.groupBy("meas_id").agg(
-        F.min_by(F.struct(*RECORD_COLUMNS), earliest).alias("_r"),
+        F.min_by(F.struct(*RECORD_COLUMNS), first_delivery_order()).alias("_r"),
         F.count(F.lit(1)).alias("deliveries"),
     )
     return merged.select(
