@@ -73,9 +73,9 @@ def _fit_statistic(cells: DataFrame) -> DataFrame:
     checked = stat.withColumn(
         "statistic",
         guard(
-            guard(F.col("statistic"), F.col("_wmin_all") < 0, "negative weight"),
-            F.col("total") <= 0,
-            "the total is 0",
+            guard(F.col("statistic"), F.col("total") <= 0, "the total is 0"),
+            F.col("_wmin_all") < 0,
+            "negative weight",
         ),
     )
     return _finish(checked)
