@@ -45,26 +45,60 @@ def hashed_uniform(seed: int, *keys: Column) -> Column:
     return F.shiftrightunsigned(h, 12).cast("double") / F.lit(TWO_POW_52)
 
 
-def normal_cdf(z: Column, terms: int = 100) -> Column:
+# Piecewise Taylor expansion of the standard normal CDF: centres every
+# _CDF_STEP from -_CDF_LIMIT to _CDF_LIMIT, _CDF_DEGREE terms.  With
+# |h| <= _CDF_STEP / 2 the truncation error is below 1e-17.
+_CDF_STEP = 0.25
+_CDF_LIMIT = 8.5
+_CDF_DEGREE = 12
+
+
+def _normal_taylor_table() -> list[list[float]]:
+    """table[j][k]: j-th Taylor coefficient of Phi at centre k.
+
+    Phi^(j)(c) = (-1)^(j-1) He_(j-1)(c) phi(c) for j >= 1, with He the
+    probabilists' Hermite polynomials (He_(n+1) = x He_n - n He_(n-1)).
+    """
+    count = int(round(2 * _CDF_LIMIT / _CDF_STEP)) + 1
+    centres = [-_CDF_LIMIT + k * _CDF_STEP for k in range(count)]
+    table = [[0.5 * math.erfc(-c / math.sqrt(2.0)) for c in centres]]
+    for j in range(1, _CDF_DEGREE + 1):
+        row = []
+        for c in centres:
+            he_prev, he = 0.0, 1.0  # He_(-1) unused, He_0
+            for n in range(j - 1):
+                he_prev, he = he, c * he - n * he_prev
+            density = math.exp(-c * c / 2.0) / math.sqrt(2.0 * math.pi)
+            row.append((-1) ** (j - 1) * he * density / math.factorial(j))
+        table.append(row)
+    return table
+
+
+_NORMAL_TABLE = _normal_taylor_table()
+
+
+def normal_cdf(z: Column) -> Column:
     """Standard normal CDF as a Column, absolute error below about 1e-15.
 
-    Uses Phi(z) = 1/2 + phi(z) * sum_k z^(2k+1) / (2k+1)!!, evaluated in
-    Horner form, and clamps beyond |z| > 8.5 where Phi is 0 or 1 to double
-    precision.  Spark SQL has no error function, and keeping this a JVM
-    expression avoids shipping every distinct value to Python.
+    Spark SQL has no error function.  The value comes from the Taylor
+    expansion around the nearest tabulated centre: a dozen array lookups and
+    a short Horner loop, all code-generated, so a whole column of distinct
+    values is evaluated in the JVM.  Arguments beyond the table are clamped
+    to its edge, where Phi is 0 or 1 to double precision.  The expression
+    has no CASE branches on purpose: Spark does not share common
+    subexpressions inside conditional branches, which makes a branchy form
+    an order of magnitude slower.  Null and NaN arguments give null and NaN.
     """
-    zz = z * z
-    acc = F.lit(1.0)
-    for k in range(terms, 0, -1):
-        acc = F.lit(1.0) + zz / F.lit(2.0 * k + 1.0) * acc
-    density = F.exp(-zz / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
-    series = F.lit(0.5) + density * z * acc
-    return (
-        F.when(z.isNull(), F.lit(None).cast("double"))
-        .when(z > F.lit(8.5), F.lit(1.0))
-        .when(z < F.lit(-8.5), F.lit(0.0))
-        .otherwise(series)
-    )
+    zc = F.greatest(F.lit(-_CDF_LIMIT), F.least(F.lit(_CDF_LIMIT), z))
+    idx = F.round((zc + F.lit(_CDF_LIMIT)) / F.lit(_CDF_STEP)).cast("int")
+    h = zc - (idx.cast("double") * F.lit(_CDF_STEP) - F.lit(_CDF_LIMIT))
+    acc = None
+    for j in range(_CDF_DEGREE, -1, -1):
+        coeff = F.element_at(F.lit(_NORMAL_TABLE[j]), idx + 1)
+        acc = coeff if acc is None else coeff + h * acc
+    bounded = F.greatest(F.lit(0.0), F.least(F.lit(1.0), acc))
+    # signum(z) * 0 is 0 for numbers and infinities, and null or NaN otherwise.
+    return bounded + F.signum(z) * F.lit(0.0)
 
 
 def decimal_pattern() -> str:
