@@ -54,16 +54,23 @@ def spearman(
     y: str,
     group_cols: Sequence[str] = (),
     buckets: int = ranks.DEFAULT_BUCKETS,
+    cut_source: DataFrame | None = None,
 ) -> DataFrame:
     """``*group_cols, n, spearman``: Pearson correlation of average ranks.
 
     Rows with a null or NaN in either column are left out before ranking.
+    ``cut_source`` (with columns ``x`` and ``y``) is where the range cut
+    points are sketched; any table with roughly the same values will do,
+    such as the raw input before deduplication, which saves a pass.
     """
     groups = list(group_cols) or ["_all"]
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
     source = df if group_cols else df.withColumn("_all", F.lit(0))
     clean = source.where(usable(xs) & usable(ys)).select(*groups, xs.alias("_x"), ys.alias("_y"))
-    cuts = ranks.quantile_cuts(clean, ["_x", "_y"], buckets)
+    sketched = clean if cut_source is None else cut_source.select(
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
+    ).where(usable(F.col("_x")) & usable(F.col("_y")))
+    cuts = ranks.quantile_cuts(sketched, ["_x", "_y"], buckets)
     pairs = clean.groupBy(*groups, "_x", "_y").agg(F.count(F.lit(1)).alias("_m"))
 
     def ranked(col: str) -> DataFrame:
@@ -78,24 +85,53 @@ def spearman(
             (F.col("cum") - (F.col("c") - F.lit(1)) / F.lit(2.0) - centre).alias(f"r{col}"),
         )
 
-    def spread(ranked_df: DataFrame, name: str) -> DataFrame:
-        return ranked_df.groupBy(*groups).agg(
-            F.first("n").alias("n"),
-            F.sum(F.col("c") * F.col(name) * F.col(name)).alias(f"s{name}"),
-        )
-
     rx, ry = ranked("_x"), ranked("_y")
-    cross = (
-        pairs.join(rx.select(*groups, "_x", "r_x"), [*groups, "_x"])
-        .join(ry.select(*groups, "_y", "r_y"), [*groups, "_y"])
-        .groupBy(*groups)
-        .agg(F.sum(F.col("_m") * F.col("r_x") * F.col("r_y")).alias("sxy"))
+    zero = F.lit(0.0)
+    # The three sums come from different tables; stacking them and summing
+    # once per group avoids joining aggregates.
+    parts = (
+        rx.select(*groups, "n", (F.col("c") * F.col("r_x") * F.col("r_x")).alias("sxx"),
+                  zero.alias("syy"), zero.alias("sxy"))
+        .unionByName(
+            ry.select(*groups, "n", zero.alias("sxx"),
+                      (F.col("c") * F.col("r_y") * F.col("r_y")).alias("syy"), zero.alias("sxy"))
+        )
+        .unionByName(
+            pairs.join(rx.select(*groups, "_x", "r_x"), [*groups, "_x"])
+            .join(ry.select(*groups, "_y", "r_y"), [*groups, "_y"])
+            .select(*groups, F.lit(None).cast("bigint").alias("n"), zero.alias("sxx"),
+                    zero.alias("syy"), (F.col("_m") * F.col("r_x") * F.col("r_y")).alias("sxy"))
+        )
+    )
+    sums = parts.groupBy(*groups).agg(
+        F.max("n").alias("n"), F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"),
+        F.sum("sxy").alias("sxy"),
     )
-    joined = spread(rx, "r_x").join(spread(ry, "r_y").drop("n"), groups).join(cross, groups)
     rho = F.when(
-        (F.col("n") >= 2) & (F.col("sr_x") > 0) & (F.col("sr_y") > 0),
-        F.col("sxy") / F.sqrt(F.col("sr_x") * F.col("sr_y")),
+        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+        F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
-    return joined.select(
-        *group_cols, F.col("n").cast("bigint"), _bounded(rho).alias("spearman")
+    return sums.select(*group_cols, F.col("n").cast("bigint"), _bounded(rho).alias("spearman"))
+
+
+def pearson_and_spearman(
+    df: DataFrame,
+    x: str,
+    y: str,
+    group_cols: Sequence[str] = (),
+    cut_source: DataFrame | None = None,
+) -> DataFrame:
+    """``*group_cols, n, pearson, spearman`` over rows where both values are usable."""
+    groups = list(group_cols) or ["_all"]
+    p = pearson(df if group_cols else df.withColumn("_all", F.lit(0)), x, y, groups)
+    s = spearman(df, x, y, group_cols, cut_source=cut_source)
+    if not group_cols:
+        s = s.withColumn("_all", F.lit(0))
+    both = p.select(*groups, "n", "pearson", F.lit(None).cast("double").alias("spearman")).unionByName(
+        s.select(*groups, "n", F.lit(None).cast("double").alias("pearson"), "spearman")
     )
+    return both.groupBy(*groups).agg(
+        F.max("n").alias("n"),
+        F.max("pearson").alias("pearson"),
+        F.max("spearman").alias("spearman"),
+    ).select(*group_cols, "n", "pearson", "spearman")

@@ -74,15 +74,16 @@ def measurement_pearson(spark: SparkSession, folder: str) -> DataFrame:
 
 def measurement_spearman(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman correlation of x and y, ties taking average ranks."""
-    return correlation.spearman(_records(spark, folder, "x", "y"), "x", "y")
+    raw = _measurements(spark, folder)
+    return correlation.spearman(_records(spark, folder, "x", "y"), "x", "y", cut_source=raw)
 
 
 def stratum_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson and Spearman correlation of x and y within every stratum."""
     records = _records(spark, folder, "stratum", "x", "y").where(F.col("stratum").isNotNull())
-    p = correlation.pearson(records, "x", "y", ["stratum"])
-    s = correlation.spearman(records, "x", "y", ["stratum"]).drop("n")
-    return p.join(s, "stratum").select("stratum", "n", "pearson", "spearman")
+    return correlation.pearson_and_spearman(
+        records, "x", "y", ["stratum"], cut_source=_measurements(spark, folder)
+    )
 
 
 def approx_spearman(spark: SparkSession, folder: str) -> DataFrame:

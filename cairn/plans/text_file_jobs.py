@@ -115,9 +115,7 @@ def pair_file_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson and Spearman correlation of the first and second field."""
     pairs = _pairs(spark, folder, "pair_correlation", numeric_key=True).valid
     xy = pairs.select(F.col("key_value").alias("x"), F.col("value").alias("y"))
-    p = correlation.pearson(xy, "x", "y").withColumn("_k", F.lit(0))
-    s = correlation.spearman(xy, "x", "y").drop("n").withColumn("_k", F.lit(0))
-    return p.join(s, "_k").select("n", "pearson", "spearman")
+    return correlation.pearson_and_spearman(xy, "x", "y")
 
 
 def pair_file_stratified_sampling(spark: SparkSession, folder: str) -> DataFrame:
