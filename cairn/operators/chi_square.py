@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.pvalues import chi2_pvalue
-from cairn.runtime import broadcast_if_small, guard
+from cairn.runtime import broadcast_if_small, guard, materialize
 
 RESULT_COLUMNS = ("statistic", "dof", "p_value")
 
@@ -48,37 +48,33 @@ def _fit_statistic(cells: DataFrame) -> DataFrame:
     """Fit statistic from cells ``o`` (observed) and ``_share`` (expected weight).
 
     E = total * share / (sum of shares).  E = 0 with O > 0 gives infinity.
-    Runs on the small table of categories: totals first, then one exact sum.
+    The category table is small: it is stored once, its totals are read,
+    and the exact sum of (O - E)^2 / E runs over the stored cells.
     """
+    cells = materialize(cells)
     totals = cells.agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("o").alias("total"),
         F.sum("_share").alias("share_total"),
-        F.min("_wmin").alias("_wmin_all"),
-    ).withColumn("_key", F.lit(0))
+        F.min("_wmin").alias("wmin"),
+    ).first()
+    k = int(totals["k"])
+    total = float(totals["total"] or 0.0)
+    if totals["wmin"] is not None and totals["wmin"] < 0:
+        raise ValueError("negative weight")
+    if k > 0 and total <= 0:
+        raise ValueError("the total is 0")
     o = F.col("o")
-    e = F.col("total") * F.col("_share") / F.col("share_total")
+    e = F.lit(total) * F.col("_share") / F.lit(float(totals["share_total"] or 0.0))
     contrib = (
         F.when((e == 0) & (o > 0), F.lit(float("inf")))
         .when(e == 0, F.lit(0.0))
         .otherwise((o - e) * (o - e) / e)
     )
-    per_cell = cells.withColumn("_key", F.lit(0)).join(F.broadcast(totals), "_key")
-    stat = per_cell.groupBy("_key").agg(
-        F.sum(contrib).alias("statistic"),
-        F.greatest(F.first("k") - 1, F.lit(0)).alias("dof"),
-        F.first("_wmin_all").alias("_wmin_all"),
-        F.first("total").alias("total"),
+    stat = cells.agg(F.coalesce(F.sum(contrib), F.lit(0.0)).alias("statistic")).select(
+        "statistic", F.lit(max(k - 1, 0)).alias("dof")
     )
-    checked = stat.withColumn(
-        "statistic",
-        guard(
-            guard(F.col("statistic"), F.col("total") <= 0, "the total is 0"),
-            F.col("_wmin_all") < 0,
-            "negative weight",
-        ),
-    )
-    return _finish(checked)
+    return _finish(stat)
 
 
 def fit_uniform(df: DataFrame, category: str, weight: str | None = None) -> DataFrame:
@@ -142,42 +138,56 @@ def independence_from_cells(
     ``cells`` has one row per observed (group, row category, column
     category) with its total in ``count``.  Returns one row per group with
     ``statistic, dof, p_value``.  A row or column category whose total is
-    not positive fails the job.
+    not positive fails the job.  Row and column totals are joined onto the
+    cells by their categories; per-group sizes by the group key.  Without
+    groups the (small) cell table is stored once and its three sizes are
+    read as numbers.
     """
-    groups = list(group_cols) or ["_all"]
-    if not group_cols:
-        cells = cells.withColumn("_all", F.lit(0))
+    groups = list(group_cols)
     rk, ck = list(row_key), list(col_key)
+    if not groups:
+        cells = materialize(cells)
     row_tot = cells.groupBy(*groups, *rk).agg(F.sum(count).alias("_rt"))
     col_tot = cells.groupBy(*groups, *ck).agg(F.sum(count).alias("_ct"))
-    shape = (
-        row_tot.groupBy(*groups)
-        .agg(
-            F.count(F.lit(1)).alias("_r"),
-            F.sum("_rt").alias("_n"),
-            F.min("_rt").alias("_rmin"),
-        )
-        .join(
-            col_tot.groupBy(*groups).agg(
-                F.count(F.lit(1)).alias("_c"), F.min("_ct").alias("_cmin")
-            ),
+    per_cell = cells.join(row_tot, [*groups, *rk]).join(col_tot, [*groups, *ck])
+    if groups:
+        shape = row_tot.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("_r"), F.sum("_rt").alias("_n"), F.min("_rt").alias("_rmin")
+        ).join(
+            col_tot.groupBy(*groups).agg(F.count(F.lit(1)).alias("_c"), F.min("_ct").alias("_cmin")),
             groups,
         )
-    )
+        per_cell = per_cell.join(shape, groups)
+    else:
+        sizes = row_tot.agg(
+            F.count(F.lit(1)).alias("r"), F.sum("_rt").alias("n"), F.min("_rt").alias("rmin")
+        ).first()
+        cols = col_tot.agg(F.count(F.lit(1)).alias("c"), F.min("_ct").alias("cmin")).first()
+        if not sizes["r"]:
+            return _finish(
+                cells.sparkSession.createDataFrame([], "statistic double, dof bigint")
+            )
+        if min(sizes["rmin"], cols["cmin"]) <= 0:
+            raise ValueError("a category has total 0")
+        per_cell = per_cell.select(
+            "*",
+            F.lit(int(sizes["r"])).alias("_r"),
+            F.lit(int(cols["c"])).alias("_c"),
+            F.lit(float(sizes["n"])).alias("_n"),
+            F.lit(0.0).alias("_rmin"),
+            F.lit(0.0).alias("_cmin"),
+            F.lit(0).alias("_all"),
+        )
+        groups = ["_all"]
     e = F.col("_rt") * F.col("_ct") / F.col("_n")
     o = F.col(count)
-    per_cell = (
-        cells.join(row_tot, [*groups, *rk])
-        .join(col_tot, [*groups, *ck])
-        .join(shape, groups)
-    )
     stat = per_cell.groupBy(*groups).agg(
         F.sum((o - e) * (o - e) / e).alias("_obs"),
         F.sum(e).alias("_e_obs"),
         F.first("_n").alias("_n"),
         F.first("_r").alias("_r"),
         F.first("_c").alias("_c"),
-        F.min(F.least("_rmin", "_cmin")).alias("_tmin"),
+        F.min(F.least("_rt", "_ct")).alias("_tmin"),
     )
     result = stat.select(
         *group_cols,
@@ -233,9 +243,8 @@ def feature_independence(
     rows = df.where(F.col(label).isNotNull())
     lab = F.col(label).cast("double")
     label_tot = rows.groupBy(lab.alias("_l")).agg(F.count(F.lit(1)).alias("_C"))
-    totals = label_tot.agg(
-        F.sum("_C").alias("_n"), F.count(F.lit(1)).alias("_c")
-    ).withColumn("_key", F.lit(0))
+    sizes = label_tot.agg(F.sum("_C").alias("n"), F.count(F.lit(1)).alias("c")).first()
+    n_rows, n_labels = int(sizes["n"] or 0), int(sizes["c"] or 0)
     entries = rows.select(lab.alias("_l"), F.inline(F.arrays_zip(indices, values)))
     entries = entries.toDF("_l", "_f", "_v").where(F.col("_v") != 0)
     cells = entries.groupBy("_f", "_v", "_l").agg(F.count(F.lit(1)).alias("_o"))
@@ -256,9 +265,9 @@ def feature_independence(
         F.sum("_q").alias("_qnz"), F.count(F.lit(1)).alias("_k_nz")
     ).join(zero_part, "_f")
     spark = df.sparkSession
-    features = spark.range(size).select(F.col("id").cast("int").alias("_f"), F.lit(0).alias("_key"))
-    joined = features.join(per_feature, "_f", "left").join(F.broadcast(totals), "_key")
-    n = F.col("_n").cast("double")
+    features = spark.range(size).select(F.col("id").cast("int").alias("_f"))
+    joined = features.join(per_feature, "_f", "left")
+    n = F.lit(float(n_rows))
     nz = F.coalesce(F.col("_NZ"), F.lit(0)).cast("double")
     r0 = n - nz
     zero_q = F.when(
@@ -266,7 +275,7 @@ def feature_independence(
     ).otherwise(F.lit(0.0))
     total_q = F.coalesce(F.col("_qnz"), F.lit(0.0)) + zero_q
     k = F.coalesce(F.col("_k_nz"), F.lit(0)) + F.when(r0 > 0, F.lit(1)).otherwise(F.lit(0))
-    dof = (k - 1) * (F.col("_c") - 1)
+    dof = (k - 1) * F.lit(max(n_labels - 1, 0))
     stat = F.when(dof == 0, F.lit(0.0)).otherwise(F.greatest(n * total_q - n, F.lit(0.0)))
     result = joined.select(
         F.col("_f").alias("feature"), stat.alias("statistic"), dof.alias("dof")

@@ -72,14 +72,10 @@ def dense_column_ks_normal(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_rows_index(spark: SparkSession, folder: str) -> DataFrame:
     """Contiguous row index 0..n-1 by row_id, with the matrix's shape."""
-    df = _dense(spark, folder).select("row_id", F.size("features").alias("_w"))
-    indexed = ranks.contiguous_index(df, "row_id")
-    cols = df.agg(F.max("_w").cast("int").alias("num_cols")).withColumn("_key", F.lit(0))
-    return (
-        indexed.withColumn("_key", F.lit(0))
-        .join(F.broadcast(cols), "_key")
-        .select("i", "row_id", "num_rows", "num_cols")
-    )
+    df = _dense(spark, folder)
+    num_cols = df.agg(F.max(F.size("features"))).first()[0] or 0
+    indexed = ranks.contiguous_index(df.select("row_id"), "row_id")
+    return indexed.select("i", "row_id", "num_rows", F.lit(int(num_cols)).alias("num_cols"))
 
 
 def dense_rows_qr_r(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,17 +76,13 @@ def load_vector_lines(spark: SparkSession, folder: str) -> DataFrame:
 def libsvm_file_load(spark: SparkSession, folder: str) -> DataFrame:
     """Labeled points with 0-based sparse features and the inferred width."""
     points = _libsvm(spark, folder, "libsvm_points").valid
-    width = points.agg(F.max("max_index").cast("int").alias("size")).withColumn("_key", F.lit(0))
-    return (
-        points.withColumn("_key", F.lit(0))
-        .join(F.broadcast(width), "_key")
-        .select(
-            "line_id",
-            "label",
-            "size",
-            F.col("indices").cast("array<int>"),
-            F.col("values").cast("array<double>"),
-        )
+    width = points.agg(F.max("max_index")).first()[0] or 0
+    return points.select(
+        "line_id",
+        "label",
+        F.lit(int(width)).alias("size"),
+        F.col("indices").cast("array<int>"),
+        F.col("values").cast("array<double>"),
     )
 
 
@@ -221,12 +217,9 @@ def vector_file_entry_gram(spark: SparkSession, folder: str) -> DataFrame:
     matrix.to_blocks(entries).write.parquet(join_path(out, "tiles"))
     tiles = spark.read.parquet(join_path(out, "tiles"))
     g = matrix.multiply_blocks(matrix.transpose_blocks(tiles), tiles)
-    size = entries.agg((F.max("j") + 1).cast("bigint").alias("size")).withColumn("_key", F.lit(0))
-    return (
-        g.where(F.col("value") != 0)
-        .withColumn("_key", F.lit(0))
-        .join(F.broadcast(size), "_key")
-        .select("i", "j", "value", "size")
+    size = (tiles.agg(F.max(F.col("block_j") * 1024 + F.array_max("cells.c"))).first()[0] or -1) + 1
+    return g.where(F.col("value") != 0).select(
+        "i", "j", "value", F.lit(int(size)).cast("bigint").alias("size")
     )
 
 

@@ -62,6 +62,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    For small intermediate results that are used twice (for example a
+    table of cells whose totals are needed before its statistic): the input
+    is scanned once, and a lost executor never recomputes the lineage.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small.
 
