@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from cairn.functions import vectors
 from cairn.operators import approx, chi_square, correlation, ks, sampling, summary
-from cairn.runtime import read_table
+from cairn.runtime import read_table, run_folder
 from cairn.sources.measurements import (
     distinct_records,
-    ingest_drops,
+    upsert_drops,
     measurements_path,
     read_measurements,
     utc_month,
@@ -39,8 +39,13 @@ def _records(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def measurement_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """One clean row per record, with the number of deliveries seen."""
-    return ingest_drops(_measurements(spark, folder))
+    """Upsert the measurement drops into a clean table: one row per record.
+
+    The clean table lives in a fresh folder under the shared folder; see
+    :func:`cairn.sources.measurements.upsert_drops` for the ledger that makes
+    re-runs add nothing.
+    """
+    return upsert_drops(spark, run_folder(spark, "measurement_ingest"), _measurements(spark, folder))
 
 
 # ---------------------------------------------------------------- summaries

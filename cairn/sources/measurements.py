@@ -91,20 +91,42 @@ def utc_month(ts):
     return F.trunc(utc_date(ts), "month")
 
 
+_ORDER_COLUMNS = ("_first_ingested_at", "_first_source_file", "_first_line_no")
+
+
+def _merge(rows: DataFrame, deliveries) -> DataFrame:
+    """Earliest delivery per record plus a delivery count, keeping its order key."""
+    order = F.struct(*[F.col(c) for c in _ORDER_COLUMNS])
+    merged = rows.groupBy("meas_id").agg(
+        F.min_by(F.struct(*RECORD_COLUMNS, *_ORDER_COLUMNS), order).alias("_r"),
+        deliveries.alias("deliveries"),
+    )
+    return merged.select(
+        "meas_id",
+        *[F.col(f"_r.{c}").alias(c) for c in (*RECORD_COLUMNS, *_ORDER_COLUMNS)],
+        "deliveries",
+    )
+
+
+def _with_order(drops: DataFrame) -> DataFrame:
+    return drops.select(
+        "meas_id",
+        *RECORD_COLUMNS,
+        F.col("ingested_at").alias("_first_ingested_at"),
+        F.col("source_file").alias("_first_source_file"),
+        F.col("line_no").alias("_first_line_no"),
+    )
+
+
 def ingest_drops(drops: DataFrame) -> DataFrame:
     """Merge drops into one clean row per record, counting its deliveries.
 
     The record's columns come from its earliest delivery (by arrival time,
     then file and line), which makes the result independent of row order and
-    partitioning; copies agree anyway.  One hash aggregation on ``meas_id``.
+    partitioning; copies agree anyway.  One aggregation on ``meas_id``.
     """
-    merged = drops.groupBy("meas_id").agg(
-        F.min_by(F.struct(*RECORD_COLUMNS), first_delivery_order()).alias("_r"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    return merged.select(
-        "meas_id", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS], "deliveries"
-    )
+    merged = _merge(_with_order(drops), F.count(F.lit(1)))
+    return merged.drop(*_ORDER_COLUMNS)
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
@@ -134,18 +156,13 @@ def upsert_drops(spark: SparkSession, table: str, drops: DataFrame) -> DataFrame
     if version is not None:
         ledger = spark.read.parquet(ledger_path).where(F.col("version") <= version)
         fresh = drops.join(ledger.select("source_file").distinct(), "source_file", "left_anti")
-    incoming = ingest_drops(fresh)
+    incoming = _merge(_with_order(fresh), F.count(F.lit(1)))
     if version is None:
         merged = incoming
         next_version = 1
     else:
         current = spark.read.parquet(clean_path).where(F.col("version") == version).drop("version")
-        earliest = F.struct("ingested_at")
-        both = current.unionByName(incoming)
-        merged = both.groupBy("meas_id").agg(
-            F.min_by(F.struct(*RECORD_COLUMNS), earliest).alias("_r"),
-            F.sum("deliveries").alias("deliveries"),
-        ).select("meas_id", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS], "deliveries")
+        merged = _merge(current.unionByName(incoming), F.sum("deliveries"))
         next_version = version + 1
     files = fresh.select("source_file").distinct()
     # The ledger is written first: a crash before the table write leaves a
@@ -159,5 +176,5 @@ def upsert_drops(spark: SparkSession, table: str, drops: DataFrame) -> DataFrame
     return (
         spark.read.parquet(clean_path)
         .where(F.col("version") == next_version)
-        .drop("version")
+        .drop("version", *_ORDER_COLUMNS)
     )
