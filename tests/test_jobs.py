@@ -346,3 +346,44 @@ def test_approx_spearman_close_to_exact(spark, sf001):
     exact = measurement_jobs.measurement_spearman(spark, sf001).first().spearman
     approx = measurement_jobs.approx_spearman(spark, sf001).first()
     assert abs(approx.spearman - exact) < 0.01
+
+
+def test_lineitem_summary_known_values(spark, sf001):
+    from cairn.plans import lineitem_jobs
+
+    row = {r.column: r for r in lineitem_jobs.lineitem_summary(spark, sf001).collect()}["l_quantity"]
+    assert (row.n, row.num_nonzeros, row.max, row.min) == (60000, 60000, 50.0, 1.0)
+    assert row.mean == pytest.approx(25.40225) and row.variance == pytest.approx(208.286016)
+    assert row.norm_l1 == pytest.approx(1524135) and row.norm_l2 == pytest.approx(7156.354589)
+
+
+def test_lineitem_spearman_and_embedding_ks(spark, sf001):
+    from cairn.plans import lineitem_jobs
+
+    rho = lineitem_jobs.lineitem_spearman(spark, sf001).first().spearman
+    assert rho == pytest.approx(0.00341389377189, abs=1e-12)
+    emb = np.vstack(_table(sf001, "embeddings").embedding.to_numpy()).astype(np.float32).astype(float)
+    n, d = _ks(emb.ravel(), lambda x: _phi(x / 0.125))
+    row = lineitem_jobs.embedding_ks_normal(spark, sf001).first()
+    assert row.n == n and row.statistic == pytest.approx(d, abs=1e-12)
+
+
+def test_lineitem_chi2_features(spark, sf001):
+    from cairn.plans import lineitem_jobs
+
+    li = _table(sf001, "lineitem")
+    expected = _chi2_by_feature(li.l_linenumber.to_numpy(), li[["l_discount", "l_tax"]].to_numpy())
+    got = {r.feature: r for r in lineitem_jobs.lineitem_chi2_features(spark, sf001).collect()}
+    for f, (stat, dof) in expected.items():
+        assert got[f].dof == dof and got[f].statistic == pytest.approx(stat, rel=1e-9)
+
+
+def test_embeddings_qr(spark, sf001):
+    from cairn.plans import lineitem_jobs
+
+    emb = np.vstack(_table(sf001, "embeddings").embedding.to_numpy()).astype(np.float32).astype(float)
+    r = np.zeros((64, 64))
+    for row in lineitem_jobs.embeddings_qr_r(spark, sf001).collect():
+        r[row.i, row.j] = row.value
+    assert np.allclose(r.T @ r, emb.T @ emb, rtol=1e-10, atol=1e-10)
+    assert (np.diag(r) > 0).all()
