@@ -35,6 +35,24 @@ def range_bucket(value: Column, cuts: Sequence[float]) -> Column:
     return build(0, len(cuts))
 
 
+def with_range_bucket(df, value: str, cuts: Sequence[float], out: str):
+    """Add ``out``: the range index of ``value`` (see :func:`range_bucket`).
+
+    Short cut lists become a code-generated CASE tree; long ones use ML's
+    ``Bucketizer``, a binary search in the JVM, so the expression stays small.
+    Both keep equal values together and order ranges by value, which is all
+    the callers need.
+    """
+    clean = sorted(set(float(c) for c in cuts if c is not None and not math.isnan(c)))
+    if len(clean) <= 64:
+        return df.withColumn(out, range_bucket(F.col(value), clean))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *clean, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol=out, handleInvalid="keep")
+    return bucketed.transform(df).withColumn(out, F.col(out).cast("int"))
+
+
 def hashed_uniform(seed: int, *keys: Column) -> Column:
     """A deterministic uniform number in [0, 1) per key and seed.
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import range_bucket
+from cairn.functions.columns import with_range_bucket
 from cairn.operators import ranks
 
 
@@ -102,10 +102,9 @@ def coarse_spearman(df: DataFrame, x: str, y: str, buckets: int = 1_000) -> Data
         xs.isNotNull() & ~F.isnan(xs) & ys.isNotNull() & ~F.isnan(ys)
     ).select(xs.alias("_x"), ys.alias("_y"))
     cuts = ranks.quantile_cuts(clean, ["_x", "_y"], buckets)
-    grid = clean.groupBy(
-        range_bucket(F.col("_x"), cuts["_x"]).alias("bx"),
-        range_bucket(F.col("_y"), cuts["_y"]).alias("by"),
-    ).agg(F.count(F.lit(1)).alias("m"))
+    bucketed = with_range_bucket(clean, "_x", cuts["_x"], "bx")
+    bucketed = with_range_bucket(bucketed, "_y", cuts["_y"], "by")
+    grid = bucketed.groupBy("bx", "by").agg(F.count(F.lit(1)).alias("m"))
 
     def margin(col: str) -> DataFrame:
         totals = grid.groupBy(col).agg(F.sum("m").alias("c"))

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -180,20 +181,55 @@ def blocks_to_entries(
     )
 
 
+# A pair of tiles is multiplied densely (BLAS) when the sparse merge would
+# produce more than this fraction of the dense product's multiply-adds.
+DENSE_TILE_RATIO = 1e-3
+
+
+def _tile_product(lk, la, lv, rk, rb, rv) -> pd.DataFrame:
+    """Sum over k of left[k, a] * right[k, b] for one pair of tiles.
+
+    Returns ``a, b, value`` for every (a, b) that some k connects, zero sums
+    included.  Sparse tiles go through a merge on k; dense enough tiles
+    through two matrix products (values, and presence counts that keep the
+    structural entries).
+    """
+    lk, la, rk, rb = (np.asarray(x, dtype=np.int64) for x in (lk, la, rk, rb))
+    lv, rv = np.asarray(lv, dtype=float), np.asarray(rv, dtype=float)
+    if lk.size == 0 or rk.size == 0:
+        return pd.DataFrame({"a": [], "b": [], "value": []})
+    kmax = int(max(lk.max(), rk.max())) + 1
+    merged_rows = float(np.dot(np.bincount(lk, minlength=kmax), np.bincount(rk, minlength=kmax)))
+    amax, bmax = int(la.max()) + 1, int(rb.max()) + 1
+    if merged_rows > DENSE_TILE_RATIO * amax * kmax * bmax:
+        left = np.zeros((amax, kmax))
+        right = np.zeros((kmax, bmax))
+        np.add.at(left, (la, lk), lv)
+        np.add.at(right, (rk, rb), rv)
+        left_seen = np.zeros((amax, kmax))
+        right_seen = np.zeros((kmax, bmax))
+        left_seen[la, lk] = 1.0
+        right_seen[rk, rb] = 1.0
+        values = left @ right
+        a, b = np.nonzero(left_seen @ right_seen)
+        return pd.DataFrame({"a": a, "b": b, "value": values[a, b]})
+    left = pd.DataFrame({"k": lk, "a": la, "lv": lv})
+    right = pd.DataFrame({"k": rk, "b": rb, "rv": rv})
+    merged = left.merge(right, on="k")
+    merged["value"] = merged["lv"] * merged["rv"]
+    return merged.groupby(["a", "b"], sort=False)["value"].sum().reset_index()
+
+
 def _tile_product_fn(keys: Sequence[str]):
-    """Per-batch product of paired tiles: sum over k of left[k, a] * right[k, b]."""
+    """Per-batch products of paired tiles, keeping the matrix key columns."""
 
     def products(batches):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                left = pd.DataFrame({"k": row.lk, "a": row.la, "lv": row.lv})
-                right = pd.DataFrame({"k": row.rk, "b": row.rb, "rv": row.rv})
-                merged = left.merge(right, on="k")
-                if merged.empty:
+                summed = _tile_product(row.lk, row.la, row.lv, row.rk, row.rb, row.rv)
+                if summed.empty:
                     continue
-                merged["value"] = merged["lv"] * merged["rv"]
-                summed = merged.groupby(["a", "b"], sort=False)["value"].sum().reset_index()
                 for k in keys:
                     summed[k] = getattr(row, k)
                 summed["oi"] = row.oi

@@ -258,3 +258,28 @@ def test_blocks_round_trip(spark):
     assert sorted(back.collect()) == sorted(entries.collect())
     twice = matrix.transpose_blocks(matrix.transpose_blocks(tiles))
     assert sorted(twice.collect()) == sorted(tiles.collect())
+
+
+def test_tile_product_dense_and_sparse_paths_agree():
+    from cairn.operators.matrix import _tile_product
+
+    rng = np.random.default_rng(5)
+    for density in (0.01, 0.6):
+        n = 40
+        mask_l = rng.random((n, n)) < density
+        mask_r = rng.random((n, n)) < density
+        lk, la = np.nonzero(mask_l)
+        rk, rb = np.nonzero(mask_r)
+        lv = rng.normal(size=lk.size)
+        rv = rng.normal(size=rk.size)
+        lv[:3] = 0.0  # explicit zeros must still connect their rows and columns
+        got = _tile_product(lk, la, lv, rk, rb, rv)
+        left = np.zeros((n, n))
+        right = np.zeros((n, n))
+        left[la, lk] = lv
+        right[rk, rb] = rv
+        seen = (mask_l.T.astype(float) @ mask_r.astype(float)) > 0
+        want = left @ right
+        assert len(got) == int(seen.sum())
+        for a, b, v in got.itertuples(index=False):
+            assert seen[a, b] and v == pytest.approx(want[a, b], abs=1e-12)
