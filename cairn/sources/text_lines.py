@@ -137,6 +137,11 @@ def _all_match(items: Column, pattern: str) -> Column:
     return F.forall(items, lambda t: t.rlike(pattern))
 
 
+def _strictly_ascending(arr: Column) -> Column:
+    """True when an integer array is strictly ascending (empty arrays too)."""
+    return (F.array_sort(arr) == arr) & (F.size(F.array_distinct(arr)) == F.size(arr))
+
+
 def parse_vectors(lines: DataFrame, width: int) -> DataFrame:
     """Dense ``[v0,...]`` or sparse ``(size,[indices],[values])`` vector lines.
 
@@ -144,45 +149,67 @@ def parse_vectors(lines: DataFrame, width: int) -> DataFrame:
     sparse line must have size ``width``, strictly ascending 0-based integer
     indices below ``width`` and as many values.  White space around numbers
     is allowed.  Adds ``features``: ``width`` doubles, zeros where a sparse
-    line lists nothing.
+    line lists nothing.  The list items are split out in one projection and
+    checked in the next, so every item is parsed once.
     """
     text = trim_space(F.col("line"))
     dense_re = r"^\[(.*)\]$"
     sparse_re = r"^\(\s*([0-9]+)\s*,\s*\[([^\]]*)\]\s*,\s*\[([^\]]*)\]\s*\)$"
-    is_dense = text.rlike(dense_re)
-    is_sparse = text.rlike(sparse_re)
-    dense_items = _number_list(F.regexp_extract(text, dense_re, 1))
-    size_txt = F.regexp_extract(text, sparse_re, 1)
-    idx_items = _number_list(F.regexp_extract(text, sparse_re, 2))
-    val_items = _number_list(F.regexp_extract(text, sparse_re, 3))
     num_re = "^" + NUM + "$"
-    dense_ok = is_dense & (F.size(dense_items) == width) & _all_match(dense_items, num_re)
-    idx = F.transform(idx_items, lambda t: t.cast("int"))
-    n_idx = F.size(idx_items)
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(n_idx - 1, F.lit(1))),
-        lambda k: (n_idx < 2) | (F.get(idx, k) > F.get(idx, k - 1)),
+    split = lines.select(
+        *LINE_COLUMNS,
+        text.rlike(dense_re).alias("_is_dense"),
+        text.rlike(sparse_re).alias("_is_sparse"),
+        _number_list(F.regexp_extract(text, dense_re, 1)).alias("_dense"),
+        F.regexp_extract(text, sparse_re, 1).alias("_size"),
+        _number_list(F.regexp_extract(text, sparse_re, 2)).alias("_idx_txt"),
+        _number_list(F.regexp_extract(text, sparse_re, 3)).alias("_val_txt"),
     )
+    typed = split.select(
+        *LINE_COLUMNS,
+        "_is_dense",
+        "_is_sparse",
+        "_dense",
+        "_size",
+        "_idx_txt",
+        "_val_txt",
+        F.transform("_idx_txt", lambda t: t.try_cast("int")).alias("_idx"),
+    )
+    dense_ok = (
+        F.col("_is_dense")
+        & (F.size("_dense") == width)
+        & _all_match(F.col("_dense"), num_re)
+    )
+    idx = F.col("_idx")
     sparse_ok = (
-        is_sparse
-        & (F.length(size_txt) < 10)
-        & (size_txt.cast("int") == width)
-        & _all_match(idx_items, r"^[0-9]{1,9}$")
-        & _all_match(val_items, num_re)
-        & (n_idx == F.size(val_items))
-    )
-    sparse_ok = sparse_ok & F.forall(idx, lambda i: i < width) & ascending
-    dense_vals = F.transform(dense_items, lambda t: t.cast("double"))
-    lookup = F.map_from_arrays(idx, F.transform(val_items, lambda t: t.cast("double")))
+        F.col("_is_sparse")
+        & (F.length("_size") < 10)
+        & (F.col("_size").cast("int") == width)
+        & _all_match(F.col("_idx_txt"), r"^[0-9]{1,9}$")
+        & _all_match(F.col("_val_txt"), num_re)
+        & (F.size("_idx_txt") == F.size("_val_txt"))
+        & F.forall(idx, lambda i: i < width)
+        & _strictly_ascending(idx)
+    )
+    dense_ok = F.coalesce(dense_ok, F.lit(False))
+    sparse_ok = F.coalesce(sparse_ok, F.lit(False))
+    lookup = F.map_from_arrays(idx, F.transform("_val_txt", lambda t: t.try_cast("double")))
     sparse_vals = F.transform(
         F.sequence(F.lit(0), F.lit(width - 1)),
         lambda k: F.coalesce(F.try_element_at(lookup, k), F.lit(0.0)),
     )
-    dense_ok = F.coalesce(dense_ok, F.lit(False))
-    sparse_ok = F.coalesce(sparse_ok, F.lit(False))
-    valid = dense_ok | sparse_ok
-    features = F.when(dense_ok, dense_vals).when(sparse_ok, sparse_vals)
-    return lines.select(*LINE_COLUMNS, valid.alias("_valid"), features.alias("features"))
+    dense_vals = F.transform("_dense", lambda t: t.try_cast("double"))
+    checked = typed.select(
+        *LINE_COLUMNS, dense_ok.alias("_dense_ok"), sparse_ok.alias("_sparse_ok"),
+        "_dense", "_idx", "_val_txt",
+    )
+    return checked.select(
+        *LINE_COLUMNS,
+        (F.col("_dense_ok") | F.col("_sparse_ok")).alias("_valid"),
+        F.when(F.col("_dense_ok"), dense_vals)
+        .when(F.col("_sparse_ok"), sparse_vals)
+        .alias("features"),
+    )
 
 
 # ---------------------------------------------------------------- LIBSVM
@@ -195,31 +222,52 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     rows nor quarantined; ``_skip`` marks them).  Tokens are split on runs of
     spaces.  Adds ``label`` (double), ``indices`` (0-based ``array<int>``),
     ``values`` (``array<double>``, explicit zeros kept) and ``max_index``.
+    Tokens are split and typed in one projection and checked in the next,
+    so every token is matched once.
     """
     text = trim_space(F.col("line"))
-    skip = (text == "") | text.startswith("#")
-    tokens = F.split(text, " +", -1)
-    label_txt = F.get(tokens, 0)
-    feats = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    feats = F.when(F.size(tokens) > 1, feats).otherwise(F.array().cast("array<string>"))
     pair_re = r"^([0-9]{1,9}):(" + NUM + r")$"
-    pairs_ok = F.forall(feats, lambda t: t.rlike(pair_re))
-    idx = F.transform(feats, lambda t: F.regexp_extract(t, pair_re, 1).cast("int"))
-    vals = F.transform(feats, lambda t: F.regexp_extract(t, pair_re, 2).cast("double"))
-    n = F.size(feats)
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda k: (n < 2) | (F.get(idx, k) > F.get(idx, k - 1)),
-    )
-    positive = F.forall(idx, lambda i: i >= 1)
-    valid = ~skip & is_decimal(label_txt) & pairs_ok
-    valid = F.coalesce(valid & positive & ascending, F.lit(False))
-    return lines.select(
+    tokens = F.split(text, " +", -1)
+    feats = F.when(F.size(tokens) > 1, F.slice(tokens, 2, F.size(tokens) - 1)).otherwise(
+        F.array().cast("array<string>")
+    )
+    split = lines.select(
         *LINE_COLUMNS,
-        skip.alias("_skip"),
-        valid.alias("_valid"),
-        F.when(valid, label_txt.cast("double")).alias("label"),
-        F.when(valid, F.transform(idx, lambda i: i - 1)).alias("indices"),
-        F.when(valid, vals).alias("values"),
-        F.when(valid, F.coalesce(F.array_max(idx), F.lit(0))).alias("max_index"),
+        ((text == "") | text.startswith("#")).alias("_skip"),
+        F.get(tokens, 0).alias("_label"),
+        feats.alias("_feats"),
+    )
+    typed = split.select(
+        *LINE_COLUMNS,
+        "_skip",
+        "_label",
+        F.forall("_feats", lambda t: t.rlike(pair_re)).alias("_pairs_ok"),
+        F.transform("_feats", lambda t: F.regexp_extract(t, pair_re, 1).try_cast("int")).alias(
+            "_idx"
+        ),
+        F.transform("_feats", lambda t: F.regexp_extract(t, pair_re, 2).try_cast("double")).alias(
+            "_vals"
+        ),
+    )
+    idx = F.col("_idx")
+    valid = (
+        ~F.col("_skip")
+        & is_decimal(F.col("_label"))
+        & F.col("_pairs_ok")
+        & F.forall(idx, lambda i: i >= 1)
+        & _strictly_ascending(idx)
+    )
+    checked = typed.select(
+        *LINE_COLUMNS, "_skip", "_label", "_idx", "_vals",
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
+    )
+    ok = F.col("_valid")
+    return checked.select(
+        *LINE_COLUMNS,
+        "_skip",
+        "_valid",
+        F.when(ok, F.col("_label").cast("double")).alias("label"),
+        F.when(ok, F.transform(idx, lambda i: i - 1)).alias("indices"),
+        F.when(ok, F.col("_vals")).alias("values"),
+        F.when(ok, F.coalesce(F.array_max(idx), F.lit(0))).alias("max_index"),
     )
