@@ -80,9 +80,10 @@ def qr_r(df: DataFrame, col: str, width: int, fan_in: int = FAN_IN) -> np.ndarra
     """The d x d upper-triangular factor R (non-negative diagonal) of ``col``.
 
     ``col`` is an ``array<double>`` of ``width`` elements per row; row order
-    does not matter.  Rows of another width fail the job.
+    does not matter.  Rows without a vector (null) are not matrix rows and
+    are skipped; rows of another width fail the job.
     """
-    parts = df.select(
+    parts = df.where(F.col(col).isNotNull()).select(
         F.col(col).alias("_a"), F.spark_partition_id().cast("long").alias("_part")
     )
     level = parts.mapInPandas(_batch_factors(width, "_a"), _FACTOR_SCHEMA)
@@ -117,7 +118,8 @@ def r_entries(spark, r: np.ndarray) -> DataFrame:
 def qr_q(df: DataFrame, col: str, r: np.ndarray, keep: list[str]) -> DataFrame:
     """Rows of Q = A R^-1, one per input row, keeping the ``keep`` columns.
 
-    Fails when R is numerically singular (rank-deficient A).
+    Fails when R is numerically singular (rank-deficient A).  Rows without
+    a vector are skipped, as in :func:`qr_r`.
     """
     diag = np.abs(np.diag(r))
     if diag.size == 0 or diag.min() <= RANK_TOLERANCE * diag.max():
@@ -138,4 +140,4 @@ def qr_q(df: DataFrame, col: str, r: np.ndarray, keep: list[str]) -> DataFrame:
     schema = T.StructType(
         [df.schema[k] for k in keep] + [T.StructField("q", T.ArrayType(T.DoubleType()))]
     )
-    return df.select(*keep, col).mapInPandas(solve, schema)
+    return df.where(F.col(col).isNotNull()).select(*keep, col).mapInPandas(solve, schema)

@@ -283,3 +283,11 @@ def test_tile_product_dense_and_sparse_paths_agree():
         assert len(got) == int(seen.sum())
         for a, b, v in got.itertuples(index=False):
             assert seen[a, b] and v == pytest.approx(want[a, b], abs=1e-12)
+
+
+def test_qr_skips_rows_without_a_vector(spark):
+    df = spark.createDataFrame(
+        [([3.0, 1.0],), (None,), ([4.0, 2.0],), ([0.0, 5.0],)], "a array<double>"
+    )
+    r = qr.qr_r(df, "a", 2)
+    assert np.allclose(r, [[5.0, 2.2], [0.0, 5.01597448]], atol=1e-8)
