@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import range_bucket
 from cairn.operators import ranks
 
 
@@ -53,7 +52,7 @@ def spearman(
     x: str,
     y: str,
     group_cols: Sequence[str] = (),
-    buckets: int = ranks.DEFAULT_BUCKETS,
+    buckets: int | None = ranks.DEFAULT_BUCKETS,
     cut_source: DataFrame | None = None,
 ) -> DataFrame:
     """``*group_cols, n, spearman``: Pearson correlation of average ranks.

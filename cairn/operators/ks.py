@@ -36,7 +36,7 @@ def ks_statistic(
     cdf: Cdf | Callable[[Column, DataFrame], Column],
     group_cols: Sequence[str] = (),
     params: DataFrame | None = None,
-    buckets: int = ranks.DEFAULT_BUCKETS,
+    buckets: int | None = ranks.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """``*group_cols, n, statistic`` (plus the ``params`` columns when given).
 
@@ -83,7 +83,7 @@ def with_pvalue(stat: DataFrame) -> DataFrame:
 
 
 def ks_test(
-    df: DataFrame, value: str, cdf: Cdf, buckets: int = ranks.DEFAULT_BUCKETS
+    df: DataFrame, value: str, cdf: Cdf, buckets: int | None = ranks.DEFAULT_BUCKETS
 ) -> DataFrame:
     """``n, statistic, p_value`` of the sample in ``value`` against ``cdf``."""
     return with_pvalue(ks_statistic(df, value, cdf, buckets=buckets))
@@ -91,7 +91,7 @@ def ks_test(
 
 def ks_normal(
     df: DataFrame, value: str, mean: float = 0.0, sd: float = 1.0,
-    buckets: int = ranks.DEFAULT_BUCKETS,
+    buckets: int | None = ranks.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """KS test against a normal distribution with the given mean and sd."""
     if sd <= 0:
@@ -107,7 +107,7 @@ def ks_normal_fitted(
     group_cols: Sequence[str],
     min_n: int = 2,
     fail_on_constant: bool = False,
-    buckets: int = ranks.DEFAULT_BUCKETS,
+    buckets: int | None = ranks.DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Per-group KS test against a normal with the group's own mean and sd.
 

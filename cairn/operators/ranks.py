@@ -5,12 +5,12 @@ whole table runs in one task, so instead:
 
 1. count rows per distinct value (map-side combined; a hot value becomes
    one row with a large count, so skewed keys cost nothing extra);
-2. cut the distinct values into ranges at approximate quantiles, fixed as
-   literals so every branch of the plan sees the same ranges;
+2. cut the values into ranges at approximate quantiles (a one-scan sketch,
+   fixed as literals so every branch of the plan sees the same ranges);
 3. run the running count inside each range (a window partitioned by range,
    so ranges run in parallel);
 4. add each range's offset, a running total over the small table of range
-   totals (at most ``buckets`` rows per group).
+   totals (at most one row per range and group).
 
 The cut points only balance the work; they never change the answer.
 """
@@ -22,13 +22,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import range_bucket
+from cairn.functions.columns import with_range_bucket
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+MIN_BUCKETS = 64
+
+
+def bucket_count(df: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> int:
+    """Number of value ranges: given, or twice the shuffle partitions (at least 64).
+
+    The running-count windows run one range per task, so the range count
+    follows the cluster's parallelism; the table of range totals that gets
+    a single ordered window stays this small.
+    """
+    if buckets:
+        return int(buckets)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, 2 * partitions)
 
 
 def quantile_cuts(
-    df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, cols: Sequence[str], buckets: int | None = DEFAULT_BUCKETS
 ) -> dict[str, list[float]]:
     """Approximate quantile cut points of several columns in one pass.
 
@@ -36,6 +50,7 @@ def quantile_cuts(
     ``buckets - 1`` numbers per column, whatever the data size.
     """
     cols = list(cols)
+    buckets = bucket_count(df, buckets)
     if buckets <= 1 or not cols:
         return {c: [] for c in cols}
     probs = [i / buckets for i in range(1, buckets)]
@@ -63,7 +78,7 @@ def cumulative_counts(
     and ``n`` (rows in the group).
     """
     groups = list(group_cols)
-    bucketed = counts.withColumn("_b", range_bucket(F.col(value), cuts))
+    bucketed = with_range_bucket(counts, value, cuts, "_b")
     in_bucket = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -93,7 +108,7 @@ def average_ranks(
     df: DataFrame,
     value: str,
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Average rank of every distinct value: ``*group_cols, value, c, rank, n``.
 
@@ -112,7 +127,7 @@ def average_ranks(
     )
 
 
-def contiguous_index(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def contiguous_index(df: DataFrame, key: str, buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Number rows 0..n-1 in ascending order of a unique key.
 
     Returns every column of ``df`` plus ``i`` (rows with a smaller key) and
@@ -120,7 +135,7 @@ def contiguous_index(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) ->
     bucketed scheme as :func:`cumulative_counts`, with no table-wide window.
     """
     cuts = quantile_cuts(df, [key], buckets)[key]
-    bucketed = df.withColumn("_b", range_bucket(F.col(key), cuts))
+    bucketed = with_range_bucket(df, key, cuts, "_b")
     in_bucket = Window.partitionBy("_b").orderBy(key)
     local = bucketed.withColumn("_i_b", F.row_number().over(in_bucket))
     totals = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_t"))

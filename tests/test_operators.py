@@ -99,6 +99,8 @@ def test_spearman_is_rank_invariant_and_partition_free(spark):
     assert correlation.spearman(moved, "x", "y").first().spearman == pytest.approx(base, abs=1e-12)
     again = correlation.spearman(df.repartition(7), "x", "y", buckets=5).first().spearman
     assert again == pytest.approx(base, abs=1e-12)
+    many = correlation.spearman(df, "x", "y", buckets=300).first().spearman
+    assert many == pytest.approx(base, abs=1e-12)
     rx = _avg_ranks(x)
     ry = _avg_ranks(y)
     assert base == pytest.approx(np.corrcoef(rx, ry)[0, 1], abs=1e-12)
