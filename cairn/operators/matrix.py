@@ -434,3 +434,99 @@ def dense_correlation(df: DataFrame, col: str, width: int) -> DataFrame:
     return agg.select(
         F.inline(guard(F.array(*entries), bad, f"rows must all have {width} elements"))
     ).select(F.col("i").cast("int"), F.col("j").cast("int"), F.col("value").cast("double"))
+
+
+def to_entries(df: DataFrame, i: str, j: str, value: str, matrix_key: Sequence[str] = ()) -> DataFrame:
+    """Read each record as one matrix entry; indices truncate toward zero.
+
+    Negative indices and null values are dropped (see :func:`invalid_entries`
+    for the quarantine); repeated coordinates are added up.
+    """
+    entries = df.select(
+        *matrix_key,
+        F.col(i).cast("double").cast("bigint").alias("i"),
+        F.col(j).cast("double").cast("bigint").alias("j"),
+        F.col(value).cast("double").alias("value"),
+    )
+    return consolidate(entries, matrix_key)
+
+
+def row_shape(df: DataFrame, col: str) -> DataFrame:
+    """``num_rows, num_cols`` of a table of dense rows; mixed widths fail."""
+    shaped = df.agg(
+        F.count(F.lit(1)).alias("num_rows"),
+        F.min(F.size(col)).alias("_lo"),
+        F.max(F.size(col)).alias("_hi"),
+    )
+    return shaped.select(
+        "num_rows",
+        guard(F.col("_hi"), F.col("_lo") != F.col("_hi"), "rows of different widths").cast("int").alias(
+            "num_cols"
+        ),
+    )
+
+
+def indexed_shape(df: DataFrame, index: str, col: str) -> DataFrame:
+    """Shape of indexed rows: ``max(index) + 1`` rows, gaps counting as zero rows."""
+    return df.agg(
+        (F.max(index) + 1).cast("bigint").alias("num_rows"),
+        F.max(F.size(col)).cast("int").alias("num_cols"),
+    )
+
+
+def row_indices(df: DataFrame, index: str = "i") -> DataFrame:
+    """The row indices of an indexed row table."""
+    return df.select(index)
+
+
+def drop_index(df: DataFrame, index: str = "i") -> DataFrame:
+    """The rows of an indexed row table without their indices."""
+    return df.drop(index)
+
+
+def validate_blocks(
+    blocks: DataFrame,
+    num_rows: int,
+    num_cols: int,
+    matrix_key: Sequence[str] = (),
+    rows_per_block: int = BLOCK,
+    cols_per_block: int = BLOCK,
+) -> DataFrame:
+    """Per matrix: tiles, repeated tiles, tiles outside the grid, bad cells.
+
+    A cell is bad when it lies outside its tile, outside the matrix shape, or
+    repeats a coordinate within its tile.
+    """
+    keys = _keys(matrix_key)
+    grid_rows = -(-num_rows // rows_per_block)
+    grid_cols = -(-num_cols // cols_per_block)
+    per_tile = blocks.select(
+        *keys,
+        "block_i",
+        "block_j",
+        F.size("cells").alias("_n"),
+        F.size(F.array_distinct(F.transform("cells", lambda c: F.struct(c["r"], c["c"])))).alias("_d"),
+        F.size(
+            F.filter(
+                "cells",
+                lambda c: (c["r"] < 0) | (c["r"] >= rows_per_block) | (c["c"] < 0) | (c["c"] >= cols_per_block)
+                | (F.col("block_i") * rows_per_block + c["r"] >= num_rows)
+                | (F.col("block_j") * cols_per_block + c["c"] >= num_cols),
+            )
+        ).alias("_out"),
+    )
+    tiles = per_tile.groupBy(*keys, "block_i", "block_j").agg(
+        F.count(F.lit(1)).alias("_copies"), F.sum("_n").alias("_n"), F.sum("_d").alias("_d"),
+        F.sum("_out").alias("_out"),
+    )
+    outside = (F.col("block_i") < 0) | (F.col("block_i") >= grid_rows) | (F.col("block_j") < 0) | (
+        F.col("block_j") >= grid_cols
+    )
+    grouped = tiles.groupBy(*keys) if keys else tiles.groupBy()
+    return grouped.agg(
+        F.count(F.lit(1)).alias("tiles"),
+        F.count_if(F.col("_copies") > 1).alias("repeated_tiles"),
+        F.count_if(outside).alias("tiles_outside"),
+        F.sum("_out").cast("bigint").alias("cells_outside"),
+        F.sum(F.col("_n") - F.col("_d")).cast("bigint").alias("repeated_cells"),
+    )

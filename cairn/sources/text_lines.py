@@ -271,3 +271,26 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
         F.when(ok, F.col("_vals")).alias("values"),
         F.when(ok, F.coalesce(F.array_max(idx), F.lit(0))).alias("max_index"),
     )
+
+
+# ---------------------------------------------------------------- files
+
+
+def read_pair_file(spark: SparkSession, path: str) -> DataFrame:
+    """``KEY VALUE`` text files parsed into ``_valid, key, value`` and line columns."""
+    return parse_pairs(read_text_files(spark, path))
+
+
+def read_series_file(spark: SparkSession, path: str) -> DataFrame:
+    """One-number-per-line text files parsed into ``_valid, value`` and line columns."""
+    return parse_series(read_text_files(spark, path))
+
+
+def read_vector_file(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Dense or sparse vector text files parsed into ``_valid, features``."""
+    return parse_vectors(read_text_files(spark, path), width)
+
+
+def read_libsvm_file(spark: SparkSession, path: str) -> DataFrame:
+    """LIBSVM text files parsed into ``label, indices, values``; comments dropped."""
+    return parse_libsvm(read_text_files(spark, path)).where(~F.col("_skip"))
