@@ -182,64 +182,126 @@ def blocks_to_entries(
 
 
 # A pair of tiles is multiplied densely (BLAS) when the sparse merge would
-# produce more than this fraction of the dense product's multiply-adds.
-DENSE_TILE_RATIO = 1e-3
+# produce more than this fraction of the dense product's multiply-adds (a
+# merged row in pandas costs about as much as a few thousand BLAS steps).
+DENSE_TILE_RATIO = 2e-4
 
 
-def _tile_product(lk, la, lv, rk, rb, rv) -> pd.DataFrame:
-    """Sum over k of left[k, a] * right[k, b] for one pair of tiles.
+# Output tiles a task keeps open while summing its tile pairs; more are
+# flushed, which bounds a task's memory at this many dense tiles.
+MAX_OPEN_TILES = 16
+
 
-    Returns ``a, b, value`` for every (a, b) that some k connects, zero sums
-    included.  Sparse tiles go through a merge on k; dense enough tiles
-    through two matrix products (values, and presence counts that keep the
-    structural entries).
+def _tile_product_parts(lk, la, lv, rk, rb, rv):
+    """One pair of tiles: ``("dense", values, seen)`` or ``("sparse", frame)``.
+
+    The product sums over k of left[k, a] * right[k, b].  Sparse tiles go
+    through a merge on k; dense enough tiles through two matrix products
+    (values, and presence counts that keep the structural entries whose sum
+    is 0).
     """
     lk, la, rk, rb = (np.asarray(x, dtype=np.int64) for x in (lk, la, rk, rb))
     lv, rv = np.asarray(lv, dtype=float), np.asarray(rv, dtype=float)
     if lk.size == 0 or rk.size == 0:
-        return pd.DataFrame({"a": [], "b": [], "value": []})
+        return None
     kmax = int(max(lk.max(), rk.max())) + 1
     merged_rows = float(np.dot(np.bincount(lk, minlength=kmax), np.bincount(rk, minlength=kmax)))
+    if merged_rows == 0:
+        return None
     amax, bmax = int(la.max()) + 1, int(rb.max()) + 1
     if merged_rows > DENSE_TILE_RATIO * amax * kmax * bmax:
         left = np.zeros((amax, kmax))
         right = np.zeros((kmax, bmax))
         np.add.at(left, (la, lk), lv)
         np.add.at(right, (rk, rb), rv)
-        left_seen = np.zeros((amax, kmax))
-        right_seen = np.zeros((kmax, bmax))
+        # Presence counts are small integers, exact in single precision.
+        left_seen = np.zeros((amax, kmax), dtype=np.float32)
+        right_seen = np.zeros((kmax, bmax), dtype=np.float32)
         left_seen[la, lk] = 1.0
         right_seen[rk, rb] = 1.0
-        values = left @ right
-        a, b = np.nonzero(left_seen @ right_seen)
-        return pd.DataFrame({"a": a, "b": b, "value": values[a, b]})
+        return ("dense", left @ right, (left_seen @ right_seen) > 0)
     left = pd.DataFrame({"k": lk, "a": la, "lv": lv})
     right = pd.DataFrame({"k": rk, "b": rb, "rv": rv})
     merged = left.merge(right, on="k")
     merged["value"] = merged["lv"] * merged["rv"]
-    return merged.groupby(["a", "b"], sort=False)["value"].sum().reset_index()
+    return ("sparse", merged[["a", "b", "value"]])
+
+
+def _tile_cells(parts) -> pd.DataFrame:
+    """Sum the partial products of one output tile into ``a, b, value``."""
+    dense = [p for p in parts if p[0] == "dense"]
+    sparse = [p[1] for p in parts if p[0] == "sparse"]
+    if dense:
+        shape = (
+            max(p[1].shape[0] for p in dense),
+            max(p[1].shape[1] for p in dense),
+        )
+        if sparse:
+            cells = pd.concat(sparse, ignore_index=True)
+            shape = (max(shape[0], int(cells.a.max()) + 1), max(shape[1], int(cells.b.max()) + 1))
+        values = np.zeros(shape)
+        seen = np.zeros(shape, dtype=bool)
+        for _, v, m in dense:
+            values[: v.shape[0], : v.shape[1]] += v
+            seen[: m.shape[0], : m.shape[1]] |= m
+        if sparse:
+            np.add.at(values, (cells.a.to_numpy(), cells.b.to_numpy()), cells.value.to_numpy())
+            seen[cells.a.to_numpy(), cells.b.to_numpy()] = True
+        a, b = np.nonzero(seen)
+        return pd.DataFrame({"a": a, "b": b, "value": values[a, b]})
+    cells = pd.concat(sparse, ignore_index=True)
+    return cells.groupby(["a", "b"], sort=False)["value"].sum().reset_index()
+
+
+def _tile_product(lk, la, lv, rk, rb, rv) -> pd.DataFrame:
+    """``a, b, value`` of one pair of tiles, for every (a, b) some k connects."""
+    part = _tile_product_parts(lk, la, lv, rk, rb, rv)
+    if part is None:
+        return pd.DataFrame({"a": [], "b": [], "value": []})
+    return _tile_cells([part])
 
 
 def _tile_product_fn(keys: Sequence[str]):
-    """Per-batch products of paired tiles, keeping the matrix key columns."""
+    """Products of paired tiles, summed per output tile within the task.
+
+    A task keeps at most ``MAX_OPEN_TILES`` output tiles open, so each emits
+    its cells once per task rather than once per tile pair (a map-side
+    combine on tiles); the final sum over tasks is a cell-level aggregate.
+    """
+
+    def flush(open_tiles):
+        frames = []
+        for (key, oi, oj), parts in open_tiles.items():
+            cells = _tile_cells(parts)
+            for name, v in zip(keys, key):
+                cells[name] = v
+            cells["oi"] = oi
+            cells["oj"] = oj
+            frames.append(cells)
+        open_tiles.clear()
+        if not frames:
+            return None
+        res = pd.concat(frames, ignore_index=True)
+        return res[[*keys, "oi", "oj", "a", "b", "value"]].astype(
+            {"oi": "int64", "oj": "int64", "a": "int32", "b": "int32", "value": "float64"}
+        )
 
     def products(batches):
+        open_tiles: dict = {}
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
-                summed = _tile_product(row.lk, row.la, row.lv, row.rk, row.rb, row.rv)
-                if summed.empty:
+                part = _tile_product_parts(row.lk, row.la, row.lv, row.rk, row.rb, row.rv)
+                if part is None:
                     continue
-                for k in keys:
-                    summed[k] = getattr(row, k)
-                summed["oi"] = row.oi
-                summed["oj"] = row.oj
-                out.append(summed)
-            if out:
-                res = pd.concat(out, ignore_index=True)
-                yield res[[*keys, "oi", "oj", "a", "b", "value"]].astype(
-                    {"oi": "int64", "oj": "int64", "a": "int32", "b": "int32", "value": "float64"}
-                )
+                tile = (tuple(getattr(row, k) for k in keys), int(row.oi), int(row.oj))
+                if tile not in open_tiles and len(open_tiles) >= MAX_OPEN_TILES:
+                    out = flush(open_tiles)
+                    if out is not None:
+                        yield out
+                open_tiles.setdefault(tile, []).append(part)
+        out = flush(open_tiles)
+        if out is not None:
+            yield out
 
     return products
 
@@ -275,6 +337,12 @@ def multiply_blocks(
         F.col("cells.c").alias("rb"),
         F.col("cells.value").alias("rv"),
     )
+    # Tile products are compute-heavy rows: both sides are hash-partitioned
+    # on the shared block index with the session's partition count, which
+    # the join reuses and adaptive execution does not coalesce away.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    lhs = lhs.repartition(parts, *keys, "_inner")
+    rhs = rhs.repartition(parts, *[f"_r_{k}" for k in keys], "_inner_r")
     cond = [lhs["_inner"] == rhs["_inner_r"]] + [lhs[k] == rhs[f"_r_{k}"] for k in keys]
     pairs = lhs.join(rhs, cond).select(*keys, "oi", "oj", "lk", "la", "lv", "rk", "rb", "rv")
     schema = T.StructType(
