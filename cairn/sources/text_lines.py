@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import decimal_pattern, is_decimal, trim_space
@@ -42,20 +42,34 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines straight from text files, numbered by file and line.
 
-    ``line_id`` is a hash of the file path and line number, stable across
-    runs.  Line numbers come from one task per file (``wholetext`` is not
-    used, so files are streamed, not held whole).
+    Lines keep their order inside each file split (block), and splits are
+    ordered by their start offset, so a line's number is the lines of the
+    earlier splits of its file plus its position in its own split.  Only the
+    small table of splits is ranked; no window ever spans a whole file, and
+    nothing leaves the JVM.  ``line_id`` is a hash of file path and line
+    number, stable across runs.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("line")
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("source_file"),
+        F.input_file_block_start().alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
     )
-    numbered = raw.rdd.zipWithIndex().map(lambda rec: (rec[0][0], rec[1], rec[0][1])).toDF(
-        ["source_file", "_pos", "line"]
+    splits = raw.groupBy("source_file", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
-    first = numbered.groupBy("source_file").agg(F.min("_pos").alias("_first"))
-    lines = numbered.join(first, "source_file").select(
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
+        "source_file",
+        "_split",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    lines = raw.join(offsets, ["source_file", "_split"]).select(
         "source_file",
-        (F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
+        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",
     )
     return lines.select(

@@ -85,3 +85,21 @@ def test_validate_blocks(spark):
     report = matrix.validate_blocks(bad, 3, 6, rows_per_block=2, cols_per_block=2).first()
     assert report.repeated_tiles == 1 and report.cells_outside >= 1
     np.testing.assert_equal(report.tiles, ok.tiles)
+
+
+def test_line_numbers_survive_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="cairn-splits-")
+    lines = [f"{i} {i * 0.5}" for i in range(1, 20001)]
+    _write(folder, "big.txt", "\n".join(lines))
+    _write(folder, "small.txt", "7 1\n8 2")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = text_lines.read_text_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r.line_no, r.line) for r in got if r.source_file.endswith("big.txt"))
+    assert big == list(enumerate(lines, start=1))
+    small = sorted((r.line_no, r.line) for r in got if r.source_file.endswith("small.txt"))
+    assert small == [(1, "7 1"), (2, "8 2")]
+    assert len({r.line_id for r in got}) == len(got)
