@@ -34,13 +34,6 @@ from cairn.operators.correlation import pearson_expr
 from cairn.runtime import broadcast_if_small, guard
 
 BLOCK = 1024
-CELL = T.StructType(
-    [
-        T.StructField("r", T.IntegerType()),
-        T.StructField("c", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
 
 
 def _keys(matrix_key: Sequence[str]) -> list[str]:

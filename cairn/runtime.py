@@ -86,11 +86,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
-def fail_if(condition, message: str):
-    """A Column that raises ``message`` on rows where ``condition`` holds."""
-    return F.when(condition, F.raise_error(F.lit(message)))
-
-
 def guard(value, bad, message: str):
     """``value``, but fail the job with ``message`` on rows where ``bad`` holds.
 
