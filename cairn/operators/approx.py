@@ -89,19 +89,25 @@ def grouped_distinct(
     )
 
 
-def coarse_spearman(df: DataFrame, x: str, y: str, buckets: int = 1_000) -> DataFrame:
+def coarse_spearman(
+    df: DataFrame, x: str, y: str, buckets: int = 1_000, cut_source: DataFrame | None = None
+) -> DataFrame:
     """``n, spearman, buckets``: Spearman correlation from range-averaged ranks.
 
     Values in the same quantile range share that range's average rank, so the
     result equals Spearman's correlation when each range holds one distinct
     value, and approaches it as ``buckets`` grows.  Work after the cut-point
-    pass is one aggregation to the ``(x range, y range)`` grid.
+    pass is one aggregation to the ``(x range, y range)`` grid.  Cut points
+    come from ``cut_source`` (columns ``x`` and ``y``) when given.
     """
     xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
     clean = df.where(
         xs.isNotNull() & ~F.isnan(xs) & ys.isNotNull() & ~F.isnan(ys)
     ).select(xs.alias("_x"), ys.alias("_y"))
-    cuts = ranks.quantile_cuts(clean, ["_x", "_y"], buckets)
+    sketched = clean if cut_source is None else cut_source.select(
+        xs.alias("_x"), ys.alias("_y")
+    ).where(~F.isnan("_x") & ~F.isnan("_y"))
+    cuts = ranks.quantile_cuts(sketched, ["_x", "_y"], buckets)
     bucketed = with_range_bucket(clean, "_x", cuts["_x"], "bx")
     bucketed = with_range_bucket(bucketed, "_y", cuts["_y"], "by")
     grid = bucketed.groupBy("bx", "by").agg(F.count(F.lit(1)).alias("m"))

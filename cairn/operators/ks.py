@@ -37,18 +37,24 @@ def ks_statistic(
     group_cols: Sequence[str] = (),
     params: DataFrame | None = None,
     buckets: int | None = ranks.DEFAULT_BUCKETS,
+    cut_source: DataFrame | None = None,
 ) -> DataFrame:
     """``*group_cols, n, statistic`` (plus the ``params`` columns when given).
 
     ``params`` is an optional table with one row per group (for example the
     group's mean and standard deviation) joined onto the distinct values, so
-    that ``cdf`` can refer to its columns.
+    that ``cdf`` can refer to its columns.  ``cut_source`` (with the
+    ``value`` column) is where range cut points are sketched, when a cheaper
+    table with roughly the same values exists.
     """
     groups = list(group_cols) or ["_all"]
     v = F.col(value).cast("double")
     source = df if group_cols else df.withColumn("_all", F.lit(0))
     clean = source.where(_usable(v)).select(*groups, v.alias("_v"))
-    cuts = ranks.quantile_cuts(clean, ["_v"], buckets)["_v"]
+    sketched = clean if cut_source is None else cut_source.select(v.alias("_v")).where(
+        _usable(F.col("_v"))
+    )
+    cuts = ranks.quantile_cuts(sketched, ["_v"], buckets)["_v"]
     counts = ranks.value_counts(clean, "_v", groups)
     cum = ranks.cumulative_counts(counts, "_v", cuts, groups)
     extra: list[str] = []
@@ -108,6 +114,7 @@ def ks_normal_fitted(
     min_n: int = 2,
     fail_on_constant: bool = False,
     buckets: int | None = ranks.DEFAULT_BUCKETS,
+    cut_source: DataFrame | None = None,
 ) -> DataFrame:
     """Per-group KS test against a normal with the group's own mean and sd.
 
@@ -135,7 +142,8 @@ def ks_normal_fitted(
             raise ValueError("fewer than min_n usable values, or sd = 0")
         mean, sd = float(row["mean"]), float(row["sd"])
         stat = ks_statistic(
-            clean, value, lambda x: normal_cdf((x - F.lit(mean)) / F.lit(sd)), buckets=buckets
+            clean, value, lambda x: normal_cdf((x - F.lit(mean)) / F.lit(sd)),
+            buckets=buckets, cut_source=cut_source,
         )
         return with_pvalue(
             stat.select("n", F.lit(mean).alias("mean"), F.lit(sd).alias("sd"), "statistic")
@@ -147,5 +155,6 @@ def ks_normal_fitted(
         group_cols,
         params,
         buckets,
+        cut_source,
     )
     return with_pvalue(stat.select(*group_cols, "n", "mean", "sd", "statistic"))

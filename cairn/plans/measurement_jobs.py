@@ -93,7 +93,8 @@ def stratum_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_spearman(spark: SparkSession, folder: str) -> DataFrame:
     """Spearman correlation of x and y from coarse (range-averaged) ranks."""
-    return approx.coarse_spearman(_records(spark, folder, "x", "y"), "x", "y")
+    raw = _measurements(spark, folder)
+    return approx.coarse_spearman(_records(spark, folder, "x", "y"), "x", "y", cut_source=raw)
 
 
 # ---------------------------------------------------------------- approximate statistics
@@ -127,7 +128,8 @@ def approx_stratum_distinct_records(spark: SparkSession, folder: str) -> DataFra
 def stratum_ks_normal(spark: SparkSession, folder: str) -> DataFrame:
     """KS test of y per stratum against a normal with the stratum's mean and sd."""
     records = _records(spark, folder, "stratum", "y").where(F.col("stratum").isNotNull())
-    return ks.ks_normal_fitted(records, "y", ["stratum"], min_n=2)
+    raw = _measurements(spark, folder)
+    return ks.ks_normal_fitted(records, "y", ["stratum"], min_n=2, cut_source=raw)
 
 
 def grade_fit_uniform(spark: SparkSession, folder: str) -> DataFrame:
