@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -293,3 +294,22 @@ def test_qr_skips_rows_without_a_vector(spark):
     )
     r = qr.qr_r(df, "a", 2)
     assert np.allclose(r, [[5.0, 2.2], [0.0, 5.01597448]], atol=1e-8)
+
+
+def test_ks_with_a_pandas_cdf(spark):
+    from pyspark.sql import types as T
+
+    @F.pandas_udf(T.DoubleType())
+    def exponential_cdf(v: pd.Series) -> pd.Series:
+        return 1.0 - np.exp(-v.clip(lower=0.0) / 2.0)
+
+    rng = np.random.default_rng(11)
+    values = rng.exponential(2.0, 400)
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    row = ks.ks_test(df, "x", lambda c: exponential_cdf(c)).first()
+    sv = np.sort(values)
+    f = 1.0 - np.exp(-sv / 2.0)
+    n = len(sv)
+    d = max(np.max(np.arange(1, n + 1) / n - f), np.max(f - np.arange(0, n) / n))
+    assert row.n == n and row.statistic == pytest.approx(d, abs=1e-12)
+    assert 0.0 <= row.p_value <= 1.0
