@@ -43,9 +43,20 @@ def read_drops(
     return reader.parquet(source)
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """First delivery of every record; later repeats never pass, however late."""
-    return stream.dropDuplicates(["meas_id"])
+def distinct_records(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
+    """First delivery of every record.
+
+    Without ``late_limit`` a repeat never passes, however late, and the
+    state holds every id ever seen.  With it (for example ``"21 days"``),
+    an event-time watermark on ``observed_at`` bounds the state: a record is
+    forgotten once the watermark passes its observation time, which is exact
+    as long as every delivery arrives within the limit of its observation.
+    """
+    if late_limit is None:
+        return stream.dropDuplicates(["meas_id"])
+    return stream.withWatermark("observed_at", late_limit).dropDuplicatesWithinWatermark(
+        ["meas_id"]
+    )
 
 
 def _trigger(writer, available_now: bool):
@@ -53,14 +64,18 @@ def _trigger(writer, available_now: bool):
 
 
 def start_ingest(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Upsert records into the clean table: one row per ``meas_id``.
 
     The table is a Parquet file sink; a repeat delivery is dropped by the
     deduplication state before it reaches the sink.
     """
-    clean = distinct_records(stream).select("meas_id", *RECORD_COLUMNS)
+    clean = distinct_records(stream, late_limit).select("meas_id", *RECORD_COLUMNS)
     writer = (
         clean.writeStream.format("parquet")
         .option("path", table)
@@ -101,34 +116,37 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return stored.join(latest, "batch", "left_semi").drop("batch")
 
 
-def stratum_counts(stream: DataFrame) -> DataFrame:
+def stratum_counts(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Running distinct records per stratum (null stratum its own group)."""
     return (
-        distinct_records(stream)
+        distinct_records(stream, late_limit)
         .groupBy("stratum")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 
 
-def daily_grade_counts(stream: DataFrame) -> DataFrame:
+def daily_grade_counts(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
     """Running distinct records per UTC observation day and grade.
 
-    No watermark: a record observed weeks ago still counts when it arrives.
+    The day groups never close: a record observed weeks ago still counts
+    when it arrives (``late_limit`` only bounds the deduplication state).
     """
     return (
-        distinct_records(stream)
+        distinct_records(stream, late_limit)
         .groupBy(utc_date(F.col("observed_at")).alias("day"), "grade")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 
 
-def column_summary(stream: DataFrame, cols=SUMMARY_COLUMNS) -> DataFrame:
+def column_summary(
+    stream: DataFrame, cols=SUMMARY_COLUMNS, late_limit: str | None = None
+) -> DataFrame:
     """Running column summary of x, y and weight as one wide row."""
     structs = [
         F.struct(F.lit(c).alias("column"), *metric_struct(F.col(c).cast("double")))
         for c in cols
     ]
-    return distinct_records(stream).groupBy().agg(F.array(*structs).alias("_metrics"))
+    return distinct_records(stream, late_limit).groupBy().agg(F.array(*structs).alias("_metrics"))
 
 
 def summary_rows(wide: DataFrame) -> DataFrame:
