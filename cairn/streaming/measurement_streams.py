@@ -152,3 +152,33 @@ def column_summary(
 def summary_rows(wide: DataFrame) -> DataFrame:
     """Long form of :func:`column_summary`'s row: one row per column."""
     return wide.select(F.inline("_metrics")).where(F.col("n") > 0).select("column", *METRICS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the final tables after a whole stream, over the
+# measurement drops registered as the view ``measurements``.
+
+_FIRST_COPY = """(SELECT DISTINCT ON (meas_id) * FROM measurements
+    ORDER BY meas_id, ingested_at, source_file, line_no)"""
+
+CLEAN_RECORDS_SQL = f"""
+SELECT meas_id, stratum, x, y, grade, flag, weight, observed_at, ingested_at, note
+FROM {_FIRST_COPY}
+"""
+
+STRATUM_COUNTS_SQL = f"SELECT stratum, count(*) AS records FROM {_FIRST_COPY} GROUP BY stratum"
+
+DAILY_GRADE_COUNTS_SQL = f"""
+SELECT timezone('UTC', observed_at)::DATE AS day, grade, count(*) AS records
+FROM {_FIRST_COPY} GROUP BY ALL
+"""
+
+COLUMN_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", count({c}) AS n, avg({c}) AS mean,
+       CASE WHEN count({c}) = 1 THEN 0.0 ELSE var_samp({c}) END AS variance,
+       count(*) FILTER (WHERE {c} <> 0) AS num_nonzeros,
+       max({c}) FILTER (WHERE NOT isnan({c})) AS max, min({c}) FILTER (WHERE NOT isnan({c})) AS min,
+       sum(abs({c})) AS norm_l1, sqrt(sum({c} * {c})) AS norm_l2
+    FROM {_FIRST_COPY} HAVING count({c}) > 0"""
+    for c in SUMMARY_COLUMNS
+)

@@ -68,3 +68,15 @@ def read_loaded(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
     valid = stored.where(F.col("status") == "valid").select("line_id", "key", "value")
     quarantine = stored.where(F.col("status") == "quarantine").select(*LINE_COLUMNS)
     return valid, quarantine
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement for the valid rows after a whole stream, over the line
+# drops registered as the view ``pair_lines``.
+
+LOADED_PAIRS_SQL = r"""
+SELECT line_id, f[1] AS key, f[2]::DOUBLE AS value
+FROM (SELECT line_id, string_split(line, ' ') AS f FROM pair_lines)
+WHERE len(f) >= 2 AND f[1] <> ''
+  AND regexp_full_match(f[2], '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')
+"""
