@@ -83,3 +83,30 @@ SELECT statistic, dof, CASE WHEN dof = 0 OR statistic <= 0 THEN 1.0
   ELSE greatest(0.0, 1 - list_sum([exp((dof / 2.0 + k) * ln(statistic / 2.0) - statistic / 2.0
        - lgamma(dof / 2.0 + k + 1)) FOR k IN range(0, 200000)])) END AS p_value FROM s
 """
+
+LABELED_POINTS_CHI2_SQL = """
+WITH p AS (SELECT label, features FROM labeled_points WHERE label IS NOT NULL),
+n AS (SELECT count(*)::DOUBLE AS n, count(DISTINCT label) AS c FROM p),
+lab AS (SELECT label, count(*)::DOUBLE AS lt FROM p GROUP BY label),
+feat AS (SELECT range::INTEGER AS f FROM range(0, (SELECT max(features.size) FROM labeled_points))),
+e AS (SELECT label, unnest(features.indices) AS f, unnest(features."values") AS v FROM p),
+nz AS (SELECT f, v, label, count(*)::DOUBLE AS o FROM e WHERE v <> 0 GROUP BY ALL),
+nzl AS (SELECT f, label, sum(o) AS o FROM nz GROUP BY ALL),
+z AS (SELECT feat.f, 0.0::DOUBLE AS v, lab.label, lab.lt - coalesce(nzl.o, 0) AS o
+      FROM feat CROSS JOIN lab LEFT JOIN nzl ON nzl.f = feat.f AND nzl.label = lab.label),
+cells AS (SELECT f, v, label, o FROM nz UNION ALL SELECT f, v, label, o FROM z WHERE o > 0),
+rt AS (SELECT f, v, sum(o) AS rt FROM cells GROUP BY ALL),
+s AS (SELECT c.f, sum((c.o - rt.rt * lab.lt / n.n) * (c.o - rt.rt * lab.lt / n.n)
+                      / (rt.rt * lab.lt / n.n)) + max(n.n) - sum(rt.rt * lab.lt / n.n) AS stat,
+             count(DISTINCT c.v) AS k, max(n.c) AS nc
+      FROM cells c JOIN rt ON rt.f = c.f AND rt.v = c.v JOIN lab ON lab.label = c.label, n
+      GROUP BY c.f),
+r AS (SELECT f, ((k - 1) * (nc - 1))::BIGINT AS dof,
+             CASE WHEN (k - 1) * (nc - 1) = 0 THEN 0.0 ELSE greatest(stat, 0.0) END AS statistic
+      FROM s)
+SELECT f AS feature, statistic, dof,
+       CASE WHEN dof = 0 OR statistic <= 0 THEN 1.0
+            ELSE greatest(0.0, 1 - list_sum([exp((dof / 2.0 + k) * ln(statistic / 2.0) - statistic / 2.0
+                 - lgamma(dof / 2.0 + k + 1)) FOR k IN range(0, 200000)])) END AS p_value
+FROM r
+"""
