@@ -66,7 +66,7 @@ def grouped_distinct(
     df: DataFrame,
     id_col: str,
     group_cols: Sequence[str],
-    rsd: float = 0.02,
+    rsd: float = 0.01,
     exact_below: int = 1_000,
 ) -> DataFrame:
     """``*group_cols, approx``: distinct ids per group, exact for small groups.
