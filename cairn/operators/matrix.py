@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.operators.correlation import pearson_expr
 from cairn.runtime import broadcast_if_small, guard
 
 BLOCK = 1024
@@ -440,61 +439,79 @@ def array_width(df: DataFrame, col: str) -> int:
     return int(row[0]["w"]) if row else 0
 
 
-def _width_guard(arr: Column, width: int) -> tuple[Column, Column]:
-    return F.min(F.size(arr)), F.max(F.size(arr))
+def _mirror(upper: DataFrame) -> DataFrame:
+    """``i, j, value`` for both (i, j) and (j, i) from upper-triangle rows."""
+    both = F.when(
+        F.col("i") == F.col("j"), F.array(F.struct("i", "j", "value"))
+    ).otherwise(
+        F.array(
+            F.struct("i", "j", "value"),
+            F.struct(F.col("j").alias("i"), F.col("i").alias("j"), "value"),
+        )
+    )
+    return upper.select(F.inline(both)).select(
+        F.col("i").cast("int"), F.col("j").cast("int"), F.col("value").cast("double")
+    )
 
 
 def dense_gram(df: DataFrame, col: str, width: int) -> DataFrame:
     """AᵀA of a dense ``array<double>`` column: ``i, j, value`` for all d x d.
 
-    One aggregation of the ``d(d+1)/2`` products; the symmetric half is
-    mirrored afterwards.  Rows of another width fail the job.
+    One aggregation of the ``d(d+1)/2`` products (written as SQL text, so a
+    wide matrix is planned in one call); the symmetric half is mirrored
+    afterwards.  Rows of another width fail the job.
     """
-    arr = F.col(col)
+    arr = f"`{col}`"
     pairs = [(i, j) for i in range(width) for j in range(i, width)]
-    lo, hi = _width_guard(arr, width)
-    sums = [F.sum(arr[i] * arr[j]).alias(f"s_{i}_{j}") for i, j in pairs]
-    agg = df.agg(lo.alias("_lo"), hi.alias("_hi"), *sums)
-    bad = (F.col("_lo") != width) | (F.col("_hi") != width)
-    entries = []
-    for i, j in pairs:
-        v = guard(F.col(f"s_{i}_{j}"), bad, f"rows must all have {width} elements")
-        entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), v.alias("value")))
-        if i != j:
-            entries.append(F.struct(F.lit(j).alias("i"), F.lit(i).alias("j"), v.alias("value")))
-    return agg.select(F.inline(F.array(*entries))).select(
-        F.col("i").cast("int"), F.col("j").cast("int"), F.col("value").cast("double")
+    entries = ", ".join(
+        f"named_struct('i', {i}, 'j', {j}, 'value', sum({arr}[{i}] * {arr}[{j}]))" for i, j in pairs
     )
+    agg = df.selectExpr(
+        f"min(size({arr})) AS _lo", f"max(size({arr})) AS _hi", f"array({entries}) AS _u"
+    )
+    bad = (F.col("_lo") != width) | (F.col("_hi") != width)
+    checked = agg.select(guard(F.col("_u"), bad, f"rows must all have {width} elements").alias("_u"))
+    return _mirror(checked.select(F.inline("_u")))
 
 
 def dense_correlation(df: DataFrame, col: str, width: int) -> DataFrame:
     """Pearson correlation matrix of the positions of a dense array column.
 
-    One aggregation of ``d(d-1)/2`` co-moment aggregates; 1 on the diagonal
-    (null for a constant position or fewer than two rows).
+    One aggregation of ``d(d-1)/2`` co-moment aggregates (SQL text); 1 on
+    the diagonal, null for a constant position or fewer than two rows, and
+    values clamped to [-1, 1] against rounding.
     """
-    arr = F.col(col)
-    pairs = [(i, j) for i in range(width) for j in range(i + 1, width)]
-    lo, hi = _width_guard(arr, width)
-    aggs = [pearson_expr(arr[i], arr[j]).alias(f"r_{i}_{j}") for i, j in pairs]
-    sds = [F.stddev_samp(arr[i]).alias(f"sd_{i}") for i in range(width)]
-    agg = df.agg(lo.alias("_lo"), hi.alias("_hi"), F.count(F.lit(1)).alias("_n"), *aggs, *sds)
+    arr = f"`{col}`"
+
+    def x(i: int) -> str:
+        return f"CAST({arr}[{i}] AS DOUBLE)"
+
+    diagonal = [
+        f"named_struct('i', {i}, 'j', {i}, 'value', "
+        f"CASE WHEN count(1) >= 2 AND stddev_samp({x(i)}) > 0 THEN 1.0D END)"
+        for i in range(width)
+    ]
+    off = [
+        f"named_struct('i', {i}, 'j', {j}, 'value', "
+        f"try_divide(covar_samp({x(i)}, {x(j)}), stddev_samp({x(i)}) * stddev_samp({x(j)})))"
+        for i in range(width)
+        for j in range(i + 1, width)
+    ]
+    agg = df.selectExpr(
+        f"min(size({arr})) AS _lo",
+        f"max(size({arr})) AS _hi",
+        f"array({', '.join(diagonal + off)}) AS _u",
+    )
     bad = (F.col("_lo") != width) | (F.col("_hi") != width)
-
-    def bounded(c: Column) -> Column:
-        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c))
-
-    entries = []
-    for i in range(width):
-        diag = F.when((F.col("_n") >= 2) & (F.col(f"sd_{i}") > 0), F.lit(1.0))
-        entries.append(F.struct(F.lit(i).alias("i"), F.lit(i).alias("j"), diag.alias("value")))
-    for i, j in pairs:
-        v = bounded(F.col(f"r_{i}_{j}"))
-        entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), v.alias("value")))
-        entries.append(F.struct(F.lit(j).alias("i"), F.lit(i).alias("j"), v.alias("value")))
-    return agg.select(
-        F.inline(guard(F.array(*entries), bad, f"rows must all have {width} elements"))
-    ).select(F.col("i").cast("int"), F.col("j").cast("int"), F.col("value").cast("double"))
+    checked = agg.select(guard(F.col("_u"), bad, f"rows must all have {width} elements").alias("_u"))
+    upper = checked.select(F.inline("_u")).select(
+        "i",
+        "j",
+        F.when(F.col("value").isNull(), F.col("value"))
+        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("value"))))
+        .alias("value"),
+    )
+    return _mirror(upper)
 
 
 def to_entries(df: DataFrame, i: str, j: str, value: str, matrix_key: Sequence[str] = ()) -> DataFrame:

@@ -42,24 +42,6 @@ def metric_struct(value: Column) -> list[Column]:
     ]
 
 
-def _long_form(
-    df: DataFrame,
-    labelled: Sequence[tuple[Column, Column]],
-    label_name: str,
-    group_cols: Sequence[str],
-) -> DataFrame:
-    structs = [
-        F.struct(label.alias(label_name), *metric_struct(value)) for label, value in labelled
-    ]
-    grouped = df.groupBy(*group_cols) if group_cols else df.groupBy()
-    wide = grouped.agg(F.array(*structs).alias("_metrics"))
-    return (
-        wide.select(*group_cols, F.inline("_metrics"))
-        .where(F.col("n") > 0)
-        .select(*group_cols, label_name, *METRICS)
-    )
-
-
 def column_summary(
     df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()
 ) -> DataFrame:
@@ -68,8 +50,30 @@ def column_summary(
     Output columns: ``*group_cols, column, n, mean, variance, num_nonzeros,
     max, min, norm_l1, norm_l2``.
     """
-    labelled = [(F.lit(c), F.col(c).cast("double")) for c in cols]
-    return _long_form(df, labelled, "column", group_cols)
+    structs = ", ".join(
+        f"named_struct('column', '{c}', {metric_sql(f'CAST(`{c}` AS DOUBLE)')})" for c in cols
+    )
+    metrics = F.expr(f"array({structs})").alias("_metrics")
+    grouped = df.groupBy(*group_cols) if group_cols else df.groupBy()
+    wide = grouped.agg(metrics)
+    return (
+        wide.select(*group_cols, F.inline("_metrics"))
+        .where(F.col("n") > 0)
+        .select(*group_cols, "column", *METRICS)
+    )
+
+
+def metric_sql(value: str) -> str:
+    """SQL text of a ``named_struct`` body with every metric of one value."""
+    v = f"({value})"
+    return (
+        f"'n', count({v}), 'mean', avg({v}), "
+        f"'variance', CASE WHEN count({v}) = 1 THEN 0.0D ELSE var_samp({v}) END, "
+        f"'num_nonzeros', count_if({v} != 0), "
+        f"'max', max(CASE WHEN NOT isnan({v}) THEN {v} END), "
+        f"'min', min(CASE WHEN NOT isnan({v}) THEN {v} END), "
+        f"'norm_l1', sum(abs({v})), 'norm_l2', sqrt(sum({v} * {v}))"
+    )
 
 
 def array_summary(df: DataFrame, col: str, width: int) -> DataFrame:
@@ -77,17 +81,17 @@ def array_summary(df: DataFrame, col: str, width: int) -> DataFrame:
 
     One row per position ``0..width-1``.  Every row must hold exactly
     ``width`` elements; a row of another length fails the job.  The width
-    check rides in the same aggregation, so this is still one scan.
+    check rides in the same aggregation, so this is still one scan.  The
+    aggregate is written as SQL text: one expression per position, built in
+    the JVM in one call however wide the array is.
     """
-    arr = F.col(col)
-    labelled = [(F.lit(i), arr[i].cast("double")) for i in range(width)]
-    structs = [
-        F.struct(label.alias("position"), *metric_struct(value)) for label, value in labelled
-    ]
-    wide = df.agg(
-        F.min(F.size(arr)).alias("_min_w"),
-        F.max(F.size(arr)).alias("_max_w"),
-        F.array(*structs).alias("_metrics"),
+    arr = f"`{col}`"
+    structs = ", ".join(
+        f"named_struct('position', {i}, {metric_sql(f'CAST({arr}[{i}] AS DOUBLE)')})"
+        for i in range(width)
+    )
+    wide = df.selectExpr(
+        f"min(size({arr})) AS _min_w", f"max(size({arr})) AS _max_w", f"array({structs}) AS _metrics"
     )
     bad = (F.col("_min_w") != width) | (F.col("_max_w") != width)
     checked = wide.select(
