@@ -35,6 +35,21 @@ def range_bucket(value: Column, cuts: Sequence[float]) -> Column:
     return build(0, len(cuts))
 
 
+def _range_bucket_sql(value: str, cuts: list[float]) -> str:
+    """SQL text of :func:`range_bucket` over sorted, distinct cut points."""
+
+    def build(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo)
+        mid = (lo + hi) // 2
+        return (
+            f"CASE WHEN {value} <= {cuts[mid]!r}D THEN {build(lo, mid)} "
+            f"ELSE {build(mid + 1, hi)} END"
+        )
+
+    return build(0, len(cuts))
+
+
 def with_range_bucket(df, value: str, cuts: Sequence[float], out: str):
     """Add ``out``: the range index of ``value`` (see :func:`range_bucket`).
 
@@ -45,7 +60,7 @@ def with_range_bucket(df, value: str, cuts: Sequence[float], out: str):
     """
     clean = sorted(set(float(c) for c in cuts if c is not None and not math.isnan(c)))
     if len(clean) <= 64:
-        return df.withColumn(out, range_bucket(F.col(value), clean))
+        return df.withColumn(out, F.expr(_range_bucket_sql(f"`{value}`", clean)))
     from pyspark.ml.feature import Bucketizer
 
     splits = [float("-inf"), *clean, float("inf")]
@@ -93,6 +108,10 @@ def _normal_taylor_table() -> list[list[float]]:
 
 
 _NORMAL_TABLE = _normal_taylor_table()
+# The same table as SQL array literals, so a query plans it in one call each.
+_NORMAL_TABLE_SQL = [
+    "array(" + ", ".join(f"{v!r}D" for v in row) + ")" for row in _NORMAL_TABLE
+]
 
 
 def normal_cdf(z: Column) -> Column:
@@ -112,7 +131,7 @@ def normal_cdf(z: Column) -> Column:
     h = zc - (idx.cast("double") * F.lit(_CDF_STEP) - F.lit(_CDF_LIMIT))
     acc = None
     for j in range(_CDF_DEGREE, -1, -1):
-        coeff = F.element_at(F.lit(_NORMAL_TABLE[j]), idx + 1)
+        coeff = F.element_at(F.expr(_NORMAL_TABLE_SQL[j]), idx + 1)
         acc = coeff if acc is None else coeff + h * acc
     bounded = F.greatest(F.lit(0.0), F.least(F.lit(1.0), acc))
     # signum(z) * 0 is 0 for numbers and infinities, and null or NaN otherwise.
