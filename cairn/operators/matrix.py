@@ -139,8 +139,14 @@ def to_blocks(
     )
 
 
-def transpose_blocks(blocks: DataFrame, matrix_key: Sequence[str] = ()) -> DataFrame:
-    """Transpose a tiled matrix: swap the block grid and every tile, no shuffle."""
+def transpose_blocks(
+    blocks: DataFrame, matrix_key: Sequence[str] = (), sort_cells: bool = True
+) -> DataFrame:
+    """Transpose a tiled matrix: swap the block grid and every tile, no shuffle.
+
+    ``sort_cells=False`` skips re-sorting each tile's cells, for tiles that
+    only feed a product.
+    """
     keys = _keys(matrix_key)
     swapped = F.transform(
         F.col("cells"),
@@ -152,7 +158,7 @@ def transpose_blocks(blocks: DataFrame, matrix_key: Sequence[str] = ()) -> DataF
         *keys,
         F.col("block_j").alias("block_i"),
         F.col("block_i").alias("block_j"),
-        F.array_sort(swapped).alias("cells"),
+        (F.array_sort(swapped) if sort_cells else swapped).alias("cells"),
     )
 
 
@@ -359,7 +365,9 @@ def multiply_blocks(
 def gram(entries: DataFrame, matrix_key: Sequence[str] = (), block: int = BLOCK) -> DataFrame:
     """AᵀA of consolidated entries, computed on tiles as ``transpose(A) * A``."""
     tiles = to_blocks(entries, matrix_key, block, block)
-    return multiply_blocks(transpose_blocks(tiles, matrix_key), tiles, matrix_key, block)
+    return multiply_blocks(
+        transpose_blocks(tiles, matrix_key, sort_cells=False), tiles, matrix_key, block
+    )
 
 
 def multiply_small(
