@@ -259,7 +259,7 @@ def _tile_product(lk, la, lv, rk, rb, rv) -> pd.DataFrame:
     return _tile_cells([part])
 
 
-def _tile_product_fn(keys: Sequence[str]):
+def _tile_product_fn(keys: Sequence[str], block: int):
     """Products of paired tiles, summed per output tile within the task.
 
     A task keeps at most ``MAX_OPEN_TILES`` output tiles open, so each emits
@@ -271,18 +271,20 @@ def _tile_product_fn(keys: Sequence[str]):
         frames = []
         for (key, oi, oj), parts in open_tiles.items():
             cells = _tile_cells(parts)
+            out = pd.DataFrame(
+                {
+                    "i": oi * block + cells["a"].to_numpy(dtype=np.int64),
+                    "j": oj * block + cells["b"].to_numpy(dtype=np.int64),
+                    "value": cells["value"].to_numpy(dtype=np.float64),
+                }
+            )
             for name, v in zip(keys, key):
-                cells[name] = v
-            cells["oi"] = oi
-            cells["oj"] = oj
-            frames.append(cells)
+                out[name] = v
+            frames.append(out)
         open_tiles.clear()
         if not frames:
             return None
-        res = pd.concat(frames, ignore_index=True)
-        return res[[*keys, "oi", "oj", "a", "b", "value"]].astype(
-            {"oi": "int64", "oj": "int64", "a": "int32", "b": "int32", "value": "float64"}
-        )
+        return pd.concat(frames, ignore_index=True)[[*keys, "i", "j", "value"]]
 
     def products(batches):
         open_tiles: dict = {}
@@ -346,20 +348,13 @@ def multiply_blocks(
     schema = T.StructType(
         [pairs.schema[k] for k in keys]
         + [
-            T.StructField("oi", T.LongType()),
-            T.StructField("oj", T.LongType()),
-            T.StructField("a", T.IntegerType()),
-            T.StructField("b", T.IntegerType()),
+            T.StructField("i", T.LongType()),
+            T.StructField("j", T.LongType()),
             T.StructField("value", T.DoubleType()),
         ]
     )
-    partial = pairs.mapInPandas(_tile_product_fn(keys), schema)
-    summed = partial.groupBy(
-        *keys,
-        (F.col("oi") * block + F.col("a")).cast("bigint").alias("i"),
-        (F.col("oj") * block + F.col("b")).cast("bigint").alias("j"),
-    ).agg(F.sum("value").alias("value"))
-    return summed
+    partial = pairs.mapInPandas(_tile_product_fn(keys, block), schema)
+    return partial.groupBy(*keys, "i", "j").agg(F.sum("value").alias("value"))
 
 
 def gram(entries: DataFrame, matrix_key: Sequence[str] = (), block: int = BLOCK) -> DataFrame:
