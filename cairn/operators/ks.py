@@ -33,41 +33,59 @@ def _usable(x: Column) -> Column:
 def ks_statistic(
     df: DataFrame,
     value: str,
-    cdf: Cdf | Callable[[Column, DataFrame], Column],
+    cdf: Cdf,
     group_cols: Sequence[str] = (),
     params: DataFrame | None = None,
     buckets: int | None = ranks.DEFAULT_BUCKETS,
     cut_source: DataFrame | None = None,
+    cdf_ranges: bool = False,
 ) -> DataFrame:
     """``*group_cols, n, statistic`` (plus the ``params`` columns when given).
 
     ``params`` is an optional table with one row per group (for example the
     group's mean and standard deviation) joined onto the distinct values, so
-    that ``cdf`` can refer to its columns.  ``cut_source`` (with the
-    ``value`` column) is where range cut points are sketched, when a cheaper
-    table with roughly the same values exists.
+    that ``cdf`` can refer to its columns.
+
+    The running counts need value ranges.  With ``cdf_ranges`` they are cut
+    by the CDF value itself (a CDF never decreases, so ranges of F(v) are
+    ranges of v): no sketch pass over the data, and ranges that are balanced
+    within each group when the fit is close.  Otherwise cut points are
+    sketched from the data, or from ``cut_source`` (with the ``value``
+    column) when a cheaper table with roughly the same values exists.
     """
     groups = list(group_cols) or ["_all"]
     v = F.col(value).cast("double")
     source = df if group_cols else df.withColumn("_all", F.lit(0))
     clean = source.where(_usable(v)).select(*groups, v.alias("_v"))
-    sketched = clean if cut_source is None else cut_source.select(v.alias("_v")).where(
-        _usable(F.col("_v"))
-    )
-    cuts = ranks.quantile_cuts(sketched, ["_v"], buckets)["_v"]
     counts = ranks.value_counts(clean, "_v", groups)
-    cum = ranks.cumulative_counts(counts, "_v", cuts, groups)
     extra: list[str] = []
     if params is not None:
-        cum = cum.join(params, list(group_cols))
+        counts = counts.join(params, list(group_cols))
         extra = [c for c in params.columns if c not in group_cols]
-    f = cdf(F.col("_v"))
+    counts = counts.withColumn("_f", cdf(F.col("_v")))
+    if cdf_ranges:
+        width = ranks.bucket_count(clean, buckets)
+        in_range = (F.col("_f") >= 0) & (F.col("_f") <= 1)
+        counts = counts.withColumn(
+            "_fb",
+            F.when(in_range, F.least(F.lit(width - 1), F.floor(F.col("_f") * width)))
+            .otherwise(F.lit(0))
+            .cast("int"),
+        )
+        cum = ranks.cumulative_counts(
+            counts, "_v", None, groups, bucket_col="_fb", carry=["_f", *extra]
+        )
+    else:
+        sketched = clean if cut_source is None else cut_source.select(v.alias("_v")).where(
+            _usable(F.col("_v"))
+        )
+        cuts = ranks.quantile_cuts(sketched, ["_v"], buckets)["_v"]
+        cum = ranks.cumulative_counts(counts, "_v", cuts, groups, carry=["_f", *extra])
     n = F.col("n").cast("double")
     upper = F.col("cum") / n - F.col("_f")
     lower = F.col("_f") - (F.col("cum") - F.col("c")) / n
     bad_f = F.col("_f").isNull() | F.isnan("_f") | (F.col("_f") < 0) | (F.col("_f") > 1)
-    checked = cum.withColumn("_f", f)
-    stat = checked.groupBy(*groups).agg(
+    stat = cum.groupBy(*groups).agg(
         F.first("n").alias("n"),
         *[F.first(c).alias(c) for c in extra],
         F.max(F.greatest(upper, lower)).alias("statistic"),
@@ -89,10 +107,18 @@ def with_pvalue(stat: DataFrame) -> DataFrame:
 
 
 def ks_test(
-    df: DataFrame, value: str, cdf: Cdf, buckets: int | None = ranks.DEFAULT_BUCKETS
+    df: DataFrame,
+    value: str,
+    cdf: Cdf,
+    buckets: int | None = ranks.DEFAULT_BUCKETS,
+    cdf_ranges: bool = False,
 ) -> DataFrame:
-    """``n, statistic, p_value`` of the sample in ``value`` against ``cdf``."""
-    return with_pvalue(ks_statistic(df, value, cdf, buckets=buckets))
+    """``n, statistic, p_value`` of the sample in ``value`` against ``cdf``.
+
+    Set ``cdf_ranges`` for a CDF known to be non-decreasing, to skip the
+    pass that sketches value ranges (see :func:`ks_statistic`).
+    """
+    return with_pvalue(ks_statistic(df, value, cdf, buckets=buckets, cdf_ranges=cdf_ranges))
 
 
 def ks_normal(
@@ -103,7 +129,8 @@ def ks_normal(
     if sd <= 0:
         raise ValueError("the standard deviation must be positive")
     return ks_test(
-        df, value, lambda v: normal_cdf((v - F.lit(mean)) / F.lit(sd)), buckets=buckets
+        df, value, lambda v: normal_cdf((v - F.lit(mean)) / F.lit(sd)), buckets=buckets,
+        cdf_ranges=True,
     )
 
 
@@ -114,7 +141,6 @@ def ks_normal_fitted(
     min_n: int = 2,
     fail_on_constant: bool = False,
     buckets: int | None = ranks.DEFAULT_BUCKETS,
-    cut_source: DataFrame | None = None,
 ) -> DataFrame:
     """Per-group KS test against a normal with the group's own mean and sd.
 
@@ -143,7 +169,7 @@ def ks_normal_fitted(
         mean, sd = float(row["mean"]), float(row["sd"])
         stat = ks_statistic(
             clean, value, lambda x: normal_cdf((x - F.lit(mean)) / F.lit(sd)),
-            buckets=buckets, cut_source=cut_source,
+            buckets=buckets, cdf_ranges=True,
         )
         return with_pvalue(
             stat.select("n", F.lit(mean).alias("mean"), F.lit(sd).alias("sd"), "statistic")
@@ -155,6 +181,6 @@ def ks_normal_fitted(
         group_cols,
         params,
         buckets,
-        cut_source,
+        cdf_ranges=True,
     )
     return with_pvalue(stat.select(*group_cols, "n", "mean", "sd", "statistic"))

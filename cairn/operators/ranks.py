@@ -66,19 +66,27 @@ def value_counts(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> D
 def cumulative_counts(
     counts: DataFrame,
     value: str,
-    cuts: Sequence[float],
+    cuts: Sequence[float] | None,
     group_cols: Sequence[str] = (),
     count_col: str = "c",
+    bucket_col: str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Running counts over the distinct values of each group.
 
     ``counts`` has one row per (group, value) with its multiplicity in
-    ``count_col``; ``cuts`` come from :func:`quantile_cuts`.  Returns those
-    rows plus ``cum`` (rows up to and including the value within its group)
+    ``count_col``; ``cuts`` come from :func:`quantile_cuts`.  Instead of
+    cuts, ``bucket_col`` may name a precomputed range index that never
+    decreases as the value grows (for example a bucket of a CDF value).
+    Returns the group and value columns, ``count_col``, the ``carry``
+    columns, ``cum`` (rows up to and including the value within its group)
     and ``n`` (rows in the group).
     """
     groups = list(group_cols)
-    bucketed = with_range_bucket(counts, value, cuts, "_b")
+    if bucket_col is None:
+        bucketed = with_range_bucket(counts, value, cuts or [], "_b")
+    else:
+        bucketed = counts.withColumn("_b", F.col(bucket_col))
     in_bucket = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -99,6 +107,7 @@ def cumulative_counts(
         *groups,
         value,
         F.col(count_col),
+        *carry,
         (F.col("_off") + F.col("_cum_b")).alias("cum"),
         F.col("n"),
     )

@@ -162,7 +162,7 @@ def logistic_cdf(x):
 def series_ks_custom_cdf(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sided KS test of the series against a caller's CDF (standard logistic)."""
     values = _series(spark, folder, "series_ks_custom").valid
-    return ks.ks_test(values, "value", logistic_cdf)
+    return ks.ks_test(values, "value", logistic_cdf, cdf_ranges=True)
 
 
 def libsvm_label_feature_independence(spark: SparkSession, folder: str) -> DataFrame:
