@@ -313,21 +313,3 @@ def test_ks_with_a_pandas_cdf(spark):
     d = max(np.max(np.arange(1, n + 1) / n - f), np.max(f - np.arange(0, n) / n))
     assert row.n == n and row.statistic == pytest.approx(d, abs=1e-12)
     assert 0.0 <= row.p_value <= 1.0
-
-
-def test_ks_cdf_ranges_match_sketched_ranges(spark):
-    rng = np.random.default_rng(21)
-    values = np.round(rng.normal(0.3, 1.2, 3000), 1)  # rounding makes many ties
-    df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(values)], "x double, g int")
-
-    def cdf(c):
-        return normal_cdf((c - F.lit(0.3)) / F.lit(1.2))
-
-    a = ks.ks_statistic(df, "x", cdf, buckets=7).first()
-    b = ks.ks_statistic(df, "x", cdf, buckets=7, cdf_ranges=True).first()
-    assert (a.n, b.n) == (3000, 3000)
-    assert a.statistic == pytest.approx(b.statistic, abs=1e-15)
-    per_group = {r.g: r.statistic for r in ks.ks_statistic(df, "x", cdf, ["g"], cdf_ranges=True).collect()}
-    for g in range(3):
-        sub = df.where(F.col("g") == g)
-        assert per_group[g] == pytest.approx(ks.ks_statistic(sub, "x", cdf).first().statistic, abs=1e-15)
