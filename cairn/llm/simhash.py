@@ -20,7 +20,6 @@ Copies are collapsed to one fingerprint before either step.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations, product
 
 import numpy as np
@@ -34,17 +33,18 @@ from cairn.llm.components import connected_components
 from cairn.llm.tables import stored
 
 SEED = 42
-SEGMENTS, SEGMENT_BITS = 16, 4
+#: Three-bit segments keep unrelated fingerprints out of a shared cell; the last bit is left out.
+SEGMENTS, SEGMENT_BITS = 21, 3
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 TO_LOWER = bytes.maketrans(UPPER, LOWER)
-WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Shingles hashed at a time, so that a very long text needs no more memory.
 SLICE = 50_000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
     """The signed 64-bit fingerprint of a text; zero without words."""
-    words = WORDS.findall((text or "").encode().translate(TO_LOWER))
+    # bytes are split at exactly the characters 0x20 and 0x09 to 0x0D
+    words = (text or "").encode().translate(TO_LOWER).split()
     if not words:
         return 0
     n = max(len(words) - shingle + 1, 1)
