@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -63,6 +63,13 @@ class ByteBpe:
     def __init__(self, spec: str):
         self.spec = spec
 
+    def __getstate__(self) -> dict:
+        return {"spec": self.spec}
+
+    @cached_property
+    def _parts(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        return _engine(self.spec)
+
     @classmethod
     def from_folder(cls, folder: str | None = None, name: str = VOCABULARY) -> ByteBpe:
         """Read ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -70,11 +77,11 @@ class ByteBpe:
             return cls(file.read())
 
     def encode(self, text: str | None) -> np.ndarray:
-        return _engine(self.spec)[0].encode_to_numpy(text or "", allowed_special="all").astype(np.int32)
+        return self._parts[0].encode_to_numpy(text or "", allowed_special="all").astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return _engine(self.spec)[0].decode_bytes(ids.tolist()).decode("utf-8", "replace")
+        return self._parts[0].decode_bytes(ids.tolist()).decode("utf-8", "replace")
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         """Where each token ends, in bytes."""
-        return np.cumsum(_engine(self.spec)[1][ids])
+        return np.cumsum(self._parts[1][ids])

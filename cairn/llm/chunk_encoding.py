@@ -18,13 +18,22 @@ hit in the bitmap costs a shuffle of that chunk and changes no result.
 from __future__ import annotations
 
 import re
-from hashlib import blake2b
+from collections.abc import Iterator
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from cairn.llm.byte_bpe import ByteBpe
 
@@ -32,6 +41,8 @@ from cairn.llm.byte_bpe import ByteBpe
 CUT_BITS = 9
 #: Size of the bitmap of shared digests: 2**BITMAP_BITS bits, 8 MB.
 BITMAP_BITS = 26
+#: Texts encoded before their ids are handed back.
+ROWS = 500
 #: Bytes hashed at a time.
 SLICE = 1 << 20
 GEAR = np.random.default_rng(7).integers(0, 2**32, size=256, dtype=np.uint32)
@@ -151,7 +162,20 @@ def encode_documents(
             [join_pieces(bpe, [(p["text"], p["ids"]) for p in parts]) for parts in texts], dtype=object
         )
 
-    alone = texts.where(pieces("text").isNull()).select("doc_id", encode("text").alias("token_ids"))
+    def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Token ids of the texts without a shared chunk."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                values = part.column("text").to_pylist()
+                alone = [not any(_is_shared(bitmap.value, digest(c)) for c in chunks(t)) for t in values]
+                ids = pa.array([bpe.encode(t) for t, a in zip(values, alone) if a], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").filter(pa.array(alone)), ids], ["doc_id", "token_ids"]
+                )
+
+    schema = StructType([texts.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))])
+    alone = texts.mapInArrow(encode_alone, schema)
 
     rows = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), pieces("text").alias("parts"))
     parts = rows.select("doc_id", "row", F.posexplode("parts").alias("nth", "part")).select(
@@ -181,3 +205,25 @@ def decoded(bpe: ByteBpe):
         return pd.Series([bpe.decode(i) for i in ids], dtype=object)
 
     return decode
+
+
+def digests(bpe: ByteBpe):
+    """A function from token ids to their number and the SHA-256 of ids and decoded text.
+
+    Ids are hashed as decimal numbers joined by commas.  The decoded text is
+    hashed where it is made, so it is never held for more than one row.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest_ids(ids: pd.Series) -> pd.DataFrame:
+        rows = [
+            (
+                len(i),
+                sha256(",".join(map(str, i.tolist())).encode()).hexdigest(),
+                sha256(bpe.decode(i).encode()).hexdigest(),
+            )
+            for i in ids
+        ]
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest_ids

@@ -77,13 +77,9 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
     bpe = ByteBpe.from_folder()
     encoded = chunk_encoding.encode_documents(read_table(spark, folder, "documents"), bpe)
-    ids = F.col("token_ids")
     return encoded.select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(chunk_encoding.decoded(bpe)(ids), 256).alias("decoded_sha256"),
-    )
+        "doc_id", chunk_encoding.digests(bpe)("token_ids").alias("found")
+    ).select("doc_id", "found.*")
 
 
 def document_token_lengths(spark: SparkSession, folder: str) -> DataFrame:
