@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.tables import limit_batches
+from cairn.runtime import broadcast_if_small
+
 ORDER = 3
 #: Bytes of text learnt from in each language, about.
 SAMPLE_BYTES = 2_000_000
@@ -119,12 +122,13 @@ def fit_languages(docs: DataFrame, *, text: str = "text", language: str = "lang"
     About ``SAMPLE_BYTES`` are taken from each language, as whole documents
     chosen by a hash of their text.  Returns None when there is nothing to learn.
     """
+    limit_batches(docs.sparkSession)
     known = docs.select(F.col(language).alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & (F.octet_length("text") > 0)
     )
     sizes = known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = known.join(sizes, "lang").where(draw * F.col("bytes") <= SAMPLE_BYTES)
+    sample = known.join(broadcast_if_small(sizes), "lang").where(draw * F.col("bytes") <= SAMPLE_BYTES)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -159,6 +163,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, *, text: str
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if trees is None:
         return docs.withColumns({"lang_pred": nothing["lang"], "score": nothing["score"]})
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the training sample
 
     @F.pandas_udf("lang string, score double")
