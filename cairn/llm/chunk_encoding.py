@@ -36,6 +36,7 @@ from pyspark.sql.types import (
 )
 
 from cairn.llm.byte_bpe import ByteBpe
+from cairn.llm.tables import limit_batches, stored
 
 #: A cut follows one byte in 2**CUT_BITS on average.
 CUT_BITS = 9
@@ -135,21 +136,32 @@ def encode_documents(
     Null and empty texts have no tokens; repeated rows and ids are encoded
     row by row.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     bitmap = docs.sparkSession.sparkContext.broadcast(_shared_bitmap(texts))
 
-    @F.pandas_udf("array<struct<key: binary, shared: boolean, text: string>>")
+    @F.pandas_udf("array<struct<key: binary, text: string>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        """The chunks of texts that hold a shared one; null for all other texts."""
+        """Texts that hold a shared chunk, in pieces; null for all others.
+
+        A shared chunk is a piece with its digest; what lies between two of
+        them is one piece without.
+        """
         out = []
         for value in texts:
-            parts = [(digest(c), c) for c in chunks(value)]
-            found = [_is_shared(bitmap.value, key) for key, _ in parts]
-            out.append(
-                [{"key": k, "shared": s, "text": c.decode()} for (k, c), s in zip(parts, found)]
-                if any(found)
-                else None
-            )
+            parts, plain = [], b""
+            for chunk in chunks(value):
+                key = digest(chunk)
+                if not _is_shared(bitmap.value, key):
+                    plain += chunk
+                    continue
+                if plain:
+                    parts.append({"key": None, "text": plain.decode()})
+                parts.append({"key": key, "text": chunk.decode()})
+                plain = b""
+            if parts and plain:
+                parts.append({"key": None, "text": plain.decode()})
+            out.append(parts or None)
         return pd.Series(out, dtype=object)
 
     @F.pandas_udf(ArrayType(IntegerType()))
@@ -157,10 +169,12 @@ def encode_documents(
         return pd.Series([bpe.encode(t) for t in texts], dtype=object)
 
     @F.pandas_udf(ArrayType(IntegerType()))
-    def join(texts: pd.Series) -> pd.Series:
-        return pd.Series(
-            [join_pieces(bpe, [(p["text"], p["ids"]) for p in parts]) for parts in texts], dtype=object
-        )
+    def join(texts: pd.Series, encoded: pd.Series) -> pd.Series:
+        out = []
+        for plain, found in zip(texts, encoded):
+            ids = {part["nth"]: part["ids"] for part in found}
+            out.append(join_pieces(bpe, [(t, ids.get(nth)) for nth, t in enumerate(plain)]))
+        return pd.Series(out, dtype=object)
 
     def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Token ids of the texts without a shared chunk."""
@@ -177,22 +191,30 @@ def encode_documents(
     schema = StructType([texts.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))])
     alone = texts.mapInArrow(encode_alone, schema)
 
-    rows = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), pieces("text").alias("parts"))
-    parts = rows.select("doc_id", "row", F.posexplode("parts").alias("nth", "part")).select(
-        "doc_id", "row", "nth", "part.*"
+    # Written once: the row numbers must stay the same for both uses below.
+    cut = stored(
+        texts.select("doc_id", F.explode(F.array(pieces("text"))).alias("parts"))
+        .where(F.col("parts").isNotNull())
+        .withColumn("row", F.monotonically_increasing_id()),
+        "texts-with-shared-chunks",
     )
+    shared = cut.select("row", F.posexplode("parts").alias("nth", "part")).where("part.key is not null")
     once = (
-        parts.where("shared")
-        .groupBy("key")
-        .agg(F.first("text").alias("text"))
+        shared.groupBy("part.key")
+        .agg(F.first("part.text").alias("text"))
         .select("key", encode("text").alias("ids"))
     )
-    piece = F.struct("nth", F.when(F.col("ids").isNull(), F.col("text")).alias("text"), "ids")
-    rejoined = (
-        parts.join(once, "key", "left")
+    encoded = (
+        shared.select("row", "nth", "part.key")
+        .join(once, "key")
         .groupBy("row")
-        .agg(F.first("doc_id").alias("doc_id"), F.collect_list(piece).alias("parts"))
-        .select("doc_id", join(F.array_sort("parts", lambda a, b: a["nth"] - b["nth"])).alias("token_ids"))
+        .agg(F.collect_list(F.struct("nth", "ids")).alias("encoded"))
+    )
+    plain = F.transform("parts", lambda p: F.when(p["key"].isNull(), p["text"]))
+    rejoined = (
+        cut.select("row", "doc_id", plain.alias("plain"))
+        .join(encoded, "row")
+        .select("doc_id", join("plain", "encoded").alias("token_ids"))
     )
     return alone.unionByName(rejoined)
 
