@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.runtime import run_folder
 
 
+#: Texts handed to a Python worker at a time.
+TEXTS_PER_BATCH = 1_000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep batches of texts small enough for a worker even when texts are long.
+
+    Lowers ``spark.sql.execution.arrow.maxRecordsPerBatch`` for the session;
+    a smaller setting stays as it is.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(spark.conf.get(name))
+    if rows <= 0 or rows > TEXTS_PER_BATCH:
+        spark.conf.set(name, TEXTS_PER_BATCH)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
@@ -15,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executor re-reads files instead of re-running the steps before.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
