@@ -145,7 +145,7 @@ def decimal_pattern() -> str:
 
 def is_decimal(text: Column) -> Column:
     """True when the whole string is one decimal number."""
-    return text.rlike("^" + decimal_pattern() + "$")
+    return text.rlike("^" + decimal_pattern() + r"\z")
 
 
 def trim_space(text: Column) -> Column:

@@ -38,6 +38,8 @@ def _gamma_series_lower(a: float, x: float) -> float:
         total += term
         if abs(term) < abs(total) * _EPS:
             break
+    else:
+        raise ArithmeticError(f"the series for P({a}, {x}) did not converge")
     return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
 
 
@@ -149,6 +151,8 @@ def _pelz_good_cdf(d: float, n: int) -> float:
             total += inc
             if abs(inc) <= 1e-16 * abs(total) or (inc == 0.0 and k > start + 2):
                 break
+        else:
+            raise ArithmeticError("a series of the Kolmogorov distribution did not converge")
         return total
 
     # K0: the Kolmogorov limit.

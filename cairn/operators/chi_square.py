@@ -238,6 +238,7 @@ def feature_independence(
 
     where the zero row's part reduces to sums over the observed non-zero
     cells.  No features-by-labels or values-by-labels grid is built.
+    A listed value that is null leaves its row out of that feature's test.
     Returns ``feature, statistic, dof, p_value`` for features ``0..size-1``.
     """
     rows = df.where(F.col(label).isNotNull())
@@ -246,9 +247,17 @@ def feature_independence(
     sizes = label_tot.agg(F.sum("_C").alias("n"), F.count(F.lit(1)).alias("c")).first()
     n_rows, n_labels = int(sizes["n"] or 0), int(sizes["c"] or 0)
     entries = rows.select(lab.alias("_l"), F.inline(F.arrays_zip(indices, values)))
-    entries = entries.toDF("_l", "_f", "_v").where(F.col("_v") != 0)
-    cells = entries.groupBy("_f", "_v", "_l").agg(F.count(F.lit(1)).alias("_o"))
-    cells = cells.join(label_tot, "_l")
+    listed = entries.toDF("_l", "_f", "_v")
+    missing = listed.where(F.col("_v").isNull()).groupBy("_f", "_l").agg(F.count(F.lit(1)).alias("_m"))
+    left_out = missing.join(label_tot, "_l").groupBy("_f").agg(
+        F.sum("_m").alias("_M"), F.count(F.when(F.col("_m") == F.col("_C"), 1)).alias("_lost")
+    )
+    cells = listed.where(F.col("_v") != 0).groupBy("_f", "_v", "_l").agg(F.count(F.lit(1)).alias("_o"))
+    cells = (
+        cells.join(label_tot, "_l")
+        .join(missing, ["_f", "_l"], "left")
+        .withColumn("_C", F.col("_C") - F.coalesce(F.col("_m"), F.lit(0)))
+    )
     value_tot = cells.groupBy("_f", "_v").agg(F.sum("_o").alias("_R"))
     per_value = (
         cells.join(value_tot, ["_f", "_v"])
@@ -266,8 +275,8 @@ def feature_independence(
     ).join(zero_part, "_f")
     spark = df.sparkSession
     features = spark.range(size).select(F.col("id").cast("int").alias("_f"))
-    joined = features.join(per_feature, "_f", "left")
-    n = F.lit(float(n_rows))
+    joined = features.join(per_feature, "_f", "left").join(left_out, "_f", "left")
+    n = F.lit(float(n_rows)) - F.coalesce(F.col("_M"), F.lit(0))
     nz = F.coalesce(F.col("_NZ"), F.lit(0)).cast("double")
     r0 = n - nz
     zero_q = F.when(
@@ -275,7 +284,8 @@ def feature_independence(
     ).otherwise(F.lit(0.0))
     total_q = F.coalesce(F.col("_qnz"), F.lit(0.0)) + zero_q
     k = F.coalesce(F.col("_k_nz"), F.lit(0)) + F.when(r0 > 0, F.lit(1)).otherwise(F.lit(0))
-    dof = (k - 1) * F.lit(max(n_labels - 1, 0))
+    labels = F.lit(n_labels) - F.coalesce(F.col("_lost"), F.lit(0))
+    dof = F.greatest(k - 1, F.lit(0)) * F.greatest(labels - 1, F.lit(0))
     stat = F.when(dof == 0, F.lit(0.0)).otherwise(F.greatest(n * total_q - n, F.lit(0.0)))
     result = joined.select(
         F.col("_f").alias("feature"), stat.alias("statistic"), dof.alias("dof")

@@ -102,7 +102,8 @@ def spearman(
                     zero.alias("syy"), (F.col("_m") * F.col("r_x") * F.col("r_y")).alias("sxy"))
         )
     )
-    sums = parts.groupBy(*groups).agg(
+    # Without groups this is one row even when no record is usable.
+    sums = parts.groupBy(*group_cols).agg(
         F.max("n").alias("n"), F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"),
         F.sum("sxy").alias("sxy"),
     )
@@ -110,7 +111,8 @@ def spearman(
         (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
         F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")),
     )
-    return sums.select(*group_cols, F.col("n").cast("bigint"), _bounded(rho).alias("spearman"))
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    return sums.select(*group_cols, n, _bounded(rho).alias("spearman"))
 
 
 def pearson_and_spearman(

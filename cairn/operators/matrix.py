@@ -126,8 +126,8 @@ def to_blocks(
     keys = _keys(matrix_key)
     cells = entries.select(
         *keys,
-        F.floor(F.col("i") / rows_per_block).cast("bigint").alias("block_i"),
-        F.floor(F.col("j") / cols_per_block).cast("bigint").alias("block_j"),
+        F.expr(f"(i - pmod(i, {rows_per_block})) div {rows_per_block}").alias("block_i"),
+        F.expr(f"(j - pmod(j, {cols_per_block})) div {cols_per_block}").alias("block_j"),
         F.struct(
             F.pmod(F.col("i"), F.lit(rows_per_block)).cast("int").alias("r"),
             F.pmod(F.col("j"), F.lit(cols_per_block)).cast("int").alias("c"),
@@ -188,6 +188,8 @@ DENSE_TILE_RATIO = 2e-4
 # Output tiles a task keeps open while summing its tile pairs; more are
 # flushed, which bounds a task's memory at this many dense tiles.
 MAX_OPEN_TILES = 16
+# Partial products of one output tile that wait to be added up.
+MAX_PARTS = 8
 
 
 def _tile_product_parts(lk, la, lv, rk, rb, rv):
@@ -207,7 +209,9 @@ def _tile_product_parts(lk, la, lv, rk, rb, rv):
     if merged_rows == 0:
         return None
     amax, bmax = int(la.max()) + 1, int(rb.max()) + 1
-    if merged_rows > DENSE_TILE_RATIO * amax * kmax * bmax:
+    # 0 times infinity is not a number, so only finite tiles are multiplied densely.
+    finite = np.isfinite(lv).all() and np.isfinite(rv).all()
+    if finite and merged_rows > DENSE_TILE_RATIO * amax * kmax * bmax:
         left = np.zeros((amax, kmax))
         right = np.zeros((kmax, bmax))
         np.add.at(left, (la, lk), lv)
@@ -298,7 +302,10 @@ def _tile_product_fn(keys: Sequence[str], block: int):
                     out = flush(open_tiles)
                     if out is not None:
                         yield out
-                open_tiles.setdefault(tile, []).append(part)
+                parts = open_tiles.setdefault(tile, [])
+                parts.append(part)
+                if len(parts) == MAX_PARTS:
+                    parts[:] = [("sparse", _tile_cells(parts))]
         out = flush(open_tiles)
         if out is not None:
             yield out
@@ -482,7 +489,8 @@ def dense_correlation(df: DataFrame, col: str, width: int) -> DataFrame:
 
     One aggregation of ``d(d-1)/2`` co-moment aggregates (SQL text); 1 on
     the diagonal, null for a constant position or fewer than two rows, and
-    values clamped to [-1, 1] against rounding.
+    values clamped to [-1, 1] against rounding.  Each pair uses the rows in
+    which both elements are present; NaN elements make a value NaN.
     """
     arr = f"`{col}`"
 
@@ -491,12 +499,13 @@ def dense_correlation(df: DataFrame, col: str, width: int) -> DataFrame:
 
     diagonal = [
         f"named_struct('i', {i}, 'j', {i}, 'value', "
-        f"CASE WHEN count(1) >= 2 AND stddev_samp({x(i)}) > 0 THEN 1.0D END)"
+        f"CASE WHEN isnan(stddev_samp({x(i)})) THEN double('NaN') "
+        f"WHEN count({x(i)}) >= 2 AND stddev_samp({x(i)}) > 0 THEN 1.0D END)"
         for i in range(width)
     ]
     off = [
         f"named_struct('i', {i}, 'j', {j}, 'value', "
-        f"try_divide(covar_samp({x(i)}, {x(j)}), stddev_samp({x(i)}) * stddev_samp({x(j)})))"
+        f"corr({x(i)}, {x(j)}))"
         for i in range(width)
         for j in range(i + 1, width)
     ]
@@ -510,7 +519,7 @@ def dense_correlation(df: DataFrame, col: str, width: int) -> DataFrame:
     upper = checked.select(F.inline("_u")).select(
         "i",
         "j",
-        F.when(F.col("value").isNull(), F.col("value"))
+        F.when(F.col("value").isNull() | F.isnan("value"), F.col("value"))
         .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("value"))))
         .alias("value"),
     )

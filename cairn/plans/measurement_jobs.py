@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions import vectors
 from cairn.operators import approx, chi_square, correlation, ks, sampling, summary
-from cairn.runtime import read_table, run_folder
+from cairn.runtime import guard, read_table, run_folder
 from cairn.sources.measurements import (
     distinct_records,
     upsert_drops,
@@ -57,6 +57,36 @@ def measurement_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.column_summary(records, ["x", "y", "weight"])
 
 
+def measurement_weighted_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Column summary of x and y in which every record counts with its weight."""
+    records = _records(spark, folder, "x", "y", "weight")
+    w, v = F.col("w"), F.col("v")
+    bad = (F.col("weight") < 0) | F.isnan("weight")
+    weighted = records.select(
+        guard(F.col("weight"), bad, "a weight is negative or not a number").alias("w"), "x", "y"
+    )
+    column = lambda c: F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v"))
+    values = weighted.select("w", F.inline(F.array(column("x"), column("y"))))
+    sums = values.where(v.isNotNull() & (w > 0)).groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(w).alias("weight_sum"),
+        (F.sum(w * v) / F.sum(w)).alias("mean"),
+        F.sum(w * w).alias("_ww"),
+        F.sum(w * v * v).alias("_wvv"),
+        F.count(F.when(v != 0, 1)).alias("num_nonzeros"),
+        F.max(F.when(~F.isnan(v), v)).alias("max"),
+        F.min(F.when(~F.isnan(v), v)).alias("min"),
+        F.sum(w * F.abs(v)).alias("norm_l1"),
+    )
+    total, mean = F.col("weight_sum"), F.col("mean")
+    spread = (F.col("_wvv") - total * mean * mean) / (total - F.col("_ww") / total)
+    return sums.select(
+        "column", "n", "weight_sum", "mean",
+        F.when(F.isnan(mean), mean).when(F.col("n") == 1, 0.0).otherwise(spread).alias("variance"),
+        "num_nonzeros", "max", "min", "norm_l1", F.sqrt("_wvv").alias("norm_l2"),
+    )
+
+
 def stratum_column_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Column summary of x and y inside every stratum."""
     records = _records(spark, folder, "stratum", "x", "y").where(F.col("stratum").isNotNull())
@@ -428,3 +458,19 @@ SELECT f.meas_id, stratum, x, y, grade, flag, weight, observed_at, ingested_at,
 FROM (SELECT DISTINCT ON (meas_id) * FROM measurements
       ORDER BY meas_id, ingested_at, source_file, line_no) f JOIN d USING (meas_id)
 """
+
+MEASUREMENT_WEIGHTED_SUMMARY_SQL = """
+WITH d AS (SELECT * FROM measurements QUALIFY
+             row_number() OVER (PARTITION BY meas_id ORDER BY ingested_at, source_file, line_no) = 1),
+l AS (SELECT 'x' AS "column", x::DOUBLE AS v, weight AS w FROM d
+      UNION ALL SELECT 'y', y::DOUBLE, weight FROM d),
+u AS (SELECT * FROM l WHERE v IS NOT NULL AND w > 0),
+m AS (SELECT "column", sum(w * v) / sum(w) AS mean FROM u GROUP BY ALL)
+SELECT u."column", count(*) AS n, sum(w) AS weight_sum, max(mean) AS mean,
+       CASE WHEN count(*) = 1 THEN 0 ELSE
+         sum(w * (v - mean) * (v - mean)) / (sum(w) - sum(w * w) / sum(w)) END AS variance,
+       count(*) FILTER (WHERE v <> 0) AS num_nonzeros,
+       max(v) FILTER (WHERE NOT isnan(v)) AS max, min(v) FILTER (WHERE NOT isnan(v)) AS min,
+       sum(w * abs(v)) AS norm_l1, sqrt(sum(w * v * v)) AS norm_l2
+FROM u JOIN m ON m."column" = u."column" GROUP BY u."column"
+"""

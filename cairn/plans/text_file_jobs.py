@@ -217,7 +217,8 @@ def vector_file_entry_gram(spark: SparkSession, folder: str) -> DataFrame:
     matrix.to_blocks(entries).write.parquet(join_path(out, "tiles"))
     tiles = spark.read.parquet(join_path(out, "tiles"))
     g = matrix.multiply_blocks(matrix.transpose_blocks(tiles, sort_cells=False), tiles)
-    size = (tiles.agg(F.max(F.col("block_j") * 1024 + F.array_max("cells.c"))).first()[0] or -1) + 1
+    last = tiles.agg(F.max(F.col("block_j") * 1024 + F.array_max("cells.c"))).first()[0]
+    size = 0 if last is None else last + 1
     return g.where(F.col("value") != 0).select(
         "i", "j", "value", F.lit(int(size)).cast("bigint").alias("size")
     )

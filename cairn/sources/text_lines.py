@@ -88,11 +88,12 @@ def write_parsed(parsed: DataFrame, folder: str, valid_cols: list[str]) -> Parse
     status = F.when(F.col("_valid"), F.lit("valid")).otherwise(F.lit("invalid"))
     out = parsed.select(
         *[F.when(F.col("_valid"), F.col(c)).alias(c) for c in valid_cols if c not in LINE_COLUMNS],
-        *[c for c in LINE_COLUMNS],
+        *[c for c in LINE_COLUMNS if c != "line" or c in valid_cols],
+        *([] if "line" in valid_cols else [F.when(status == "invalid", F.col("line")).alias("line")]),
         status.alias("status"),
     )
     out.write.mode("errorifexists").partitionBy("status").parquet(folder)
-    stored = spark.read.parquet(folder)
+    stored = spark.read.schema(out.schema).parquet(folder)
     valid = stored.where(F.col("status") == "valid").select(*valid_cols)
     quarantine = stored.where(F.col("status") == "invalid").select(*LINE_COLUMNS)
     return Parsed(valid, quarantine)
@@ -167,9 +168,9 @@ def parse_vectors(lines: DataFrame, width: int) -> DataFrame:
     checked in the next, so every item is parsed once.
     """
     text = trim_space(F.col("line"))
-    dense_re = r"^\[(.*)\]$"
-    sparse_re = r"^\(\s*([0-9]+)\s*,\s*\[([^\]]*)\]\s*,\s*\[([^\]]*)\]\s*\)$"
-    num_re = "^" + NUM + "$"
+    dense_re = r"^\[(.*)\]\z"
+    sparse_re = r"^\(\s*([0-9]+)\s*,\s*\[([^\]]*)\]\s*,\s*\[([^\]]*)\]\s*\)\z"
+    num_re = "^" + NUM + r"\z"
     split = lines.select(
         *LINE_COLUMNS,
         text.rlike(dense_re).alias("_is_dense"),
@@ -240,7 +241,7 @@ def parse_libsvm(lines: DataFrame) -> DataFrame:
     so every token is matched once.
     """
     text = trim_space(F.col("line"))
-    pair_re = r"^([0-9]{1,9}):(" + NUM + r")$"
+    pair_re = r"^([0-9]+):(" + NUM + r")\z"
     tokens = F.split(text, " +", -1)
     feats = F.when(F.size(tokens) > 1, F.slice(tokens, 2, F.size(tokens) - 1)).otherwise(
         F.array().cast("array<string>")
