@@ -29,9 +29,11 @@ from cairn.llm.tables import stored
 #: Vectors the centres are fitted on, at most about.
 SAMPLE = 20_000
 #: Vectors in a list, about, as long as there are no more than ``MAX_LISTS`` lists.
-LIST_SIZE, MAX_LISTS = 1_000, 4_096
+LIST_SIZE, MAX_LISTS = 4_000, 4_096
 #: Vectors and queries handled together.
-PACK, QUERIES = 2_048, 256
+PACK, QUERIES = 8_192, 256
+#: Sampled vectors that are searched by brute force to find how many lists to probe.
+TRIALS = 500
 #: Columns scanned between two tests, and the width of the test.
 COLUMNS, WIDTH = 16, 2.1
 
@@ -81,36 +83,48 @@ def scan(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lists: Lists, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` nearest vectors of a pack to each query: query ids, vector ids, scores."""
-    q, x = lists.turn(queries), lists.extend(vectors)
+    q = lists.turn(queries).astype(np.float32)
+    x = lists.extend(vectors).astype(np.float32)
     width = q.shape[1]
-    own = query_ids[:, None] == ids
+    blocks = [slice(at, at + COLUMNS) for at in range(0, width, COLUMNS)]
+    columns = [np.ascontiguousarray(x[:, b]) for b in blocks]
+    squares = [(c**2).sum(axis=1) for c in columns]
+    seen = [min(b.stop, width) for b in blocks]
+    limits = [(1 + WIDTH / np.sqrt(d)) ** 2 * d / width for d in seen]
     # partial distances of all pairs over the first columns
-    a, b = q[:, :COLUMNS], x[:, :COLUMNS]
-    part = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
-    part[own] = np.inf
-    near = min(k, len(x))
-    first = np.argpartition(part, near - 1, axis=1)[:, :near]
-    exact = ((q[:, None] - x[first]) ** 2).sum(axis=2)
-    exact[np.take_along_axis(own, first, axis=1)] = np.inf
-    reach = exact.max(axis=1) if near == k else np.full(len(q), np.inf)
-
-    row, column = np.nonzero(~own)
-    part = part[row, column]
-    for done in range(COLUMNS, width + COLUMNS, COLUMNS):
-        seen = min(done, width)
-        limit = (1 + WIDTH / np.sqrt(seen)) ** 2 * seen / width
-        alive = part <= limit * reach[row]
-        row, column, part = row[alive], column[alive], part[alive]
-        if seen == width:
-            break
-        block = slice(seen, seen + COLUMNS)
-        part = part + ((q[row, block] - x[column, block]) ** 2).sum(axis=1)
-    score = np.einsum("ij,ij->i", queries[row], vectors[column])
-    order = np.lexsort((ids[column], -score, row))
-    row, column, score = row[order], column[order], score[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    best = rank < k
-    return query_ids[row[best]], ids[column[best]], score[best]
+    first = (q[:, blocks[0]] ** 2).sum(axis=1)[:, None] + squares[0] - 2 * q[:, blocks[0]] @ columns[0].T
+    rows = []
+    for i, (point, part) in enumerate(zip(q, first)):
+        alive = np.flatnonzero(ids != query_ids[i])
+        part, reach = part[alive], np.inf
+        if len(alive) > k:
+            near = alive[np.argpartition(part, k - 1)[:k]]
+            reach = ((x[near] - point) ** 2).sum(axis=1).max()
+        for n, limit in enumerate(limits):
+            if n:
+                own = point[blocks[n]]
+                part = part + squares[n][alive] + own @ own - 2 * (columns[n][alive] @ own)
+            left = part <= limit * reach
+            alive, part = alive[left], part[left]
+        score = vectors[alive] @ queries[i]
+        best = np.lexsort((ids[alive], -score))[:k]
+        rows.append((np.full(len(best), query_ids[i]), ids[alive[best]], score[best]))
+    return tuple(np.concatenate(column) for column in zip(*rows))
+
+
+def enough_probes(lists: Lists, sample: np.ndarray, k: int, recall: float) -> int:
+    """Lists a query must look into to meet ``recall`` of its ``k`` nearest.
+
+    Measured on the sample by brute force.  Neighbours in a sample lie farther
+    off than those in the whole table, so the whole table needs no more.
+    """
+    asked = sample[:TRIALS]
+    scores = asked @ sample.T
+    np.fill_diagonal(scores, -np.inf)
+    near = np.argpartition(-scores, min(k, len(sample) - 1), axis=1)[:, :k]
+    home = lists.distances(lists.extend(sample)).argmin(axis=1)
+    place = lists.distances(lists.turn(asked)).argsort(axis=1).argsort(axis=1)
+    return int(np.quantile(np.take_along_axis(place, home[near], axis=1), recall, method="higher")) + 1
 
 
 def nearest_neighbours(
@@ -120,14 +134,15 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector: str = "embedding",
     k: int = 20,
-    probes: int = 12,
+    recall: float = 0.97,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest of each query.
 
     ``is_query`` is a condition on ``vec_id``.  Null ids and vectors that are
     null, zero, of an unusual width, or hold null or non-finite components
     take no part.  A repeated id counts once, with its smallest vector.  Equal
-    scores are ranked by id.  A query gets fewer than ``k`` rows only when
+    scores are ranked by id.  Queries look into as many lists as ``recall``
+    takes on a sample.  A query gets fewer than ``k`` rows only when
     there are fewer other vectors.
     """
     v = F.col("v")
@@ -153,7 +168,9 @@ def nearest_neighbours(
     share = SAMPLE / common["n"]
     sample = clean.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
     count = max(1, min(round(common["n"] / LIST_SIZE), MAX_LISTS))
-    fitted = fit_lists(_matrix(sample.sort_values("vec_id").v), float(np.sqrt(common["square"])), count)
+    known = _matrix(sample.sort_values("vec_id").v)
+    fitted = fit_lists(known, float(np.sqrt(common["square"])), count)
+    probes = enough_probes(fitted, known, k, recall)
     lists = vectors.sparkSession.sparkContext.broadcast(fitted)  # at most MAX_LISTS centres
 
     @F.pandas_udf("int")
