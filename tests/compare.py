@@ -9,7 +9,7 @@ import duckdb
 TABLES = (
     "measurements", "pair_lines", "series_lines", "vector_lines", "libsvm_lines", "dense_rows",
     "labeled_points", "matrix_entries", "weight_entries", "stratum_fractions", "expected_shares",
-    "lineitem", "embeddings",
+    "lineitem", "customer", "orders", "part", "embeddings",
 )
 
 
