@@ -35,7 +35,11 @@ PACK, QUERIES = 8_192, 256
 #: Sampled vectors that are searched by brute force to find how many lists to probe.
 TRIALS = 500
 #: Columns scanned between two tests, and the width of the test.
-COLUMNS, WIDTH = 16, 2.1
+COLUMNS, WIDTH = 32, 2.1
+#: Share of the candidates below which they are picked out one by one.
+FEW = 0.05
+#: Rounding error of a squared distance in single precision, for vectors of length 1.
+ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -86,32 +90,43 @@ def scan(
     q = lists.turn(queries).astype(np.float32)
     x = lists.extend(vectors).astype(np.float32)
     width = q.shape[1]
-    blocks = [slice(at, at + COLUMNS) for at in range(0, width, COLUMNS)]
-    columns = [np.ascontiguousarray(x[:, b]) for b in blocks]
-    squares = [(c**2).sum(axis=1) for c in columns]
-    seen = [min(b.stop, width) for b in blocks]
-    limits = [(1 + WIDTH / np.sqrt(d)) ** 2 * d / width for d in seen]
-    # partial distances of all pairs over the first columns
-    first = (q[:, blocks[0]] ** 2).sum(axis=1)[:, None] + squares[0] - 2 * q[:, blocks[0]] @ columns[0].T
+    part, pairs = np.zeros((len(q), len(x)), dtype=np.float32), None
+    part[query_ids[:, None] == ids] = np.inf
+    reach = np.full(len(q), np.inf, dtype=np.float32)
+    for at in range(0, width, COLUMNS):
+        own, columns = q[:, at : at + COLUMNS], x[:, at : at + COLUMNS]
+        if pairs is None:
+            part += (own**2).sum(axis=1)[:, None] + (columns**2).sum(axis=1)
+            part -= 2 * own @ columns.T
+            reach = np.minimum(reach, _reach(q, x, part, k) + ROUNDING * lists.length**2)
+        else:
+            part += ((own[pairs[0]] - columns[pairs[1]]) ** 2).sum(axis=1)
+        seen = min(at + COLUMNS, width)
+        limit = (1 + WIDTH * np.sqrt(1 / seen - 1 / width)) ** 2 * seen / width
+        if pairs is None:
+            left = part <= limit * reach[:, None]
+            if np.count_nonzero(left) < FEW * left.size or seen == width:
+                pairs, part = np.nonzero(left), part[left]
+        else:
+            left = part <= limit * reach[pairs[0]]
+            pairs, part = (pairs[0][left], pairs[1][left]), part[left]
     rows = []
-    for i, (point, part) in enumerate(zip(q, first)):
-        alive = np.flatnonzero(ids != query_ids[i])
-        part, reach = part[alive], np.inf
-        if len(alive) > k:
-            near = alive[np.argpartition(part, k - 1)[:k]]
-            reach = ((x[near] - point) ** 2).sum(axis=1).max()
-        for n, limit in enumerate(limits):
-            if n:
-                own = point[blocks[n]]
-                part = part + squares[n][alive] + own @ own - 2 * (columns[n][alive] @ own)
-            left = part <= limit * reach
-            alive, part = alive[left], part[left]
+    for i, alive in enumerate(np.split(pairs[1], np.searchsorted(pairs[0], np.arange(1, len(q))))):
+        alive = alive[ids[alive] != query_ids[i]]
         score = vectors[alive] @ queries[i]
         best = np.lexsort((ids[alive], -score))[:k]
         rows.append((np.full(len(best), query_ids[i]), ids[alive[best]], score[best]))
     return tuple(np.concatenate(column) for column in zip(*rows))
 
 
+def _reach(q: np.ndarray, x: np.ndarray, part: np.ndarray, k: int) -> np.ndarray:
+    """A distance within which each query has ``k`` vectors, from those nearest by ``part``."""
+    if part.shape[1] <= k + 1:
+        return np.full(len(q), np.inf, dtype=np.float32)
+    near = np.argpartition(part, k - 1, axis=1)[:, :k]
+    return np.array([((x[n] - point) ** 2).sum(axis=1).max() for n, point in zip(near, q)])
+
+
 def enough_probes(lists: Lists, sample: np.ndarray, k: int, recall: float) -> int:
     """Lists a query must look into to meet ``recall`` of its ``k`` nearest.
 
