@@ -9,13 +9,15 @@ the Parquet scan).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.runtime import join_path
+from cairn.runtime import join_path, written
 
 MEASUREMENT_SCHEMA = T.StructType(
     [
@@ -66,8 +68,8 @@ def distinct_records(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     The copy kept is the earliest delivery (arrival time, then file and
     line), so the result never depends on partitioning or row order, even if
-    copies were to disagree.  The deduplication is a hash aggregate on
-    ``meas_id`` with map-side partial aggregation; a record is delivered at
+    copies were to disagree.  The deduplication is one aggregation on
+    ``meas_id``, combined map-side first; a record is delivered at
     most a few times, so no key can be hot here.
     """
     keep = [c for c in cols if c != "meas_id"]
@@ -129,14 +131,14 @@ def ingest_drops(drops: DataFrame) -> DataFrame:
     return merged.drop(*_ORDER_COLUMNS)
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
+def _committed(spark: SparkSession, table: str) -> DataFrame | None:
+    """Finished upserts (``version``, ``attempt``), or None before the first."""
     try:
-        row = spark.read.parquet(path).agg(F.max("version")).first()
-    except Exception as err:  # a table that does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return None if row is None or row[0] is None else int(row[0])
+        return spark.read.schema("version int, attempt string").parquet(join_path(table, "commits"))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def upsert_drops(spark: SparkSession, table: str, drops: DataFrame) -> DataFrame:
@@ -144,37 +146,28 @@ def upsert_drops(spark: SparkSession, table: str, drops: DataFrame) -> DataFrame
 
     The clean table keeps one row per ``meas_id`` and a ledger of the drop
     files already applied.  Each call merges only files missing from the
-    ledger and writes a new version of the table (``version=N`` partitions,
-    so readers of the previous version are never disturbed); re-running over
-    the same drops, or over them in another order, gives the same table.
+    ledger and writes a new version of the table, so readers of the previous
+    one are never disturbed; re-running over the same drops, or over them in
+    another order, gives the same table.  A version counts once its commit
+    record is there, which is a single file written last: what an interrupted
+    call leaves behind is never read.  One call may run at a time.
     Returns the new version.
     """
-    clean_path = join_path(table, "clean")
-    ledger_path = join_path(table, "ledger")
-    version = _latest_version(spark, clean_path)
+    commits = _committed(spark, table)
+    last = commits.orderBy(F.desc("version")).first() if commits is not None else None
+    attempt = f"run-{uuid.uuid4().hex}"
     fresh = drops
-    if version is not None:
-        ledger = spark.read.parquet(ledger_path).where(F.col("version") <= version)
+    if last is not None:
+        ledger = spark.read.parquet(join_path(table, "ledger")).join(F.broadcast(commits), "attempt")
         fresh = drops.join(ledger.select("source_file").distinct(), "source_file", "left_anti")
-    incoming = _merge(_with_order(fresh), F.count(F.lit(1)))
-    if version is None:
-        merged = incoming
-        next_version = 1
-    else:
-        current = spark.read.parquet(clean_path).where(F.col("version") == version).drop("version")
-        merged = _merge(current.unionByName(incoming), F.sum("deliveries"))
-        next_version = version + 1
-    files = fresh.select("source_file").distinct()
-    # The ledger is written first: a crash before the table write leaves a
-    # ledger entry for a version that readers never select.
-    files.withColumn("version", F.lit(next_version)).write.mode("append").partitionBy(
-        "version"
-    ).parquet(ledger_path)
-    merged.withColumn("version", F.lit(next_version)).write.mode("append").partitionBy(
-        "version"
-    ).parquet(clean_path)
-    return (
-        spark.read.parquet(clean_path)
-        .where(F.col("version") == next_version)
-        .drop("version", *_ORDER_COLUMNS)
+    merged = _merge(_with_order(fresh), F.count(F.lit(1)))
+    if last is not None:
+        current = spark.read.parquet(join_path(table, "clean", f"attempt={last['attempt']}"))
+        merged = _merge(current.unionByName(merged), F.sum("deliveries"))
+    clean = written(merged, join_path(table, "clean", f"attempt={attempt}"))
+    fresh.select("source_file").distinct().write.parquet(join_path(table, "ledger", f"attempt={attempt}"))
+    record = [(last["version"] + 1 if last else 1, attempt)]
+    spark.createDataFrame(record, "version int, attempt string").coalesce(1).write.mode("append").parquet(
+        join_path(table, "commits")
     )
+    return clean.drop(*_ORDER_COLUMNS)

@@ -38,3 +38,15 @@ def test_deliveries_count_repeats(spark, sf001):
     clean = ingest_drops(drops)
     assert clean.agg(F.sum("deliveries")).first()[0] == drops.count()
     assert clean.count() == drops.select("meas_id").distinct().count()
+
+
+def test_interrupted_upserts_lose_nothing(spark, odd_dir):
+    drops = read_measurements(spark, os.path.join(odd_dir, "measurements.parquet"))
+    files = sorted(r.source_file for r in drops.select("source_file").distinct().collect())
+    first = drops.where(F.col("source_file").isin(files[: len(files) // 2]))
+    table = run_folder(spark, "interrupted-upsert")
+    upsert_drops(spark, table, first)
+    # What a stopped run can leave: some rows of the next version, and its ledger, but no commit.
+    ingest_drops(drops).limit(3).write.parquet(f"{table}/clean/attempt=stopped")
+    drops.select("source_file").distinct().write.parquet(f"{table}/ledger/attempt=stopped")
+    assert _rows(upsert_drops(spark, table, drops)) == _rows(ingest_drops(drops))
