@@ -36,14 +36,14 @@ def range_bucket(value: Column, cuts: Sequence[float]) -> Column:
 
 
 def _range_bucket_sql(value: str, cuts: list[float]) -> str:
-    """SQL text of :func:`range_bucket` over sorted, distinct cut points."""
+    """SQL text of the range index over sorted, distinct, finite cut points."""
 
     def build(lo: int, hi: int) -> str:
         if lo == hi:
             return str(lo)
         mid = (lo + hi) // 2
         return (
-            f"CASE WHEN {value} <= {cuts[mid]!r}D THEN {build(lo, mid)} "
+            f"CASE WHEN {value} < {cuts[mid]!r}D THEN {build(lo, mid)} "
             f"ELSE {build(mid + 1, hi)} END"
         )
 
@@ -51,14 +51,16 @@ def _range_bucket_sql(value: str, cuts: list[float]) -> str:
 
 
 def with_range_bucket(df, value: str, cuts: Sequence[float], out: str):
-    """Add ``out``: the range index of ``value`` (see :func:`range_bucket`).
+    """Add ``out``: the index of the range that ``value`` falls in.
+
+    Range ``b`` holds values with ``cuts[b-1] <= value < cuts[b]``.
 
     Short cut lists become a code-generated CASE tree; long ones use ML's
     ``Bucketizer``, a binary search in the JVM, so the expression stays small.
     Both keep equal values together and order ranges by value, which is all
     the callers need.
     """
-    clean = sorted(set(float(c) for c in cuts if c is not None and not math.isnan(c)))
+    clean = sorted(set(float(c) for c in cuts if c is not None and math.isfinite(c)))
     if len(clean) <= 64:
         return df.withColumn(out, F.expr(_range_bucket_sql(f"`{value}`", clean)))
     from pyspark.ml.feature import Bucketizer

@@ -3,10 +3,7 @@
 * quantiles: Spark's mergeable quantile sketch (``percentile_approx``); the
   returned value occurs in the data and its rank is within ``n / accuracy``
   of the target rank;
-* distinct counts: HyperLogLog++ (``approx_count_distinct``), replaced by an
-  exact count for groups small enough that the sketch's estimate is at most
-  ``exact_below`` (only those groups' rows are re-read, so the exact part
-  stays small whatever the table size);
+* distinct counts: theta sketches, which count small groups exactly;
 * Spearman from coarse ranks: values are cut into quantile ranges, every
   value takes the average rank of its range, and the correlation is computed
   on the grid of (x range, y range) counts, which has at most ``buckets^2``
@@ -63,30 +60,16 @@ def grouped_median(
 
 
 def grouped_distinct(
-    df: DataFrame,
-    id_col: str,
-    group_cols: Sequence[str],
-    rsd: float = 0.01,
-    exact_below: int = 1_000,
+    df: DataFrame, id_col: str, group_cols: Sequence[str], sketch_size: int = 14
 ) -> DataFrame:
-    """``*group_cols, approx``: distinct ids per group, exact for small groups.
+    """``*group_cols, approx``: distinct ids per group, from one sketch each.
 
-    Groups compare with null-safe equality, so a null group is its own group.
+    A theta sketch keeps up to about ``2 ** sketch_size`` hashed ids: groups below that are
+    counted exactly, larger ones within about ``1 / sqrt(2 ** sketch_size)``.
+    A null group is its own group; null ids are not counted.
     """
-    sketch = df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(id_col, rsd).alias("_approx")
-    )
-    small = sketch.where(F.col("_approx") <= exact_below).select(*group_cols)
-    cond = [df[c].eqNullSafe(small[c]) for c in group_cols]
-    small_rows = df.join(small, cond, "left_semi")
-    exact = small_rows.groupBy(*group_cols).agg(F.countDistinct(id_col).alias("_exact"))
-    joined = sketch.join(
-        exact, [sketch[c].eqNullSafe(exact[c]) for c in group_cols], "left"
-    )
-    return joined.select(
-        *[sketch[c] for c in group_cols],
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx"),
-    )
+    ids = F.theta_sketch_agg(F.col(id_col), sketch_size)
+    return df.groupBy(*group_cols).agg(F.theta_sketch_estimate(ids).cast("bigint").alias("approx"))
 
 
 def coarse_spearman(

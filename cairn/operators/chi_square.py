@@ -40,6 +40,14 @@ def _finish(df: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def evidence(p_value: Column) -> Column:
+    """How strongly a test speaks against its hypothesis, in words."""
+    return (
+        F.when(p_value <= 0.01, "very strong").when(p_value <= 0.05, "strong").when(p_value <= 0.1, "low")
+        .otherwise("none")
+    )
+
+
 def _weight_column(weight: str | None) -> Column:
     return F.lit(1.0) if weight is None else F.col(weight).cast("double")
 
@@ -201,6 +209,38 @@ def independence_from_cells(
     return _finish(result, *group_cols)
 
 
+def group_fit(df: DataFrame, group: str, category: str) -> DataFrame:
+    """Test every group's category counts against the category shares of all rows.
+
+    Returns ``group, n, statistic, dof, p_value, evidence``.  Rows with a null
+    group or category are left out.  A category that a group lacks counts with
+    the whole of its expected number, so only observed cells are built.
+    """
+    rows = df.where(F.col(group).isNotNull() & F.col(category).isNotNull())
+    cells = materialize(rows.groupBy(group, category).agg(F.count(F.lit(1)).alias("_o")))
+    totals = cells.groupBy(category).agg(F.sum("_o").alias("_total"))
+    sizes = totals.agg(F.count(F.lit(1)).alias("k"), F.sum("_total").alias("n")).first()
+    shares = totals.select(category, (F.col("_total") / float(sizes["n"] or 1)).alias("_share"))
+    n = cells.groupBy(group).agg(F.sum("_o").alias("n"))
+    expected = F.col("n") * F.col("_share")
+    fit = (
+        cells.join(broadcast_if_small(shares), category)
+        .join(n, group)
+        .groupBy(group, "n")
+        .agg(
+            F.sum((F.col("_o") - expected) * (F.col("_o") - expected) / expected).alias("_seen"),
+            F.sum(expected).alias("_expected"),
+        )
+        .select(
+            group,
+            "n",
+            (F.col("_seen") + F.greatest(F.col("n") - F.col("_expected"), F.lit(0.0))).alias("statistic"),
+            F.lit(max(sizes["k"] - 1, 0)).alias("dof"),
+        )
+    )
+    return _finish(fit, group, "n").withColumn("evidence", evidence(F.col("p_value")))
+
+
 def independence(
     df: DataFrame,
     a: str,

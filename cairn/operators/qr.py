@@ -2,9 +2,9 @@
 
 R comes from a tree of local factorizations (TSQR; Demmel et al.,
 "Communication-optimal Parallel and Sequential QR and LU Factorizations",
-2012): every Arrow batch of rows is reduced to its d x d triangular factor
-with NumPy, and the stacked factors are reduced again in groups of bounded
-fan-in until one remains.  No step holds more than ``max(batch, fan_in * d)``
+2012): the rows of every partition are folded, one Arrow batch at a time, into
+a d x d triangular factor with NumPy, and the stacked factors are reduced again in groups of bounded
+fan-in until one remains.  No step holds more than ``max(batch + d, fan_in * d)``
 rows, and only the final d x d factor reaches the driver.  R's diagonal is
 made non-negative, which makes R unique for a full-rank matrix.
 
@@ -45,14 +45,16 @@ def _local_r(matrix: np.ndarray, width: int) -> np.ndarray:
 
 def _batch_factors(width: int, col: str):
     def reduce_batches(batches):
+        r, part = np.zeros((0, width)), None
         for pdf in batches:
             if pdf.empty:
                 continue
             mat = np.vstack(pdf[col].to_numpy()).astype(float)
             if mat.shape[1] != width:
                 raise ValueError(f"rows must all have {width} elements")
-            r = _local_r(mat, width)
+            r = _local_r(np.vstack([r, mat]), width)
             part = int(pdf["_part"].iloc[0])
+        if part is not None:
             yield pd.DataFrame(
                 {"_part": part, "_row": np.arange(r.shape[0], dtype="int32"), "r": list(r)}
             )
@@ -89,7 +91,7 @@ def qr_r(df: DataFrame, col: str, width: int, fan_in: int = FAN_IN) -> np.ndarra
     level = parts.mapInPandas(_batch_factors(width, "_a"), _FACTOR_SCHEMA)
     num_parts = max(1, level.rdd.getNumPartitions())
     # Merge groups of `fan_in` partitions' factors per level until one group
-    # remains; each group holds at most fan_in * batches * width small rows.
+    # remains; each group holds at most fan_in * width small rows.
     span = 1
     while True:
         span *= fan_in

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cairn.functions import vectors
 from cairn.operators import ks, matrix, qr, ranks, summary
-from cairn.runtime import read_table
+from cairn.operators.components import principal_components
+from cairn.runtime import read_table, run_folder
 
 
 def _dense(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +93,17 @@ def dense_rows_qr_q(spark: SparkSession, folder: str) -> DataFrame:
     return qr.qr_q(df, "features", r, ["row_id"])
 
 
+def dense_rows_principal_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every row on the three principal components, which are written with their variances."""
+    df = _dense(spark, folder)
+    found = principal_components(df, "features", _width(df), 3)
+    table = [(n, float(v), c.tolist()) for n, (v, c) in enumerate(zip(found.variances, found.rows))]
+    spark.createDataFrame(table, "component int, variance double, entries array<double>").write.parquet(
+        run_folder(spark, "principal_components")
+    )
+    return df.select("row_id", found.scores("features").cast("array<double>").alias("scores"))
+
+
 def sparsify_dense_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each dense row as its non-zero positions and values."""
     df = _dense(spark, folder)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions import vectors
+from cairn.functions.columns import trim_space
 from cairn.operators import approx, chi_square, correlation, ks, sampling, summary
 from cairn.runtime import guard, read_table, run_folder
 from cairn.sources.measurements import (
@@ -209,6 +210,14 @@ def grade_stratum_independence(spark: SparkSession, folder: str) -> DataFrame:
     return chi_square.independence(records, "stratum", "grade")
 
 
+def stratum_grade_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Strata whose grades depart from the overall mix; case and outer spaces of grades don't count."""
+    records = _records(spark, folder, "stratum", "grade")
+    return chi_square.group_fit(
+        records.withColumn("grade", F.upper(trim_space(F.col("grade")))), "stratum", "grade"
+    )
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -438,6 +447,23 @@ GRADE_STRATUM_INDEPENDENCE_SQL = _independence_sql(
     "WHERE stratum IS NOT NULL AND grade IS NOT NULL)",
 )
 
+STRATUM_GRADE_SCREENING_SQL = f"""
+WITH r AS (SELECT stratum, upper(trim(grade)) AS grade FROM {_FIRST_COPY}
+           WHERE stratum IS NOT NULL AND grade IS NOT NULL),
+g AS (SELECT grade, count(*) / (SELECT count(*) FROM r) AS share FROM r GROUP BY grade),
+n AS (SELECT stratum, count(*) AS n FROM r GROUP BY stratum),
+o AS (SELECT stratum, grade, count(*) AS o FROM r GROUP BY ALL),
+s AS (SELECT stratum, n, sum((coalesce(o, 0) - n * share) ** 2 / (n * share)) AS statistic,
+             count(*) - 1 AS dof
+      FROM n CROSS JOIN g LEFT JOIN o USING (stratum, grade) GROUP BY ALL),
+p AS (SELECT *, CASE WHEN dof = 0 OR statistic <= 0 THEN 1.0 ELSE
+        greatest(0.0, 1 - list_sum([exp((dof / 2.0 + k) * ln(statistic / 2.0) - statistic / 2.0
+                                        - lgamma(dof / 2.0 + k + 1)) FOR k IN range(0, 2000)])) END AS p_value
+      FROM s)
+SELECT *, CASE WHEN p_value <= 0.01 THEN 'very strong' WHEN p_value <= 0.05 THEN 'strong'
+               WHEN p_value <= 0.1 THEN 'low' ELSE 'none' END AS evidence FROM p
+"""
+
 ASSEMBLE_MEASUREMENT_FEATURES_SQL = f"""
 SELECT DISTINCT meas_id, [x, y, weight] AS features FROM {_FIRST_COPY}
 WHERE x IS NOT NULL AND y IS NOT NULL AND weight IS NOT NULL

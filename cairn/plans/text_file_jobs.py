@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import chi_square, correlation, ks, matrix, qr, ranks, sampling, summary
-from cairn.runtime import join_path, run_folder
+from cairn.runtime import broadcast_if_small, join_path, run_folder, written
 from cairn.sources import text_lines
 from cairn.sources.text_lines import Parsed
 
 VECTOR_WIDTH = 8
 PAIR_FRACTIONS = (("1", 0.2), ("2", 0.5), ("3", 0.3))
 SAMPLE_SEED = 42
+SELECTION_LEVEL = 0.01
 
 
 def _parse(spark: SparkSession, parsed: DataFrame, job: str, valid_cols: list[str]) -> Parsed:
@@ -102,9 +103,10 @@ def pair_key_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_file_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary of each of the vector positions over the valid lines."""
+    """Summary of each of the vector positions over the valid lines, also written as a table."""
     vectors = _vectors(spark, folder, "vector_summary").valid
-    return summary.array_summary(vectors, "features", VECTOR_WIDTH)
+    table = summary.array_summary(vectors, "features", VECTOR_WIDTH)
+    return written(table, run_folder(spark, "vector_summary_table"))
 
 
 def pair_file_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +119,7 @@ def pair_file_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def pair_file_stratified_sampling(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per key with the sizes of an approximate and an exact sample.
 
-    The sampled rows themselves are written next to the parsed lines.
+    The sampled rows and this report are written next to the parsed lines.
     """
     out = run_folder(spark, "pair_sampling")
     pairs = text_lines.write_parsed(
@@ -136,7 +138,7 @@ def pair_file_stratified_sampling(spark: SparkSession, folder: str) -> DataFrame
     population = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("population"))
     a = approx_rows.groupBy("key").agg(F.count(F.lit(1)).alias("approx_sample"))
     e = exact_rows.groupBy("key").agg(F.count(F.lit(1)).alias("exact_sample"))
-    return (
+    report = (
         population.join(a, "key", "left")
         .join(e, "key", "left")
         .select(
@@ -146,6 +148,7 @@ def pair_file_stratified_sampling(spark: SparkSession, folder: str) -> DataFrame
             F.coalesce(F.col("exact_sample"), F.lit(0)).cast("bigint").alias("exact_sample"),
         )
     )
+    return written(report, join_path(out, "report"))
 
 
 def series_file_ks_normal(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +177,46 @@ def libsvm_label_feature_independence(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def libsvm_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The labeled points with only those features that depend on the label, renumbered.
+
+    Every feature's test result, with its new number if it is kept, is
+    written next to the parsed lines.
+    """
+    out = run_folder(spark, "libsvm_selection")
+    lines = text_lines.parse_libsvm(text_lines.read_lines(spark, folder, "libsvm_lines"))
+    points = text_lines.write_parsed(
+        lines.where(~F.col("_skip")),
+        join_path(out, "parsed"),
+        ["line_id", "label", "indices", "values", "max_index"],
+    ).valid
+    width = points.agg(F.max("max_index")).first()[0] or 0
+    tests = written(
+        chi_square.feature_independence(points, "label", F.col("indices"), F.col("values"), int(width)),
+        join_path(out, "tests"),
+    )
+    chosen = tests.where(F.col("p_value") <= SELECTION_LEVEL).select("feature")
+    kept = ranks.contiguous_index(chosen, "feature").select("feature", F.col("i").cast("int").alias("number"))
+    kept = written(kept, join_path(out, "kept"))
+    tests.join(kept, "feature", "left").write.parquet(join_path(out, "selection"))
+    entries = points.select(
+        "line_id", "label", F.explode_outer(F.arrays_zip("indices", "values")).alias("e")
+    ).select("line_id", "label", F.col("e.indices").alias("feature"), F.col("e.values").alias("value"))
+    entry = F.when(F.col("number").isNotNull() & (F.col("value") != 0), F.struct("number", "value"))
+    reduced = (
+        entries.join(broadcast_if_small(kept), "feature", "left")
+        .groupBy("line_id", "label")
+        .agg(F.array_sort(F.collect_list(entry)).alias("e"))
+    )
+    return reduced.select(
+        "line_id",
+        "label",
+        F.lit(kept.count()).cast("int").alias("size"),
+        F.col("e.number").alias("indices"),
+        F.col("e.value").alias("values"),
+    )
+
+
 # ---------------------------------------------------------------- matrices from files
 
 
@@ -219,9 +262,10 @@ def vector_file_entry_gram(spark: SparkSession, folder: str) -> DataFrame:
     g = matrix.multiply_blocks(matrix.transpose_blocks(tiles, sort_cells=False), tiles)
     last = tiles.agg(F.max(F.col("block_j") * 1024 + F.array_max("cells.c"))).first()[0]
     size = 0 if last is None else last + 1
-    return g.where(F.col("value") != 0).select(
+    table = g.where(F.col("value") != 0).select(
         "i", "j", "value", F.lit(int(size)).cast("bigint").alias("size")
     )
+    return written(table, join_path(out, "gram"))
 
 
 def vector_file_qr(spark: SparkSession, folder: str) -> DataFrame:

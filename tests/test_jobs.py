@@ -387,3 +387,31 @@ def test_embeddings_qr(spark, sf001):
         r[row.i, row.j] = row.value
     assert np.allclose(r.T @ r, emb.T @ emb, rtol=1e-10, atol=1e-10)
     assert (np.diag(r) > 0).all()
+
+
+def test_principal_components(spark, folder):
+    table = _table(folder, "dense_rows")
+    a = np.vstack(table.features.to_numpy()).astype(float)
+    centred = a - a.mean(axis=0)
+    variances, vectors = np.linalg.eigh(np.cov(a, rowvar=False))
+    top = vectors[:, ::-1][:, :3]
+    top = top * np.sign(top[np.abs(top).argmax(axis=0), range(3)])
+    expected = dict(zip(table.row_id, centred @ top))
+    got = dense_jobs.dense_rows_principal_components(spark, folder).collect()
+    assert len(got) == len(table)
+    scale = math.sqrt(variances[-1])
+    for r in got:
+        np.testing.assert_allclose(r.scores, expected[r.row_id], rtol=1e-7, atol=1e-7 * scale)
+
+
+def test_feature_selection(spark, folder):
+    tests = text_file_jobs.libsvm_label_feature_independence(spark, folder).collect()
+    kept = sorted(t.feature for t in tests if t.p_value <= 0.01)
+    points = {r.line_id: r for r in text_file_jobs.libsvm_file_load(spark, folder).collect()}
+    got = text_file_jobs.libsvm_feature_selection(spark, folder).collect()
+    assert 0 < len(kept) < len(tests) and len(got) == len(points)
+    for r in got:
+        p = points[r.line_id]
+        left = [(kept.index(i), v) for i, v in zip(p["indices"], p["values"]) if i in kept and v != 0]
+        assert (r.label, r["size"]) == (p.label, len(kept))
+        assert list(zip(r["indices"], r["values"])) == left
