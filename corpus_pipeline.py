@@ -23,13 +23,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group.
+    """Keep the row with the smallest id of every near-duplicate group.
 
-    Rows without an id cannot be told apart and are kept.
+    Rows are told apart by a number of their own, so that repeated and null
+    ids lose copies only.  A row without an id comes after all others.
     """
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "text"), id_column="place")
+    extra = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("_row"))
+    return numbered.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

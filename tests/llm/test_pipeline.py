@@ -24,3 +24,12 @@ def test_odd_and_empty_tables(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd_dir)
     assert docs.count() == 0
+
+
+def test_repeated_and_null_ids(spark):
+    # The texts are made up for the test.
+    one, two = (" ".join(f"{name}{n}" for n in range(80)) for name in ("north", "south"))
+    rows = [(5, one), (5, one), (None, one), (7, one), (7, two), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (7, two), (None, None)], key=str)
