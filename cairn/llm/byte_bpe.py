@@ -79,6 +79,10 @@ class ByteBpe:
     def encode(self, text: str | None) -> np.ndarray:
         return self._parts[0].encode_to_numpy(text or "", allowed_special="all").astype(np.int32)
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Token ids of a text in which special tokens are ordinary text."""
+        return self._parts[0].encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+
     def decode(self, ids: np.ndarray) -> str:
         return self._parts[0].decode_bytes(ids.tolist()).decode("utf-8", "replace")
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import (
+    alignment,
     archive,
     chunk_encoding,
     language,
     neighbours,
     passages,
+    piece_encoding,
     quality_model,
     quality_rules,
     simhash,
@@ -23,6 +25,7 @@ from cairn.llm import (
     token_lengths,
 )
 from cairn.llm.byte_bpe import ByteBpe
+from cairn.llm.piece_bpe import PieceBpe
 from cairn.llm.tables import is_remainder
 from cairn.runtime import read_table, run_folder
 
@@ -99,3 +102,59 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(
         read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0
     )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into pieces, decode it again, and return digests of both."""
+    model = PieceBpe.from_folder()
+    encoded = piece_encoding.encode_documents(read_table(spark, folder, "documents"), model)
+    return encoded.select(
+        "doc_id", chunk_encoding.digests(model)("token_ids").alias("found")
+    ).select("doc_id", "found.*")
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are."""
+    tokenizers = ByteBpe.from_folder(), PieceBpe.from_folder()
+    aligned = alignment.align(read_table(spark, folder, "documents"), *tokenizers)
+    groups = aligned.select(
+        "row",
+        "doc_id",
+        *[F.size(ids).cast("long").alias(n) for n, ids in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))],
+        alignment.group_digests("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"),
+    )
+    scores = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return groups.join(alignment.link_scores(aligned, *tokenizers), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *scores, "groups_sha256"
+    )
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Number of runs, the run with most periods, and digests of runs and collapsed text.
+
+    ``found`` comes from ``word_runs.periodic_runs``.  Of runs with equally many
+    periods the first counts, and of those the one with the shorter period.
+    """
+    lines = F.transform(
+        "runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])
+    )
+    ranked = F.transform(
+        "runs",
+        lambda r: F.struct(
+            (r["length"] / r["period"]).alias("exponent"), -r["start"], -r["period"], r.alias("run")
+        ),
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.array_max(ranked)["run"].alias("run"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "run.*",
+        F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
