@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.runtime import broadcast_if_small, guard
+from cairn.operators.comoments import co_moments, correlations
+from cairn.runtime import broadcast_if_small, guard, materialize
 
 BLOCK = 1024
 
@@ -188,6 +189,8 @@ DENSE_TILE_RATIO = 2e-4
 # Output tiles a task keeps open while summing its tile pairs; more are
 # flushed, which bounds a task's memory at this many dense tiles.
 MAX_OPEN_TILES = 16
+# Tiles of either side that one group of an inner block's pairs takes.
+TILES_PER_SIDE = 4
 # Partial products of one output tile that wait to be added up.
 MAX_PARTS = 8
 
@@ -209,9 +212,7 @@ def _tile_product_parts(lk, la, lv, rk, rb, rv):
     if merged_rows == 0:
         return None
     amax, bmax = int(la.max()) + 1, int(rb.max()) + 1
-    # 0 times infinity is not a number, so only finite tiles are multiplied densely.
-    finite = np.isfinite(lv).all() and np.isfinite(rv).all()
-    if finite and merged_rows > DENSE_TILE_RATIO * amax * kmax * bmax:
+    if merged_rows > DENSE_TILE_RATIO * amax * kmax * bmax:
         left = np.zeros((amax, kmax))
         right = np.zeros((kmax, bmax))
         np.add.at(left, (la, lk), lv)
@@ -221,7 +222,10 @@ def _tile_product_parts(lk, la, lv, rk, rb, rv):
         right_seen = np.zeros((kmax, bmax), dtype=np.float32)
         left_seen[la, lk] = 1.0
         right_seen[rk, rb] = 1.0
-        return ("dense", left @ right, (left_seen @ right_seen) > 0)
+        finite = np.where(np.isfinite(left), left, 0.0) @ np.where(np.isfinite(right), right, 0.0)
+        if not (np.isfinite(lv).all() and np.isfinite(rv).all()):
+            finite += _not_finite(left, right, left_seen, right_seen)
+        return ("dense", finite, (left_seen @ right_seen) > 0)
     left = pd.DataFrame({"k": lk, "a": la, "lv": lv})
     right = pd.DataFrame({"k": rk, "b": rb, "rv": rv})
     merged = left.merge(right, on="k")
@@ -229,6 +233,30 @@ def _tile_product_parts(lk, la, lv, rk, rb, rv):
     return ("sparse", merged[["a", "b", "value"]])
 
 
+def _not_finite(left, right, left_seen, right_seen) -> np.ndarray:
+    """What products with an infinite or undefined factor add to each output cell: 0, +-inf or NaN.
+
+    An absent entry is no factor, but a stored zero is, and zero times infinity
+    is undefined.  Such products are counted by kind with a few more matrix
+    products, so a tile full of them needs no more room than any other.
+    """
+
+    def kinds(tile, seen):
+        sign = np.sign(np.nan_to_num(tile, nan=0.0)).astype(np.float32)
+        endless = np.isinf(tile).astype(np.float32)
+        undefined = np.isnan(tile).astype(np.float32)
+        zero = seen * (tile == 0)
+        return sign, endless, undefined, zero
+
+    (ls, li, lu, lz), (rs, ri, ru, rz) = kinds(left, left_seen), kinds(right, right_seen)
+    lf, rf = ls * (1 - li), rs * (1 - ri)
+    undefined = np.hstack([lu, left_seen, li, lz]) @ np.vstack([right_seen, ru, rz, ri])
+    endless = np.hstack([li, np.abs(lf)]) @ np.vstack([np.abs(rs), ri])
+    balance = np.hstack([li * ls, lf]) @ np.vstack([rs, ri * rs])
+    out = np.where(endless > 0, np.where(balance > 0, np.inf, -np.inf), 0.0)
+    return np.where((undefined > 0) | (endless > np.abs(balance)), np.nan, out)
+
+
 def _tile_cells(parts) -> pd.DataFrame:
     """Sum the partial products of one output tile into ``a, b, value``."""
     dense = [p for p in parts if p[0] == "dense"]
@@ -313,6 +341,43 @@ def _tile_product_fn(keys: Sequence[str], block: int):
     return products
 
 
+def _split_inner_blocks(lhs: DataFrame, rhs: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal the tile pairs of a busy inner block to several groups.
+
+    With ``l`` left and ``r`` right tiles, an inner block has ``l * r`` pairs.
+    Left tiles are dealt into bands and right tiles into strips of about
+    ``TILES_PER_SIDE``; every band meets every strip in a group of its own, so
+    a tile is copied once for each group it takes part in.  Most inner blocks
+    have one band and one strip and copy nothing.
+    """
+    right_keys = [f"_r_{k}" for k in keys]
+    wanted = lhs.groupBy(*keys, "_inner").agg(F.count(F.lit(1)).alias("_l"))
+    offered = rhs.groupBy(*right_keys, "_inner_r").agg(F.count(F.lit(1)).alias("_r"))
+    same = [wanted["_inner"] == offered["_inner_r"]] + [wanted[k] == offered[r] for k, r in zip(keys, right_keys)]
+    groups = lambda n: F.ceil(F.col(n) / F.lit(float(TILES_PER_SIDE))).cast("int")
+    split = materialize(
+        wanted.join(offered, same)
+        .select(*keys, "_inner", groups("_l").alias("_bands"), groups("_r").alias("_strips"))
+        .where((F.col("_bands") > 1) | (F.col("_strips") > 1))
+    )
+    busy = broadcast_if_small(split)
+    busy_r = broadcast_if_small(split.toDF(*right_keys, "_inner_r", "_bands", "_strips"))
+
+    def dealt(side: DataFrame, groups: DataFrame, on: list[str], own: str, other: str, out: tuple[str, str]):
+        number, copies = (F.coalesce(c, F.lit(1)) for c in (own, other))
+        tile = F.pmod(F.xxhash64(F.col("oi" if "oi" in side.columns else "oj")), number)
+        return side.join(groups, on, "left").select(
+            *side.columns,
+            tile.cast("int").alias(out[0]),
+            F.explode(F.sequence(F.lit(0), copies - 1)).alias(out[1]),
+        )
+
+    return (
+        dealt(lhs, busy, [*keys, "_inner"], "_bands", "_strips", ("_band", "_strip")),
+        dealt(rhs, busy_r, [*right_keys, "_inner_r"], "_strips", "_bands", ("_strip_r", "_band_r")),
+    )
+
+
 def multiply_blocks(
     left: DataFrame,
     right: DataFrame,
@@ -348,9 +413,11 @@ def multiply_blocks(
     # on the shared block index with the session's partition count, which
     # the join reuses and adaptive execution does not coalesce away.
     parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    lhs = lhs.repartition(parts, *keys, "_inner")
-    rhs = rhs.repartition(parts, *[f"_r_{k}" for k in keys], "_inner_r")
-    cond = [lhs["_inner"] == rhs["_inner_r"]] + [lhs[k] == rhs[f"_r_{k}"] for k in keys]
+    lhs, rhs = _split_inner_blocks(lhs, rhs, keys)
+    lhs = lhs.repartition(parts, *keys, "_inner", "_band", "_strip")
+    rhs = rhs.repartition(parts, *[f"_r_{k}" for k in keys], "_inner_r", "_band_r", "_strip_r")
+    cond = [lhs[c] == rhs[f"{c}_r"] for c in ("_inner", "_band", "_strip")]
+    cond += [lhs[k] == rhs[f"_r_{k}"] for k in keys]
     pairs = lhs.join(rhs, cond).select(*keys, "oi", "oj", "lk", "la", "lv", "rk", "rb", "rv")
     schema = T.StructType(
         [pairs.schema[k] for k in keys]
@@ -487,43 +554,30 @@ def dense_gram(df: DataFrame, col: str, width: int) -> DataFrame:
 def dense_correlation(df: DataFrame, col: str, width: int) -> DataFrame:
     """Pearson correlation matrix of the positions of a dense array column.
 
-    One aggregation of ``d(d-1)/2`` co-moment aggregates (SQL text); 1 on
-    the diagonal, null for a constant position or fewer than two rows, and
-    values clamped to [-1, 1] against rounding.  Each pair uses the rows in
-    which both elements are present; NaN elements make a value NaN.
+    1 on the diagonal, null for a constant position or fewer than two rows.
+    Each pair uses the rows in which both elements are present; elements that
+    are not finite make a value NaN.  See :mod:`cairn.operators.comoments`,
+    which takes hundreds of positions.
     """
-    arr = f"`{col}`"
+    return _mirror(correlations(co_moments(df, col, width)))
 
-    def x(i: int) -> str:
-        return f"CAST({arr}[{i}] AS DOUBLE)"
-
-    diagonal = [
-        f"named_struct('i', {i}, 'j', {i}, 'value', "
-        f"CASE WHEN isnan(stddev_samp({x(i)})) THEN double('NaN') "
-        f"WHEN count({x(i)}) >= 2 AND stddev_samp({x(i)}) > 0 THEN 1.0D END)"
-        for i in range(width)
-    ]
-    off = [
-        f"named_struct('i', {i}, 'j', {j}, 'value', "
-        f"corr({x(i)}, {x(j)}))"
-        for i in range(width)
-        for j in range(i + 1, width)
-    ]
-    agg = df.selectExpr(
-        f"min(size({arr})) AS _lo",
-        f"max(size({arr})) AS _hi",
-        f"array({', '.join(diagonal + off)}) AS _u",
-    )
-    bad = (F.col("_lo") != width) | (F.col("_hi") != width)
-    checked = agg.select(guard(F.col("_u"), bad, f"rows must all have {width} elements").alias("_u"))
-    upper = checked.select(F.inline("_u")).select(
-        "i",
-        "j",
-        F.when(F.col("value").isNull() | F.isnan("value"), F.col("value"))
-        .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("value"))))
-        .alias("value"),
-    )
-    return _mirror(upper)
+
+def whole_number(number: Column) -> Column:
+    """A double truncated toward zero; null beyond 64 bits or if it is not a number."""
+    return F.when(F.abs(number) < 2.0**63, number).cast("bigint")
+
+
+def _index(df: DataFrame, name: str) -> Column:
+    """A column as a matrix index: whole numbers as they are, others truncated.
+
+    Null for text that is no number and for numbers beyond 64 bits.
+    """
+    if isinstance(df.schema[name].dataType, T.IntegralType):
+        return F.col(name).cast("bigint")
+    number = F.col(name).try_cast("double")
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return F.coalesce(F.col(name).try_cast("bigint"), whole_number(number))
+    return whole_number(number)
 
 
 def to_entries(df: DataFrame, i: str, j: str, value: str, matrix_key: Sequence[str] = ()) -> DataFrame:
@@ -534,8 +588,8 @@ def to_entries(df: DataFrame, i: str, j: str, value: str, matrix_key: Sequence[s
     """
     entries = df.select(
         *matrix_key,
-        F.col(i).cast("double").cast("bigint").alias("i"),
-        F.col(j).cast("double").cast("bigint").alias("j"),
+        _index(df, i).alias("i"),
+        _index(df, j).alias("j"),
         F.col(value).cast("double").alias("value"),
     )
     return consolidate(entries, matrix_key)

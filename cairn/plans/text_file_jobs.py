@@ -75,16 +75,17 @@ def load_vector_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def libsvm_file_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Labeled points with 0-based sparse features and the inferred width."""
+    """Labeled points with 0-based sparse features and the inferred width, written as a table."""
     points = _libsvm(spark, folder, "libsvm_points").valid
     width = points.agg(F.max("max_index")).first()[0] or 0
-    return points.select(
+    table = points.select(
         "line_id",
         "label",
         F.lit(int(width)).alias("size"),
         F.col("indices").cast("array<int>"),
         F.col("values").cast("array<double>"),
     )
+    return written(table, join_path(run_folder(spark, "labeled_points"), "table"))
 
 
 # ---------------------------------------------------------------- statistics
@@ -249,13 +250,12 @@ def vector_file_entry_gram(spark: SparkSession, folder: str) -> DataFrame:
     ).valid
     raw = vectors.select(
         F.col("line_id"),
-        F.col("features")[0].cast("bigint").alias("i"),
-        F.col("features")[1].cast("bigint").alias("j"),
+        matrix.whole_number(F.col("features")[0]).alias("i"),
+        matrix.whole_number(F.col("features")[1]).alias("j"),
         F.col("features")[2].alias("value"),
     )
-    raw.where((F.col("i") < 0) | (F.col("j") < 0)).write.parquet(
-        join_path(out, "negative_index")
-    )
+    good = F.coalesce((F.col("i") >= 0) & (F.col("j") >= 0), F.lit(False))
+    raw.where(~good).write.parquet(join_path(out, "invalid_index"))
     entries = matrix.consolidate(raw.drop("line_id"))
     matrix.to_blocks(entries).write.parquet(join_path(out, "tiles"))
     tiles = spark.read.parquet(join_path(out, "tiles"))
