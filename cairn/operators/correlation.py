@@ -7,8 +7,8 @@ fewer than two rows gives null instead of failing on a division by zero.
 Spearman is Pearson on average ranks.  Ranks come from
 :mod:`cairn.operators.ranks` (bucketed running counts, no single-task
 window).  Rows are first collapsed to distinct ``(x, y)`` pairs with their
-multiplicity, so a hot value is one row, and the ranks are joined onto the
-pairs.  Ranks are centred on their known mean ``(n + 1) / 2`` before any
+multiplicity, and the ranks are joined onto the pairs; a frequent value, which
+may still have many partners, meets its rank without a shuffle.  Ranks are centred on their known mean ``(n + 1) / 2`` before any
 product is summed, which keeps the sums free of cancellation.
 """
 
@@ -85,6 +85,13 @@ def spearman(
         )
 
     rx, ry = ranked("_x"), ranked("_y")
+    ranked_pairs = pairs
+    for table, col in ((rx, "_x"), (ry, "_y")):
+        # The number of groups is open, and so is the size of their frequent values.
+        split = ranks.Cuts([]) if group_cols else cuts[col]
+        ranked_pairs = ranks.join_on_value(
+            ranked_pairs, table.select(*groups, col, f"r{col}"), [*groups, col], col, split
+        )
     zero = F.lit(0.0)
     # The three sums come from different tables; stacking them and summing
     # once per group avoids joining aggregates.
@@ -96,9 +103,7 @@ def spearman(
                       (F.col("c") * F.col("r_y") * F.col("r_y")).alias("syy"), zero.alias("sxy"))
         )
         .unionByName(
-            pairs.join(rx.select(*groups, "_x", "r_x"), [*groups, "_x"])
-            .join(ry.select(*groups, "_y", "r_y"), [*groups, "_y"])
-            .select(*groups, F.lit(None).cast("bigint").alias("n"), zero.alias("sxx"),
+            ranked_pairs.select(*groups, F.lit(None).cast("bigint").alias("n"), zero.alias("sxx"),
                     zero.alias("syy"), (F.col("_m") * F.col("r_x") * F.col("r_y")).alias("sxy"))
         )
     )

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import normal_cdf
+from cairn.functions.columns import normal_cdf, with_range_bucket
 from cairn.functions.pvalues import ks_pvalue
 from cairn.operators import ranks
 from cairn.runtime import guard
@@ -47,40 +47,42 @@ def ks_statistic(
     ``value`` column) is where range cut points are sketched, when a cheaper
     table with roughly the same values exists.
     """
-    groups = list(group_cols) or ["_all"]
+    groups = list(group_cols)
     v = F.col(value).cast("double")
-    source = df if group_cols else df.withColumn("_all", F.lit(0))
-    clean = source.where(_usable(v)).select(*groups, v.alias("_v"))
+    clean = df.where(_usable(v)).select(*groups, v.alias("_v"))
     sketched = clean if cut_source is None else cut_source.select(v.alias("_v")).where(
         _usable(F.col("_v"))
     )
     cuts = ranks.quantile_cuts(sketched, ["_v"], buckets)["_v"]
-    counts = ranks.value_counts(clean, "_v", groups)
-    cum = ranks.cumulative_counts(counts, "_v", cuts, groups)
-    extra: list[str] = []
-    if params is not None:
-        cum = cum.join(params, list(group_cols))
-        extra = [c for c in params.columns if c not in group_cols]
-    f = cdf(F.col("_v"))
-    n = F.col("n").cast("double")
-    upper = F.col("cum") / n - F.col("_f")
-    lower = F.col("_f") - (F.col("cum") - F.col("c")) / n
+    counts = with_range_bucket(ranks.value_counts(clean, "_v", groups).withColumnRenamed("c", "_c"), "_v", cuts, "_range")
+    extra = [c for c in params.columns if c not in groups] if params is not None else []
+    if groups:
+        sizes = clean.groupBy(*groups).agg(F.count(F.lit(1)).cast("double").alias("_n"))
+        counts = counts.join(sizes if params is None else sizes.join(params, groups), groups)
+    else:
+        counts = counts.withColumn("_n", F.lit(float(clean.count())))
+    # Within a range the shares start at zero.  What lies below it shifts all of
+    # them alike, so each range keeps its two extremes and is shifted once.
+    inside = Window.partitionBy(*groups, "_range").orderBy("_v")
+    local = counts.withColumn("_through", F.sum("_c").over(inside)).withColumn("_f", cdf(F.col("_v")))
     bad_f = F.col("_f").isNull() | F.isnan("_f") | (F.col("_f") < 0) | (F.col("_f") > 1)
-    checked = cum.withColumn("_f", f)
-    stat = checked.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        *[F.first(c).alias(c) for c in extra],
-        F.max(F.greatest(upper, lower)).alias("statistic"),
+    extremes = local.groupBy(*groups, "_range").agg(
+        F.max(F.col("_through") / F.col("_n") - F.col("_f")).alias("_above"),
+        F.max(F.col("_f") - (F.col("_through") - F.col("_c")) / F.col("_n")).alias("_below"),
         F.max(bad_f).alias("_bad"),
+        F.sum("_c").alias("_c"),
+        *[F.first(c).alias(c) for c in ("_n", *extra)],
     )
-    return stat.select(
-        *group_cols,
-        F.col("n").cast("bigint"),
-        *extra,
-        guard(F.col("statistic"), F.col("_bad"), "the CDF returned a value outside [0, 1]").alias(
-            "statistic"
-        ),
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_c").over(earlier), F.lit(0)) / F.col("_n")
+    stat = extremes.withColumn("_shift", shift).groupBy(*groups).agg(
+        F.first("_n").cast("bigint").alias("n"),
+        *[F.first(c).alias(c) for c in extra],
+        F.max(F.greatest(F.col("_above") + F.col("_shift"), F.col("_below") - F.col("_shift"))).alias("statistic"),
+        F.max("_bad").alias("_bad"),
     )
+    checked = guard(F.col("statistic"), F.col("_bad"), "the CDF returned a value outside [0, 1]")
+    return stat.where(F.col("n").isNotNull()).select(*groups, "n", *extra, checked.alias("statistic"))
 
 
 def with_pvalue(stat: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ fan-in until one remains.  No step holds more than ``max(batch + d, fan_in * d)`
 rows, and only the final d x d factor reaches the driver.  R's diagonal is
 made non-negative, which makes R unique for a full-rank matrix.
 
-Q = A R^-1 is computed batch by batch with R broadcast in the closure (d x d
-numbers); it needs full column rank, so a diagonal entry at most ``1e-12``
-times the largest fails the job.
+Q comes batch by batch from A R^-1, with R in the closure (d x d numbers).  For
+nearly dependent columns that product is far from orthonormal, so it is
+factored once more and divided by its own factor, which leaves only rounding.
+Q needs full column rank: a diagonal entry at most ``1e-12`` times the largest
+fails the job.
 """
 
 from __future__ import annotations
@@ -117,29 +119,35 @@ def r_entries(spark, r: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, "i int, j int, value double")
 
 
-def qr_q(df: DataFrame, col: str, r: np.ndarray, keep: list[str]) -> DataFrame:
-    """Rows of Q = A R^-1, one per input row, keeping the ``keep`` columns.
-
-    Fails when R is numerically singular (rank-deficient A).  Rows without
-    a vector are skipped, as in :func:`qr_r`.
-    """
-    diag = np.abs(np.diag(r))
-    if diag.size == 0 or diag.min() <= RANK_TOLERANCE * diag.max():
-        raise ValueError("the matrix is rank-deficient; Q is not defined")
-    r_t = np.ascontiguousarray(r.T)
-    width = r.shape[0]
+def _divided(col: str, keep: list[str], factors: list[np.ndarray]):
+    """Batches with ``q``: the rows of ``col`` times the inverse of each factor in turn."""
 
     def solve(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            a = np.vstack(pdf[col].to_numpy()).astype(float)
-            q = np.linalg.solve(r_t, a.T).T if width else a
+            q = np.vstack(pdf[col].to_numpy()).astype(float)
+            for r in factors:
+                q = np.linalg.solve(r.T, q.T).T
             out = pdf[keep].copy()
             out["q"] = list(q)
             yield out
 
-    schema = T.StructType(
-        [df.schema[k] for k in keep] + [T.StructField("q", T.ArrayType(T.DoubleType()))]
-    )
-    return df.where(F.col(col).isNotNull()).select(*keep, col).mapInPandas(solve, schema)
+    return solve
+
+
+def qr_q(df: DataFrame, col: str, r: np.ndarray, keep: list[str]) -> DataFrame:
+    """Orthonormal rows of Q, one per input row, keeping the ``keep`` columns.
+
+    ``r`` comes from :func:`qr_r`.  Fails when it is numerically singular
+    (rank-deficient A).  Rows without a vector are skipped, as in :func:`qr_r`.
+    """
+    diag = np.abs(np.diag(r))
+    if diag.size == 0 or diag.min() <= RANK_TOLERANCE * diag.max():
+        raise ValueError("the matrix is rank-deficient; Q is not defined")
+    q_field = T.StructField("q", T.ArrayType(T.DoubleType()))
+    rows = df.where(F.col(col).isNotNull())
+    first = rows.select(col).mapInPandas(_divided(col, [], [r]), T.StructType([q_field]))
+    rest = qr_r(first, "q", r.shape[0])
+    schema = T.StructType([*[df.schema[k] for k in keep], q_field])
+    return rows.select(*keep, col).mapInPandas(_divided(col, keep, [r, rest]), schema)

@@ -17,6 +17,7 @@ The cut points only balance the work; they never change the answer.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,8 @@ from cairn.functions.columns import with_range_bucket
 
 DEFAULT_BUCKETS = None
 MIN_BUCKETS = 64
+# Most values of a column that count as frequent.
+FREQUENT_VALUES = 16
 
 
 def bucket_count(df: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> int:
@@ -41,9 +44,22 @@ def bucket_count(df: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> int:
     return max(MIN_BUCKETS, 2 * partitions)
 
 
+class Cuts(list):
+    """Ascending cut points of one column, with the values that fill many ranges.
+
+    ``frequent`` has at most ``FREQUENT_VALUES`` values; any other value has a
+    share of the rows of about ``1 / FREQUENT_VALUES`` at most.
+    """
+
+    def __init__(self, points: Sequence[float | None]):
+        found = Counter(p for p in points if p is not None)
+        super().__init__(sorted(found))
+        self.frequent = [p for p in self if found[p] * FREQUENT_VALUES > len(points) + 1]
+
+
 def quantile_cuts(
     df: DataFrame, cols: Sequence[str], buckets: int | None = DEFAULT_BUCKETS
-) -> dict[str, list[float]]:
+) -> dict[str, Cuts]:
     """Approximate quantile cut points of several columns in one pass.
 
     One scan with a mergeable sketch per column and no shuffle; the result is
@@ -52,10 +68,25 @@ def quantile_cuts(
     cols = list(cols)
     buckets = bucket_count(df, buckets)
     if buckets <= 1 or not cols:
-        return {c: [] for c in cols}
+        return {c: Cuts([]) for c in cols}
     probs = [i / buckets for i in range(1, buckets)]
     found = df.approxQuantile(cols, probs, 1.0 / (4 * buckets))
-    return {c: sorted(set(v for v in cuts if v is not None)) for c, cuts in zip(cols, found)}
+    return {c: Cuts(cuts) for c, cuts in zip(cols, found)}
+
+
+def join_on_value(rows: DataFrame, table: DataFrame, on: Sequence[str], value: str, cuts: Cuts) -> DataFrame:
+    """Join ``table``, which has each key once, onto ``rows``; ``value`` is one of the keys.
+
+    Rows with a frequent value meet it where they are, through a broadcast of
+    at most ``FREQUENT_VALUES`` rows for each combination of the other keys,
+    so use it where those are few.  All other rows are shuffled, and no value
+    among them is common enough to fill a task.
+    """
+    if not cuts.frequent:
+        return rows.join(table, list(on))
+    often = F.col(value).isin(cuts.frequent)
+    near = rows.where(often).join(F.broadcast(table.where(often)), list(on))
+    return near.unionByName(rows.where(~often).join(table.where(~often), list(on)))
 
 
 def value_counts(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -109,13 +140,15 @@ def average_ranks(
     value: str,
     group_cols: Sequence[str] = (),
     buckets: int | None = DEFAULT_BUCKETS,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """Average rank of every distinct value: ``*group_cols, value, c, rank, n``.
 
     Ranks run 1..n within each group; a value shared by ``c`` rows whose
     running count through it is ``cum`` gets ``cum - (c - 1) / 2``.
     """
-    cuts = quantile_cuts(df, [value], buckets)[value]
+    if cuts is None:
+        cuts = quantile_cuts(df, [value], buckets)[value]
     counted = value_counts(df, value, group_cols)
     cum = cumulative_counts(counted, value, cuts, group_cols)
     return cum.select(

@@ -9,9 +9,9 @@ are chosen whatever the partitioning, row order or task retries.
 * :func:`sample_by_key_exact` keeps exactly ``ceil(n * fraction)`` rows per
   stratum: the rows with the smallest ``u``.  A window over a whole stratum
   would put a hot stratum in one task, so each stratum's ``u`` range is cut
-  into buckets sized to its population; whole buckets below the target are
-  accepted by a count, and only the one bucket that straddles the target is
-  ranked (after Meng, "Scalable Simple Random Sampling and Stratified
+  into slices sized to its population.  Counts per slice give a threshold to
+  accept rows below and one to drop rows above; only the slice between them
+  is shuffled and ranked (after Meng, "Scalable Simple Random Sampling and Stratified
   Sampling", 2013).
 
 The fraction table is a parameter: it is broadcast only after a count proves
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import hashed_uniform
-from cairn.runtime import broadcast_if_small, guard
+from cairn.runtime import broadcast_if_small, guard, materialize
 
 # Rows per u-bucket in the exact sampler: bounds the rows any one ranking
 # task sees, whatever the size of a stratum.
@@ -98,43 +98,52 @@ def sample_by_key_exact(
     fraction: str = "fraction",
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Keep exactly ``ceil(n * fraction)`` rows per stratum, uniformly chosen."""
+    """Keep exactly ``ceil(n * fraction)`` rows per stratum, uniformly chosen.
+
+    Every row has a number in [0, 1) hashed from its id, and a stratum keeps the
+    rows with the smallest ones.  Counting rows per slice of that range finds
+    the slice in which a stratum's sample ends.  Rows in slices before it are
+    accepted where they are read, rows after it are dropped, and only the rows
+    of that one slice wait: they are shuffled and ranked.
+    """
     cols = df.columns
-    targets = exact_targets(df, key, fractions, fraction_key, fraction).select(
-        F.col(key).alias("_key"),
-        "exact",
-        F.greatest(
-            F.lit(1), F.ceil(F.col("population") / F.lit(float(rows_per_bucket)))
-        ).cast("long").alias("_nb"),
+    targets = materialize(
+        exact_targets(df, key, fractions, fraction_key, fraction).select(
+            F.col(key).alias("_key"),
+            "exact",
+            F.greatest(F.lit(1), F.ceil(F.col("population") / F.lit(float(rows_per_bucket))))
+            .cast("long")
+            .alias("_slices"),
+        )
     )
     u = hashed_uniform(seed, F.col(id_col))
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .join(targets, F.col(key) == F.col("_key"))
-        .withColumn("_u", u)
-        .withColumn("_ub", F.least(F.floor(F.col("_u") * F.col("_nb")), F.col("_nb") - 1))
+
+    def sliced(strata: DataFrame) -> DataFrame:
+        """Rows with their number and slice, and what ``strata`` says of their stratum."""
+        return (
+            df.join(broadcast_if_small(strata), F.col(key) == F.col("_key"))
+            .withColumn("_u", u)
+            .withColumn("_slice", F.least(F.floor(F.col("_u") * F.col("_slices")), F.col("_slices") - 1))
+        )
+
+    counts = sliced(targets).groupBy("_key", "_slice").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("exact").alias("exact"), F.first("_slices").alias("_slices")
     )
-    per_bucket = rows.groupBy("_key", "_ub").agg(
-        F.count(F.lit(1)).alias("_c"), F.first("exact").alias("exact")
+    through = F.sum("_c").over(Window.partitionBy("_key").orderBy("_slice"))
+    ends = materialize(
+        counts.withColumn("_before", through - F.col("_c"))
+        .where((F.col("_before") < F.col("exact")) & (F.col("exact") <= F.col("_before") + F.col("_c")))
+        .select("_key", "_slices", F.col("_slice").alias("_last"), (F.col("exact") - F.col("_before")).alias("_open"))
     )
-    running = Window.partitionBy("_key").orderBy("_ub")
-    status = per_bucket.select(
-        "_key",
-        "_ub",
-        (F.sum("_c").over(running) - F.col("_c")).alias("_before"),
-        F.sum("_c").over(running).alias("_through"),
-        "exact",
-    ).where(F.col("_before") < F.col("exact"))
-    # Buckets entirely inside the target are taken whole; the one that
-    # straddles it is ranked by (u, id) and cut.
-    chosen = rows.join(status.drop("exact"), ["_key", "_ub"])
-    whole = chosen.where(F.col("_through") <= F.col("exact"))
-    partial = chosen.where(F.col("_through") > F.col("exact"))
-    order = Window.partitionBy("_key", "_ub").orderBy("_u", id_col)
-    cut = partial.withColumn("_rn", F.row_number().over(order)).where(
-        F.col("_rn") <= F.col("exact") - F.col("_before")
+    rows = sliced(ends)
+    accepted = rows.where(F.col("_slice") < F.col("_last"))
+    order = Window.partitionBy("_key").orderBy("_u", id_col)
+    waiting = (
+        rows.where(F.col("_slice") == F.col("_last"))
+        .withColumn("_place", F.row_number().over(order))
+        .where(F.col("_place") <= F.col("_open"))
     )
-    return whole.select(*cols).unionByName(cut.select(*cols))
+    return accepted.select(*cols).unionByName(waiting.select(*cols))
 
 
 def sample_report(

@@ -16,12 +16,14 @@ Semantics kept everywhere:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.runtime import guard
+from cairn.runtime import guard, materialize
 
 METRICS = ("n", "mean", "variance", "num_nonzeros", "max", "min", "norm_l1", "norm_l2")
 
@@ -63,6 +65,92 @@ def column_summary(
     )
 
 
+#: Partial results of one column: additive ones, then extremes, then centred moments.
+_ADDED = ("n", "weight_sum", "squared_weights", "num_nonzeros", "norm_l1", "squares")
+_PARTIAL = (*_ADDED, "max", "min", "base", "offset", "deviation")
+
+
+def weighted_moments(v: np.ndarray, w: np.ndarray) -> dict[str, float]:
+    """Partial results of one batch of a column; every value has a weight above zero.
+
+    The mean is the first value plus an offset, which has digits to spare.
+    """
+    known, apart = v[~np.isnan(v)], v - v[0]
+    offset = np.sum(w * apart) / w.sum()
+    return {
+        "n": len(v),
+        "weight_sum": w.sum(),
+        "squared_weights": np.sum(w * w),
+        "num_nonzeros": np.count_nonzero(v),
+        "norm_l1": np.sum(w * np.abs(v)),
+        "squares": np.sum(w * v * v),
+        "max": known.max() if len(known) else None,
+        "min": known.min() if len(known) else None,
+        "base": v[0],
+        "offset": offset,
+        "deviation": np.sum(w * (apart - offset) ** 2),
+    }
+
+
+def weighted_summary(df: DataFrame, cols: Sequence[str], weight: str) -> DataFrame:
+    """Summarize numeric columns in which every row counts with its weight.
+
+    Returns ``column, n, weight_sum, mean, variance, num_nonzeros, max, min,
+    norm_l1, norm_l2``.  The variance divides the weighted squared deviation by
+    ``W - sum(w^2) / W`` and is 0 when ``n = 1``; rows without a weight above
+    zero are left out.
+
+    Each batch gives its mean and its squared deviation from that mean.  They
+    are merged through the distances between means, so no large sums are ever
+    subtracted from each other.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            w = batch.column("w").to_numpy(zero_copy_only=False)
+            rows = []
+            for c in cols:
+                used = batch.column(c).is_valid().to_numpy(zero_copy_only=False) & (w > 0)
+                if used.any():
+                    values = batch.column(c).to_numpy(zero_copy_only=False)[used]
+                    rows.append({"column": c, **weighted_moments(values, w[used])})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema([("column", pa.string()), *[(p, pa.float64()) for p in _PARTIAL]])
+    numbers = df.select(F.col(weight).cast("double").alias("w"), *[F.col(c).cast("double").alias(c) for c in cols])
+    parts = numbers.mapInArrow(partial, "column string, " + ", ".join(f"{p} double" for p in _PARTIAL))
+    # One row for each batch and column.
+    parts = materialize(parts)
+    # Each of the tables below has one row for each of ``cols``.
+    bases = parts.groupBy("column").agg(F.min("base").alias("_from"))
+    placed = parts.join(F.broadcast(bases), "column").withColumn("_at", F.col("base") - F.col("_from") + F.col("offset"))
+    centres = placed.groupBy("column").agg(
+        (F.sum(F.col("weight_sum") * F.col("_at")) / F.sum("weight_sum")).alias("_centre")
+    )
+    apart = F.col("_at") - F.col("_centre")
+    total = placed.join(F.broadcast(centres), "column").groupBy("column").agg(
+        *[F.sum(c).alias(c) for c in _ADDED],
+        F.max("max").alias("max"),
+        F.min("min").alias("min"),
+        F.first(F.col("_from") + F.col("_centre")).alias("mean"),
+        F.sum(F.col("deviation") + F.col("weight_sum") * apart * apart).alias("deviation"),
+    )
+    freedom = F.col("weight_sum") - F.col("squared_weights") / F.col("weight_sum")
+    variance = F.when(F.isnan("mean"), F.col("mean")).when(F.col("n") == 1, 0.0)
+    return total.select(
+        "column",
+        F.col("n").cast("bigint").alias("n"),
+        "weight_sum",
+        "mean",
+        variance.otherwise(F.col("deviation") / freedom).alias("variance"),
+        F.col("num_nonzeros").cast("bigint").alias("num_nonzeros"),
+        "max",
+        "min",
+        "norm_l1",
+        F.sqrt("squares").alias("norm_l2"),
+    )
+
+
 def metric_sql(value: str) -> str:
     """SQL text of a ``named_struct`` body with every metric of one value."""
     v = f"({value})"

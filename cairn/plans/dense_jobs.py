@@ -54,8 +54,9 @@ def dense_spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
     df = _dense(spark, folder)
     width = _width(df)
     long = _long(df)
-    ranked = ranks.average_ranks(long, "value", ["position"])
-    with_rank = long.join(ranked.select("position", "value", "rank"), ["position", "value"])
+    cuts = ranks.quantile_cuts(long, ["value"])["value"]
+    ranked = ranks.average_ranks(long, "value", ["position"], cuts=cuts).select("position", "value", "rank")
+    with_rank = ranks.join_on_value(long, ranked, ["position", "value"], "value", cuts)
     rank_rows = with_rank.groupBy("row_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "rank"))).alias("_r")
     ).select(F.col("_r.rank").alias("features"))

@@ -61,31 +61,9 @@ def measurement_column_summary(spark: SparkSession, folder: str) -> DataFrame:
 def measurement_weighted_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Column summary of x and y in which every record counts with its weight."""
     records = _records(spark, folder, "x", "y", "weight")
-    w, v = F.col("w"), F.col("v")
     bad = (F.col("weight") < 0) | F.isnan("weight")
-    weighted = records.select(
-        guard(F.col("weight"), bad, "a weight is negative or not a number").alias("w"), "x", "y"
-    )
-    column = lambda c: F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v"))
-    values = weighted.select("w", F.inline(F.array(column("x"), column("y"))))
-    sums = values.where(v.isNotNull() & (w > 0)).groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(w).alias("weight_sum"),
-        (F.sum(w * v) / F.sum(w)).alias("mean"),
-        F.sum(w * w).alias("_ww"),
-        F.sum(w * v * v).alias("_wvv"),
-        F.count(F.when(v != 0, 1)).alias("num_nonzeros"),
-        F.max(F.when(~F.isnan(v), v)).alias("max"),
-        F.min(F.when(~F.isnan(v), v)).alias("min"),
-        F.sum(w * F.abs(v)).alias("norm_l1"),
-    )
-    total, mean = F.col("weight_sum"), F.col("mean")
-    spread = (F.col("_wvv") - total * mean * mean) / (total - F.col("_ww") / total)
-    return sums.select(
-        "column", "n", "weight_sum", "mean",
-        F.when(F.isnan(mean), mean).when(F.col("n") == 1, 0.0).otherwise(spread).alias("variance"),
-        "num_nonzeros", "max", "min", "norm_l1", F.sqrt("_wvv").alias("norm_l2"),
-    )
+    checked = guard(F.col("weight"), bad, "a weight is negative or not a number")
+    return summary.weighted_summary(records.withColumn("weight", checked), ["x", "y"], "weight")
 
 
 def stratum_column_summary(spark: SparkSession, folder: str) -> DataFrame:
