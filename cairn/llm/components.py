@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.tables import stored
+from cairn.llm.tables import discard, stored
 
 
 def _toward_minimum(edges: DataFrame, large: bool) -> DataFrame:
@@ -52,5 +52,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
                 links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
             )
-        state = new
+        state, before = new, links
         links = stored(_toward_minimum(_toward_minimum(links, large=True), large=False), "links")
+        discard(before)

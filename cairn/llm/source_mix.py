@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.tables import stored
+from cairn.llm.tables import packed, stored, unpacked
+from cairn.runtime import broadcast_if_small
 
 #: Blocks of documents per source; a partial pass is exact to within one block.
 BLOCKS = 256
@@ -86,7 +87,8 @@ def mix_sources(
     """``docs`` in their target proportions, with ``mix_pass`` and ``mix_position``.
 
     A document occurs once for each pass that reads it.  ``mix_position`` (0
-    to 1) is its place in the training order.
+    to 1) is its place in the training order.  Columns of these two names in
+    ``docs`` are replaced, all others come back as they are.
     """
     if max_repeats < 1:
         raise ValueError("max_repeats must be at least 1: no source is dropped")
@@ -134,20 +136,14 @@ def mix_sources(
         )
         .select(F.col("_source").alias("_plan_source"), F.col("_block").alias("_plan_block"), "_passes")
     )
-    within = F.pmod(F.xxhash64(F.col(id_column), F.col("_pass.mix_pass"), F.lit(seed + 1)), F.lit(1 << 20))
-    mixed = (
-        docs.join(
-            plan,
-            F.col(source).eqNullSafe(F.col("_plan_source")) & (block == F.col("_plan_block")),
-        )
-        .withColumn("_pass", F.explode("_passes"))
-        .withColumns(
-            {
-                "mix_pass": F.col("_pass.mix_pass"),
-                "mix_position": F.least(
-                    F.col("_pass.start") + F.col("_pass.length") * within / (1 << 20), F.lit(1.0)
-                ),
-            }
-        )
-    )
-    return mixed.select(*docs.columns, "mix_pass", "mix_position")
+    # At most BLOCKS rows a source: the documents meet it where they are.
+    plan = broadcast_if_small(stored(plan, "mix-plan"))
+    of_doc = lambda column: F.col("doc")[column]
+    place = docs.select(packed(docs), block.alias("_block"))
+    passes = place.join(
+        plan, of_doc(source).eqNullSafe(F.col("_plan_source")) & (F.col("_block") == F.col("_plan_block"))
+    ).select("doc", F.explode("_passes").alias("_pass"))
+    within = F.pmod(F.xxhash64(of_doc(id_column), F.col("_pass.mix_pass"), F.lit(seed + 1)), F.lit(1 << 20))
+    position = F.least(F.col("_pass.start") + F.col("_pass.length") * within / (1 << 20), F.lit(1.0))
+    own = unpacked(docs.drop("mix_pass", "mix_position"))
+    return passes.select(*own, F.col("_pass.mix_pass").alias("mix_pass"), position.alias("mix_position"))

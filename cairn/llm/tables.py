@@ -12,7 +12,7 @@ from cairn.runtime import run_folder
 TEXTS_PER_BATCH = 1_000
 
 
-def limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession, most: int = TEXTS_PER_BATCH) -> None:
     """Keep batches of texts small enough for a worker even when texts are long.
 
     Lowers ``spark.sql.execution.arrow.maxRecordsPerBatch`` for the session;
@@ -20,8 +20,8 @@ def limit_batches(spark: SparkSession) -> None:
     """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     rows = int(spark.conf.get(name))
-    if rows <= 0 or rows > TEXTS_PER_BATCH:
-        spark.conf.set(name, TEXTS_PER_BATCH)
+    if rows <= 0 or rows > most:
+        spark.conf.set(name, most)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,7 +32,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it any more."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def packed(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, named ``doc``, so that no name can clash with a new one."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+
+
+def unpacked(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` out of ``doc``, some of them ``changed``."""
+    return [changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns]
 
 
 def bind(value: Column, body) -> Column:
