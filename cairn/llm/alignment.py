@@ -21,6 +21,7 @@ The index has one row for each pair of a block, not for each pair of a document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -28,7 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from cairn.llm.byte_bpe import ByteBpe
 from cairn.llm.piece_bpe import PieceBpe
@@ -37,54 +38,54 @@ from cairn.runtime import broadcast_if_small
 
 #: Documents in a block; a bitmap of a block has BLOCK / 8 bytes.
 BLOCK = 4096
-#: Links gathered before their bitmaps are written, so that long texts need no more memory.
-LINKS_HELD = 4_000_000
-#: Second ids are below 2**ID_BITS.
-ID_BITS = 20
+#: Texts whose tokens are held at a time.
+TEXTS_HELD = 200
+#: Pairs of documents gathered before their bitmaps are written, so that long texts need no more memory.
+PAIRS_HELD = 2_000_000
+#: Token ids are below 2**ID_BITS.
+ID_BITS = 16
 INDEX = "pair long, block long, plane int, n_docs int, docs binary"
 SCORES = "row long, n_links long, n_best long, count_sum long"
 
 
-class TokenPair:
-    """Encodes a text with both tokenizers and finds which tokens overlap."""
+def encode_both(first: ByteBpe, second: PieceBpe, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of a text by both, or none if the second does not stand for a space and the text.
 
-    def __init__(self, first: ByteBpe, second: PieceBpe):
-        self.first, self.second = first, second
+    The first also encodes the space that the second puts before every text;
+    its tokens are bytes and always join to what they were made from.
+    """
+    if text:
+        ids = second.ids(text)
+        if second.joined(ids) == (" " + text).encode():
+            return first.encode_plain(" " + text), ids
+    return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+
+
+def _ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte after which a token ends, whether one of each side does."""
+    at = np.zeros((2, int(a_sizes.sum()) + 1), dtype=bool)
+    at[0, np.cumsum(a_sizes)] = at[1, np.cumsum(b_sizes)] = True
+    places = np.flatnonzero(at[0] | at[1])
+    return at[0, places], at[1, places]
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both, or none if either does not stand for a space and the text.
 
-        The first encodes the space that the second puts before every text.
-        """
-        none = np.zeros(0, dtype=np.int32)
-        if not text:
-            return none, none
-        a, b = self.first.encode_plain(" " + text), self.second.encode(text)[0]
-        same = self.first.decode(a) == " " + text and self.second.joined(b) == (" " + text).encode()
-        return (a, b) if same else (none, none)
+def group_sizes(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side lie between places where both have an end.
 
-    def _ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places where a token ends, and whether one of each side does."""
-        a_ends, b_ends = self.first.ends(a), np.cumsum(self.second.sizes[b])
-        at = np.zeros((2, int(a_ends[-1]) + 1 if len(a) else 0), dtype=bool)
-        at[0, a_ends] = at[1, b_ends] = True
-        places = np.flatnonzero(at[0] | at[1])
-        return places, at[0, places], at[1, places]
+    Takes the bytes of each token.
+    """
+    in_a, in_b = _ends(a_sizes, b_sizes)
+    both = in_a & in_b
+    return np.diff(np.cumsum(in_a)[both], prepend=0), np.diff(np.cumsum(in_b)[both], prepend=0)
 
-    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many tokens of each side lie between places where both have an end."""
-        _, in_a, in_b = self._ends(a, b)
-        both = in_a & in_b
-        return np.diff(np.cumsum(in_a)[both], prepend=0), np.diff(np.cumsum(in_b)[both], prepend=0)
 
-    def links(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The ids of every two tokens that overlap, as one number.
+def overlaps(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of every two tokens that overlap.
 
-        Between two neighbouring ends lies exactly one overlap.
-        """
-        _, in_a, in_b = self._ends(a, b)
-        a_ids, b_ids = a[np.cumsum(in_a) - in_a], b[np.cumsum(in_b) - in_b]
-        return a_ids.astype(np.int64) << ID_BITS | b_ids
+    Between two neighbouring ends lies exactly one overlap.
+    """
+    in_a, in_b = _ends(a_sizes, b_sizes)
+    return np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
 
 
 def bitmaps(pairs: np.ndarray, docs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
@@ -134,20 +135,24 @@ def align(
     tokenizers changes.  Repeated rows and ids are treated row by row.  Other
     columns are left out.
     """
-    limit_batches(docs.sparkSession)
-    pair = TokenPair(first, second)
-
-    @F.pandas_udf("a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = [pair.encode(t) for t in texts]
-        return pd.DataFrame(
-            [(*i, *pair.groups(*i)) for i in ids], columns=["a_ids", "b_ids", "a_sizes", "b_sizes"]
-        )
-
-    found = docs.select(F.col(id_column).alias("doc_id"), encode(F.col(text)).alias("found"))
-    return stored(
-        found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"), "aligned-tokens"
-    )
+    limit_batches(docs.sparkSession, TEXTS_HELD)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for value in batch.column("text").to_pylist():
+                a, b = encode_both(first, second, value)
+                rows.append((a, b, *group_sizes(first.sizes[a], second.sizes[b])))
+            tokens = [pa.array(column, pa.list_(pa.int32())) for column in zip(*rows)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *tokens], schema.names)
+
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
+    schema = StructType([texts.schema["doc_id"]])
+    for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"):
+        schema = schema.add(name, ArrayType(IntegerType()))
+    found = texts.mapInArrow(encode, schema)
+    return stored(found.select(F.monotonically_increasing_id().alias("row"), "*"), "aligned-tokens")
 
 
 def pair_index(aligned: DataFrame, first: ByteBpe, second: PieceBpe) -> DataFrame:
@@ -156,11 +161,13 @@ def pair_index(aligned: DataFrame, first: ByteBpe, second: PieceBpe) -> DataFram
     ``plane`` 0 has all documents with the pair.  Plane ``k`` above 0 has those
     whose number of further links has the binary digit ``k - 1``.
     """
-    tokens = TokenPair(first, second)
+    a_bytes, b_bytes = first.sizes, second.sizes
 
-    def written(block: int, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, times = np.unique(np.concatenate(held), return_counts=True)
-        pairs, docs, more = keys // BLOCK, keys % BLOCK, times - 1
+    def written(block: int, held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, times = map(np.concatenate, zip(*held))
+        order = np.argsort(keys)
+        keys = keys[order]
+        pairs, docs, more = keys // BLOCK, keys % BLOCK, times[order] - 1
         for plane in range(int(more.max()).bit_length() + 1):
             on = (more >> (plane - 1) & 1).astype(bool) if plane else np.ones(len(keys), dtype=bool)
             for pair, n, column in bitmaps(pairs[on], docs[on]):
@@ -180,13 +187,15 @@ def pair_index(aligned: DataFrame, first: ByteBpe, second: PieceBpe) -> DataFram
         for batch in batches:
             for row, a, b in zip(*(batch.column(c) for c in ("row", "a_ids", "b_ids"))):
                 row = row.as_py()
-                if held and (row // BLOCK != block or size > LINKS_HELD):
+                if held and (row // BLOCK != block or size > PAIRS_HELD):
                     yield from written(block, held)
                     held, size = [], 0
                 block = row // BLOCK
-                found = tokens.links(a.values.to_numpy(), b.values.to_numpy()) * BLOCK + row % BLOCK
-                held.append(found)
-                size += len(found)
+                a, b = a.values.to_numpy(), b.values.to_numpy()
+                in_a, in_b = overlaps(a_bytes[a], b_bytes[b])
+                pairs, times = np.unique(a[in_a].astype(np.int64) << ID_BITS | b[in_b], return_counts=True)
+                held.append((pairs * BLOCK + row % BLOCK, times))
+                size += len(pairs)
         if held:
             yield from written(block, held)
 
@@ -250,16 +259,21 @@ def link_scores(aligned: DataFrame, first: ByteBpe, second: PieceBpe) -> DataFra
     return parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")])
 
 
+@lru_cache(maxsize=1)
+def _written_ids() -> list[str]:
+    """All token ids as text, each before every sign that can follow."""
+    return [f"{number}{sign}" for number in range(2**ID_BITS) for sign in ",|;"]
+
+
 def group_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """Groups as ``a1,a2|b1;a3|b2,b3``: ids of both sides, in order."""
-    a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-    a_at, b_at = np.cumsum(a_sizes).tolist(), np.cumsum(b_sizes).tolist()
-    return ";".join(
-        [
-            f"{','.join(a[i:j])}|{','.join(b[k:m])}"
-            for i, j, k, m in zip([0, *a_at], a_at, [0, *b_at], b_at)
-        ]
-    )
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    a_signs, b_signs = np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)
+    a_signs[a_ends - 1], b_signs[b_ends - 1] = 1, 2
+    ids = np.empty(len(a) + len(b), dtype=np.int64)
+    ids[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = 3 * a + a_signs
+    ids[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = 3 * b + b_signs
+    return "".join(map(_written_ids().__getitem__, ids.tolist()))[:-1]
 
 
 @F.pandas_udf(StringType())

@@ -86,6 +86,11 @@ class ByteBpe:
     def decode(self, ids: np.ndarray) -> str:
         return self._parts[0].decode_bytes(ids.tolist()).decode("utf-8", "replace")
 
+    @property
+    def sizes(self) -> np.ndarray:
+        """How many bytes each token stands for."""
+        return self._parts[1]
+
     def ends(self, ids: np.ndarray) -> np.ndarray:
         """Where each token ends, in bytes."""
         return np.cumsum(self._parts[1][ids])

@@ -28,7 +28,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 WORDS = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+")
 #: Bytes of encoded words that a worker keeps, eight for each piece.
-BYTES_KEPT = 1 << 24
+BYTES_KEPT = 1 << 23
 #: Field numbers in the model file, and those of its normaliser and trainer settings.
 PIECE, TRAINER, NORMALISER = 1, 2, 3
 CHARACTER_MAP, ADD_PREFIX, REMOVE_EXTRA, ESCAPE = 2, 3, 4, 5
@@ -155,7 +155,7 @@ class _Engine:
         plain = b"".join(raw for number, _, raw in fields if number != NORMALISER)
         plain += bytes([NORMALISER << 3 | 2, len(settings)]) + settings
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=plain)
-        self.decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.whole = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.words: dict[str, bytes] = {}
         self.kept = 0
         self.lengths = np.array([1 if kind == BYTE else len(n.encode()) for n, kind in zip(names, kinds)])
@@ -226,8 +226,12 @@ class PieceBpe:
         places = np.concatenate([[0], np.cumsum(pieces & 0xFFFFFFFF)])
         return (pieces >> 32).astype(np.int32), project(places, edits).astype(np.int32)
 
+    def ids(self, text: str) -> np.ndarray:
+        """Token ids alone."""
+        return np.array(_engine(self.model).whole.encode(text), dtype=np.int32)
+
     def decode(self, ids: np.ndarray) -> str:
-        return _engine(self.model).decoder.decode(ids.tolist())
+        return _engine(self.model).whole.decode(ids.tolist())
 
     def joined(self, ids: np.ndarray) -> bytes:
         """What the tokens stand for, in bytes, with the space put before the text."""
