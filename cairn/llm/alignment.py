@@ -20,7 +20,7 @@ The index has one row for each pair of a block, not for each pair of a document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -29,7 +29,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from cairn.llm.byte_bpe import ByteBpe
 from cairn.llm.piece_bpe import PieceBpe
@@ -56,7 +56,7 @@ def encode_both(first: ByteBpe, second: PieceBpe, text: str | None) -> tuple[np.
     """
     if text:
         ids = second.ids(text)
-        if second.joined(ids) == (" " + text).encode():
+        if second.keeps(text, ids):
             return first.encode_plain(" " + text), ids
     return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
 
@@ -123,17 +123,24 @@ def set_bits(column: pa.Array, counts: np.ndarray) -> np.ndarray:
 
 
 def align(
-    docs: DataFrame, first: ByteBpe, second: PieceBpe, *, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    first: ByteBpe,
+    second: PieceBpe,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+    note: Callable[..., str] | None = None,
 ) -> DataFrame:
-    """The tokens of every row of ``docs`` by both tokenizers, in matching groups.
+    """The tokens of every row of ``docs`` by both tokenizers, and how many groups they match in.
 
-    ``row`` numbers the rows; ``a_ids`` and ``b_ids`` are the token ids, and
-    ``a_sizes`` and ``b_sizes`` tell how many of them each group takes.  The
-    result is a stored table, so that row numbers stay as they are.
+    ``row`` numbers the rows; ``a_ids`` and ``b_ids`` are the token ids, which
+    :func:`groups` puts into their groups.  ``note`` may give a text to keep for
+    each row with tokens, made of both ids and both group sizes while they are
+    at hand.  The result is a stored table, so that row numbers stay as they are.
 
-    Null and empty texts have no tokens, nor have texts whose bytes one of the
-    tokenizers changes.  Repeated rows and ids are treated row by row.  Other
-    columns are left out.
+    Null and empty texts have no tokens and an empty note, nor have texts whose
+    bytes one of the tokenizers changes.  Repeated rows and ids are treated row
+    by row.  Other columns are left out.
     """
     limit_batches(docs.sparkSession, TEXTS_HELD)
 
@@ -142,19 +149,32 @@ def align(
             rows = []
             for value in batch.column("text").to_pylist():
                 a, b = encode_both(first, second, value)
-                rows.append((a, b, *group_sizes(first.sizes[a], second.sizes[b])))
-            tokens = [pa.array(column, pa.list_(pa.int32())) for column in zip(*rows)]
+                sizes = group_sizes(first.sizes[a], second.sizes[b])
+                rows.append((a, b, len(sizes[0]), note(a, b, *sizes) if note and len(a) else ""))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *tokens], schema.names)
+                columns = [pa.array(c, schema_type) for c, schema_type in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], schema.names)
 
+    types = [pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int64(), pa.string()]
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
-    schema = StructType([texts.schema["doc_id"]])
-    for name in ("a_ids", "b_ids", "a_sizes", "b_sizes"):
-        schema = schema.add(name, ArrayType(IntegerType()))
+    ids = ArrayType(IntegerType())
+    schema = StructType([texts.schema["doc_id"]]).add("a_ids", ids).add("b_ids", ids)
+    schema = schema.add("n_groups", LongType()).add("note", StringType())
     found = texts.mapInArrow(encode, schema)
     return stored(found.select(F.monotonically_increasing_id().alias("row"), "*"), "aligned-tokens")
 
 
+def groups(first: ByteBpe, second: PieceBpe):
+    """A function from both token ids to how many of each side every group takes."""
+
+    @F.pandas_udf("a_sizes array<int>, b_sizes array<int>")
+    def sizes(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        found = [group_sizes(first.sizes[i], second.sizes[j]) for i, j in zip(a, b)]
+        return pd.DataFrame(found, columns=["a_sizes", "b_sizes"])
+
+    return sizes
+
+
 def pair_index(aligned: DataFrame, first: ByteBpe, second: PieceBpe) -> DataFrame:
     """Bitmaps of the documents that hold each pair of linked ids.
 
@@ -256,7 +276,8 @@ def link_scores(aligned: DataFrame, first: ByteBpe, second: PieceBpe) -> DataFra
         "block", "plane", "n_docs", "docs", "in_docs", "is_best"
     )
     parts = scored.repartition("block").sortWithinPartitions("block").mapInArrow(score, SCORES)
-    return parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")])
+    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")])
+    return stored(sums, "link-scores")
 
 
 @lru_cache(maxsize=1)
@@ -276,10 +297,6 @@ def group_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.nd
     return "".join(map(_written_ids().__getitem__, ids.tolist()))[:-1]
 
 
-@F.pandas_udf(StringType())
-def group_digests(a: pd.Series, b: pd.Series, a_sizes: pd.Series, b_sizes: pd.Series) -> pd.Series:
-    """SHA-256 of the groups written as text; empty without tokens."""
-    return pd.Series(
-        [sha256(group_text(*g).encode()).hexdigest() if len(g[0]) else "" for g in zip(a, b, a_sizes, b_sizes)],
-        dtype=object,
-    )
+def group_digest(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+    """SHA-256 of the groups written as text."""
+    return sha256(group_text(a, b, a_sizes, b_sizes).encode()).hexdigest()

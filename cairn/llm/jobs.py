@@ -116,15 +116,18 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document, and how common the matches are."""
     tokenizers = ByteBpe.from_folder(), PieceBpe.from_folder()
-    aligned = alignment.align(read_table(spark, folder, "documents"), *tokenizers)
-    groups = aligned.select(
+    docs = read_table(spark, folder, "documents")
+    aligned = alignment.align(docs, *tokenizers, note=alignment.group_digest)
+    documents = aligned.select(
         "row",
         "doc_id",
-        *[F.size(ids).cast("long").alias(n) for n, ids in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))],
-        alignment.group_digests("a_ids", "b_ids", "a_sizes", "b_sizes").alias("groups_sha256"),
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        F.col("note").alias("groups_sha256"),
     )
     scores = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
-    return groups.join(alignment.link_scores(aligned, *tokenizers), "row", "left").select(
+    return documents.join(alignment.link_scores(aligned, *tokenizers), "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", *scores, "groups_sha256"
     )
 

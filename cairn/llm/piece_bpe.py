@@ -233,6 +233,12 @@ class PieceBpe:
     def decode(self, ids: np.ndarray) -> str:
         return _engine(self.model).whole.decode(ids.tolist())
 
+    def keeps(self, text: str, ids: np.ndarray) -> bool:
+        """Whether the tokens of ``text`` stand for a space and exactly its bytes."""
+        if not len(_engine(self.model).map.units):
+            return _engine(self.model).prefix and SPACE not in text
+        return self.joined(ids) == (" " + text).encode()
+
     def joined(self, ids: np.ndarray) -> bytes:
         """What the tokens stand for, in bytes, with the space put before the text."""
         return b"".join(map(_engine(self.model).bytes.__getitem__, ids.tolist()))

@@ -154,12 +154,14 @@ def test_alignment(docs, texts):
 
     aligned = alignment.align(docs, byte_bpe, pieces)
     scores = {r.row: r for r in alignment.link_scores(aligned, byte_bpe, pieces).collect()}
-    rows = aligned.collect()
+    sizes = alignment.groups(byte_bpe, pieces)("a_ids", "b_ids").alias("sizes")
+    rows = aligned.select("*", sizes).select("*", "sizes.*").collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         a, b, links = expected[row.doc_id]
         assert (row.a_ids, row.b_ids) == (a, b)
         assert (sum(row.a_sizes), sum(row.b_sizes)) == (len(a), len(b))
+        assert row.n_groups == len(row.a_sizes) == len(row.b_sizes)
         if not links:
             assert row.row not in scores
             continue
