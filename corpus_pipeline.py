@@ -46,10 +46,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     empty, and repeated rows are cut alike.
     """
     key = F.when(F.col("text").isNotNull(), F.xxhash64("doc_id", "text"))
-    keyed = docs.select(packed(docs), key.alias("key"), "text")
-    shorter = passages.drop_repeated_passages(keyed, passages.shared_passages(keyed, id_column="key"), id_column="key")
-    n_chars = F.char_length("text").cast("long")
-    return shorter.select(*unpacked(docs, text=F.col("text"), n_chars=n_chars))
+    found = passages.shared_passages(docs.select(key.alias("key"), "text"), id_column="key")
+    shorter = passages.drop_repeated_passages(docs, found, id_column=key)
+    return shorter.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
