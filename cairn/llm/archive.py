@@ -16,16 +16,20 @@ records; all rows that carry a payload's smallest page id are responses.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.runtime import guard, join_path
+from cairn.sources.measurements import utc_date
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Records that one copy of a shared payload serves when records are rebuilt.
 RECORDS_PER_COPY = 1_000
 END_OF_LINE = "\r\n"
+#: What a revisit record has in common with the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 @dataclass(frozen=True)
@@ -68,12 +72,14 @@ def _header() -> Column:
     fields = [
         ("WARC-Type", F.col("record_type")),
         ("WARC-Record-ID", _record_id(F.col("page_id"), F.col("address"))),
+        ("WARC-Date", F.col("captured")),
         ("WARC-Target-URI", F.regexp_replace(F.col("url"), r"[\r\n]", "")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         (
             "WARC-Refers-To",
             F.when(is_revisit, _record_id(F.col("refers_to"), F.col("address"))),
         ),
+        ("WARC-Profile", F.when(is_revisit, F.lit(SAME_PAYLOAD))),
         ("Content-Type", F.lit("text/html; charset=utf-8")),
         (
             "Content-Length",
@@ -86,6 +92,19 @@ def _header() -> Column:
     )
 
 
+def _utc_text(moment: Column) -> Column:
+    """A timestamp as UTC text with microseconds, whatever the session's time zone."""
+    rest = F.pmod(F.unix_micros(moment), F.lit(86_400_000_000))
+    seconds = F.floor(rest / 1_000_000)
+    return F.concat(
+        utc_date(moment).cast("string"),
+        F.format_string(
+            "T%02d:%02d:%02d.%06dZ",
+            F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, rest % 1_000_000,
+        ),
+    )
+
+
 def write_archive(
     pages: DataFrame,
     folder: str,
@@ -93,17 +112,23 @@ def write_archive(
     id_column: str = "page_id",
     url: str = "url",
     payload: str = "html",
+    captured_at: str | None = None,
     min_revisit_bytes: int = 0,
 ) -> Archive:
     """Archive every row of ``pages`` into the new folder ``folder``.
 
+    ``captured_at`` names the timestamp column that says when a page was
+    fetched; without one, or where it is null, the time of archiving counts.
+
     Equal payloads of at least ``min_revisit_bytes`` bytes share one response;
     smaller ones are written as responses each time.
     """
     spark, archive = pages.sparkSession, Archive(folder)
+    now = F.lit(datetime.now(timezone.utc))
     records = pages.select(
         F.col(id_column).alias("page_id"),
         F.col(url).alias("url"),
+        _utc_text(F.coalesce(F.col(captured_at), now) if captured_at else now).alias("captured"),
         F.coalesce(F.col(payload), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("address", F.sha2("payload", 256))
 
@@ -131,6 +156,7 @@ def write_archive(
     records.drop("payload").join(facts, "address").select(
         "page_id",
         "url",
+        "captured",
         "address",
         F.pmod(F.xxhash64("page_id", "url"), copies).alias("copy"),
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
@@ -143,12 +169,17 @@ def write_archive(
     return archive
 
 
+def header_field(header: Column, name: str) -> Column:
+    """The value of a header's field, null where the header lacks it."""
+    return F.nullif(F.regexp_extract(header, rf"\r\n{name}: ([^\r]*)\r\n", 1), F.lit(""))
+
+
 def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     """Rebuild every record: page id, type, header, payload and the payload's digest.
 
     Each stored payload is hashed again as it is read; a payload that no
-    longer matches its address fails the read.  ``payload`` is the full
-    payload for revisits too.
+    longer matches its address, or a header that names another digest, fails
+    the read.  ``payload`` is the full payload for revisits too.
     """
     payloads = spark.read.parquet(archive.payloads)
     intact = F.sha2("payload", 256) == F.col("address")
@@ -163,11 +194,13 @@ def read_archive(spark: SparkSession, archive: Archive) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("copy"),
     )
     headers = spark.read.parquet(archive.headers)
+    named = header_field(F.col("header"), "WARC-Payload-Digest")
+    differs = ~named.eqNullSafe(F.concat(F.lit("sha1:"), F.col("payload_digest")))
     return headers.join(payloads, ["address", "copy"]).select(
         "page_id",
         "payload_bytes",
-        "payload_digest",
-        "record_type",
+        guard(F.col("payload_digest"), differs, "a header names another payload digest").alias("payload_digest"),
+        header_field(F.col("header"), "WARC-Type").alias("record_type"),
         "refers_to",
         "header",
         "payload",
