@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.functions.columns import normal_cdf
+
 _EPS = 1e-16
 _TINY = 1e-300
 _MAX_ITER = 1_000_000
@@ -251,3 +253,37 @@ def chi2_pvalue(statistic: Column, dof: Column) -> Column:
 def ks_pvalue(statistic: Column, n: Column) -> Column:
     """Two-sided KS tail probability P(D_n >= statistic) as a Column."""
     return _ks_pvalue_udf(statistic.cast("double"), n.cast("bigint"))
+
+
+def chi2_tail(statistic: Column, dof: int) -> Column:
+    """Upper-tail chi-square probability for one whole ``dof`` that all rows share.
+
+    The tail is then a finite sum, evaluated without Python workers: a table
+    with one statistic per row is as cheap to test as to read.  Above 200
+    degrees of freedom the sum grows too long and the general form is used.
+    """
+    if dof > 200:
+        return chi2_pvalue(statistic, F.lit(float(dof)))
+    half = statistic / 2.0
+    total = F.lit(1.0 if dof > 1 else 0.0)
+    for k in range(dof // 2 - 1, 0, -1):
+        total = 1.0 + total * half / (k if dof % 2 == 0 else k + 0.5)
+    if dof % 2 == 0:
+        tail = F.exp(-half) * total
+    else:
+        root = F.sqrt(statistic)
+        tail = 2.0 * normal_cdf(-root) + F.sqrt(statistic * 2.0 / math.pi) * F.exp(-half) * total
+    return F.when(half > 1_400.0, 0.0).when(half <= 0, 1.0).otherwise(tail)
+
+
+def smirnov_tail(t: Column) -> Column:
+    """Limit distribution of the two-sample statistic: P(sup of a Brownian bridge > ``t``).
+
+    The alternating series converges fast for large ``t``, its theta-function
+    twin for small ``t``; four terms of either are exact to double precision.
+    """
+    large = sum(((-1) ** (k - 1) * 2.0 * F.exp(-2.0 * k * k * t * t) for k in range(2, 6)), 2.0 * F.exp(-2.0 * t * t))
+    odd = [F.exp(-((2 * k - 1) ** 2) * math.pi**2 / (8.0 * t * t)) for k in range(1, 5)]
+    small = 1.0 - math.sqrt(2 * math.pi) / t * sum(odd[1:], odd[0])
+    tail = F.when(t <= 0.04, 1.0).when(t < 1.0, small).otherwise(large)
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), tail))

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions import vectors
-from cairn.operators import ks, matrix, qr, ranks, summary
+from cairn.functions.pvalues import chi2_tail
+from cairn.operators import ks, matrix, outliers, qr, ranks, summary
 from cairn.operators.components import principal_components
 from cairn.runtime import read_table, run_folder
 
+#: A row this improbable among normal ones counts as an outlier.
+OUTLIER_LEVEL = 0.001
+
 
 def _dense(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "dense_rows").select("row_id", "features")
@@ -105,6 +109,16 @@ def dense_rows_principal_components(spark: SparkSession, folder: str) -> DataFra
     return df.select("row_id", found.scores("features").cast("array<double>").alias("scores"))
 
 
+def dense_rows_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each row lies from the mean, measured along the ways in which the rows vary."""
+    df = _dense(spark, folder)
+    width = _width(df)
+    distance = outliers.squared_distance(df, "features", width) if width else F.lit(0.0)
+    tested = df.select("row_id", distance.alias("distance"))
+    p_value = chi2_tail(F.col("distance"), width)
+    return tested.withColumn("p_value", p_value).withColumn("outlier", F.col("p_value") <= OUTLIER_LEVEL)
+
+
 def sparsify_dense_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each dense row as its non-zero positions and values."""
     df = _dense(spark, folder)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions import vectors
-from cairn.operators import chi_square, summary
-from cairn.runtime import read_table
+from cairn.operators import chi_square, classifier, sampling, summary
+from cairn.runtime import join_path, read_table, run_folder, written
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +44,28 @@ def label_fit_uniform(spark: SparkSession, folder: str) -> DataFrame:
     return chi_square.fit_uniform(_points(spark, folder), "label")
 
 
+def labeled_points_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The most probable label of every point, unlabeled ones included.
+
+    A first model, fitted without a random fifth of each label, is measured on
+    that fifth; the counts by true and predicted label are written.  The final
+    model learns from all labeled points and is written too.
+    """
+    out = run_folder(spark, "classifier")
+    points = written(classifier.dense_points(_points(spark, folder), "features"), join_path(out, "points"))
+    labeled = points.where(F.col("label").isNotNull() & ~F.isnan("label"))
+    fifths = labeled.select("label").distinct().withColumn("fraction", F.lit(0.2))
+    held_out = written(
+        sampling.sample_by_key_exact(labeled, "label", fifths, "point_id", fraction_key="label"),
+        join_path(out, "held_out"),
+    )
+    trial = classifier.fit(labeled.join(held_out.select("point_id"), "point_id", "left_anti"), "label", "x")
+    trial.predict(held_out, "x").groupBy("label", "predicted").count().write.parquet(join_path(out, "held_out_counts"))
+    model = classifier.fit(labeled, "label", "x")
+    model.table(spark).write.parquet(join_path(out, "model"))
+    return model.predict(points, "x").select("point_id", "label", "predicted", "probabilities")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names;
 # the tests compare each job with its statement.

@@ -9,13 +9,15 @@ surrounding spaces matter.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions import vectors
 from cairn.functions.columns import trim_space
-from cairn.operators import approx, chi_square, correlation, ks, sampling, summary
-from cairn.runtime import guard, read_table, run_folder
+from cairn.operators import approx, chi_square, correlation, drift, ks, robust, sampling, summary
+from cairn.runtime import guard, join_path, read_table, run_folder, written
 from cairn.sources.measurements import (
     distinct_records,
     upsert_drops,
@@ -25,6 +27,10 @@ from cairn.sources.measurements import (
 )
 
 SAMPLE_SEED = 42
+#: Share of false alarms accepted among the strata reported as changed.
+FALSE_ALARMS = 0.05
+#: A reading is an outlier this many median distances off the line.
+FAR = 9
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
@@ -196,6 +202,39 @@ def stratum_grade_screening(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stratum_drift_screening(
+    spark: SparkSession, folder: str, since: datetime = datetime(2026, 6, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Strata whose readings of y differ before and since a date, with the share of false alarms."""
+    records = _records(spark, folder, "stratum", "y", "observed_at")
+    later = F.unix_micros("observed_at") >= round(since.timestamp() * 1_000_000)
+    tested = drift.with_q_value(drift.two_sample_ks(records, "y", later, ["stratum"]))
+    return tested.withColumn("changed", F.col("q_value") <= FALSE_ALARMS)
+
+
+# ---------------------------------------------------------------- outliers
+
+
+def measurement_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far off the line that most of them follow; the line is written as a table."""
+    x, y = F.col("x"), F.col("y")
+    finite = (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))
+    out = run_folder(spark, "measurement_outliers")
+    records = written(_records(spark, folder, "x", "y").where(finite), join_path(out, "records"))
+    middle = robust.exact_median(records, y)
+    if middle is None:
+        return records.select("*", F.lit(None).cast("double").alias("fitted"), F.lit(None).cast("boolean").alias("outlier"))
+    limit = 2 * robust.exact_median(records, F.abs(y - middle))
+    if not limit:
+        raise ValueError("at least half of all y are equal, so nothing tells near from far")
+    line = robust.huber_line(records, "x", "y", limit)
+    spark.createDataFrame([(line.intercept, line.slope)], "a double, b double").write.parquet(join_path(out, "line"))
+    off = F.abs(y - line.at(x))
+    return records.select(
+        "meas_id", "x", "y", line.at(x).alias("fitted"), (off > FAR * robust.exact_median(records, off)).alias("outlier")
+    )
+
+
 # ---------------------------------------------------------------- sampling
 
 
@@ -478,3 +517,26 @@ SELECT u."column", count(*) AS n, sum(w) AS weight_sum, max(mean) AS mean,
        sum(w * abs(v)) AS norm_l1, sqrt(sum(w * v * v)) AS norm_l2
 FROM u JOIN m ON m."column" = u."column" GROUP BY u."column"
 """
+
+STRATUM_DRIFT_SCREENING_SQL = """
+WITH r AS (SELECT arg_min({'s': stratum, 'y': y, 'o': observed_at}, (ingested_at, source_file, line_no)) AS r
+           FROM measurements GROUP BY meas_id),
+v AS (SELECT r.s AS stratum, r.y AS y, r.o >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AS later FROM r
+      WHERE r.s IS NOT NULL AND r.y IS NOT NULL AND NOT isnan(r.y)),
+n AS (SELECT stratum, count(*) FILTER (WHERE NOT later) AS n_before, count(*) FILTER (WHERE later) AS n_since
+      FROM v GROUP BY stratum HAVING n_before > 0 AND n_since > 0),
+d AS (SELECT stratum, n_before, n_since,
+             abs(count(*) FILTER (WHERE NOT later) OVER w / n_before
+                 - count(*) FILTER (WHERE later) OVER w / n_since) AS gap
+      FROM v JOIN n USING (stratum) WINDOW w AS (PARTITION BY stratum ORDER BY y)),
+t AS (SELECT stratum, n_before, n_since, max(gap) AS statistic,
+             max(gap) * sqrt(n_before * n_since / (n_before + n_since)) AS t
+      FROM d GROUP BY stratum, n_before, n_since),
+p AS (SELECT *, CASE WHEN t < 0.04 THEN 1.0 ELSE least(1.0, greatest(0.0, 2 * list_sum(
+        [(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END) * exp(-2.0 * k * k * t * t) FOR k IN range(1, 400)]))) END AS p_value
+      FROM t),
+q AS (SELECT *, p_value * count(*) OVER () / count(*) OVER (ORDER BY p_value) AS rate FROM p)
+SELECT stratum, n_before, n_since, statistic, p_value, min(rate) OVER (ORDER BY p_value DESC) AS q_value,
+       min(rate) OVER (ORDER BY p_value DESC) <= 0.05 AS changed
+FROM q
+"""
