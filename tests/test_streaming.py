@@ -73,3 +73,16 @@ def test_pair_line_stream_is_exactly_once(spark):
     assert sorted(r.line_id for r in quarantine.collect()) == [2, 3, 5]
     both = valid.select("line_id").unionByName(quarantine.select("line_id"))
     assert both.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_seen_ids_are_kept_on_disk(spark):
+    run = run_folder(spark, "stream-state-test")
+    drops, checkpoint = join_path(run, "drops"), join_path(run, "checkpoint")
+    # Made-up measurement rows.
+    _drop(spark, drops, [_row(1, "st-a", 1.0, "A", 1, 1, "d1", 1), _row(1, "st-a", 1.0, "A", 1, 2, "d1", 2)])
+    before = {name: spark.conf.get(name, None) for name in ms.STATE_ON_DISK}
+    ms.start_ingest(ms.read_drops(spark, drops), join_path(run, "clean"), checkpoint).awaitTermination()
+    assert {name: spark.conf.get(name, None) for name in ms.STATE_ON_DISK} == before
+    used = spark.read.text(join_path(checkpoint, "offsets")).where(F.col("value").contains("RocksDBStateStoreProvider"))
+    assert used.count() == 1
+    assert spark.read.parquet(join_path(run, "clean")).count() == 1
