@@ -9,6 +9,7 @@ import math
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,30 @@ def test_classifier_is_at_its_optimum(spark):
         classifier.fit(df.where("label = 10"), "label", "x")
     with pytest.raises(Exception, match="different sizes"):
         classifier.dense_points(spark.createDataFrame([*points, (1.0, (4, [0], [1.0]))], schema), "f").collect()
+
+
+def test_best_columns_of_full_and_thin_similarities_agree(monkeypatch):
+    draw = np.random.default_rng(5)
+    monkeypatch.setattr(recommend, "AT_ONCE", 300)
+    for share in (0.9, 0.03):
+        alike = np.where(draw.random((60, 60)) < share, draw.integers(-2, 5, (60, 60)), 0).astype(float)
+        cells = [(i, j, float(draw.integers(-1, 4))) for i in range(0, 80, 2) for j in range(70) if draw.random() < 0.1]
+        similar = [(k, np.flatnonzero(a), a[np.flatnonzero(a)]) for k, a in enumerate(alike) if a.any()]
+        got = recommend.best_columns(
+            pd.DataFrame(cells, columns=["i", "j", "value"]), pd.DataFrame(similar, columns=["k", "columns", "values"]), 5
+        )
+        want = []
+        for i in range(0, 80, 2):
+            own = {j: v for n, j, v in cells if n == i}
+            scores = {j: sum(v * alike[k, j] for k, v in own.items() if k < 60) for j in range(60) if j not in own}
+            want += [(i, j, s) for j, s in sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5] if s > 0]
+        assert [*got.itertuples(index=False, name=None)] == want
+
+
+def test_only_the_best_scores_leave_a_task(spark):
+    cells = [("m", i, (i * k) % 97, 1.0 + k) for i in range(1, 97) for k in range(1, 6)]
+    df = spark.createDataFrame(cells, "m string, i long, j long, value double")
+    found = recommend.recommend_columns(df, 3, run_folder(spark, "recommend"), ["m"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "MapInPandas" not in plan.replace("FlatMapCoGroupsInPandas", "")
+    assert found.count() == 96 * 3

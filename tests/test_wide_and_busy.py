@@ -5,6 +5,7 @@ from __future__ import annotations
 import resource
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,22 @@ def test_large_indices_stay_exact(spark):
     assert [(r.i, r.j) for r in matrix.to_entries(numbers, "i", "j", "v").collect()] == [(2, 1)]
     text = spark.createDataFrame([(str(big), "1", "1"), ("x", "1", "1")], "i string, j string, v string")
     assert [r.i for r in matrix.to_entries(text.where("i <> 'x'"), "i", "j", "v").collect()] == [big]
+
+
+def test_an_open_tile_holds_one_table_however_many_products_it_gets():
+    draw = np.random.default_rng(8)
+    for full in (True, False):
+        tile, want = matrix._OpenTile(64), np.zeros((64, 64))
+        for _ in range(40):
+            a, b, v = draw.integers(0, 50, 90), draw.integers(0, 60, 90), draw.normal(size=90)
+            np.add.at(want, (a, b), v)
+            tile.add(("sparse", pd.DataFrame({"a": a, "b": b, "value": v})))
+            if full:
+                tile.add(("dense", np.ones((3, 2)), np.ones((3, 2), dtype=bool)))
+                want[:3, :2] += 1
+            assert len(tile.cells) < matrix.MAX_PARTS and tile.waiting <= 64 * 64 // 16
+        got = tile.result()
+        assert not got.duplicated(["a", "b"]).any()
+        found = np.zeros((64, 64))
+        found[got.a, got.b] = got.value
+        assert np.allclose(found, want)
