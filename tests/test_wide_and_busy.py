@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import matrix
 from cairn.operators.comoments import block_of, merged
+from cairn.runtime import materialize
 
 
 def matrix_of(df, width):
@@ -81,6 +82,30 @@ def test_one_busy_inner_block_runs_in_many_tasks(spark):
     assert all(got[k] == pytest.approx(want[k], abs=1e-9) for k in want)
 
 
+def test_pairs_of_one_output_tile_meet_in_one_task(spark):
+    """Full tiles of many inner blocks give each output cell once per task that adds up its tile."""
+    n, block = 64, 4
+    rows = spark.range(n * 8).selectExpr("id div 8 AS i", "id % 8 AS j", "double(id % 5) AS value")
+    tiles = materialize(matrix.to_blocks(rows, (), block, block))
+    seen = spark.sparkContext.accumulator(0)
+    multiply = matrix._tile_product_fn
+
+    def counted(keys, size):
+        def products(batches):
+            for cells in multiply(keys, size)(batches):
+                seen.add(len(cells))
+                yield cells
+
+        return products
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(matrix, "_tile_product_fn", counted)
+        got = {(r.i, r.j): r.value for r in matrix.multiply_blocks(matrix.transpose_blocks(tiles), tiles, block=block).collect()}
+    table = (np.arange(n * 8) % 5).reshape(n, 8).astype(float)
+    assert seen.value == len(got) == 64
+    assert all(v == (table.T @ table)[c] for c, v in got.items())
+
+
 def test_values_that_are_not_finite_in_dense_tiles():
     draw = np.random.default_rng(6)
     n = 40
