@@ -19,7 +19,7 @@ RANK_ERROR = 0.001
 MAX_SCANS = 200
 
 
-def _kth(rows: DataFrame, n: int, k: int) -> float:
+def kth_value(rows: DataFrame, n: int, k: int) -> float:
     """The value with ``k`` smaller or equal ones before it among the ``n`` of column ``v``."""
     while n > FEW:
         margin = 2 * RANK_ERROR
@@ -57,7 +57,7 @@ def exact_median(df: DataFrame, value: Column) -> float | None:
     n = rows.count()
     if not n:
         return None
-    middle = _kth(rows, n, (n - 1) // 2)
+    middle = kth_value(rows, n, (n - 1) // 2)
     if n % 2:
         return middle
     v = F.col("v")

@@ -341,6 +341,16 @@ def test_languages(docs, empty, data_root, spark):
     assert language.identify_languages(docs, None).where("lang_pred = 'und'").count() == docs.count()
 
 
+def test_every_label_counts_in_the_quality_model(spark):
+    """One bad document among 25,000 good ones; the texts are made up for the test."""
+    rows = spark.range(25_000).selectExpr("id AS doc_id", "concat('plain words of text ', id % 7) AS text")
+    odd = F.col("doc_id") == 3
+    table = rows.withColumn("text", F.when(odd, "|| 11 || 22 ||").otherwise(F.col("text")))
+    model = quality_model.fit_quality(table, rows.select("doc_id", (~odd).cast("int").alias("quality")))
+    rejected = table.where(model.score(F.col("text")) < quality_model.CUT)
+    assert [r.doc_id for r in rejected.collect()] == [3]
+
+
 def test_quality_model(docs, empty, data_root, spark):
     read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet"))
     table, labels = read("documents"), read("labels")
