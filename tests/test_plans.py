@@ -51,3 +51,20 @@ def test_measurement_scan_is_pruned(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("note" not in s and "grade" not in s for s in schemas)
+
+
+def test_order_lines_are_dealt_over_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    """The sums per customer and part take tasks of a bounded number of order lines."""
+    folder = str(tmp_path)
+    tables = {
+        "part": spark.range(5).toDF("p_partkey"),
+        "customer": spark.range(7).toDF("c_custkey"),
+        "orders": spark.range(70).selectExpr("id AS o_orderkey", "id % 7 AS o_custkey"),
+        "lineitem": spark.range(140).selectExpr("id % 70 AS l_orderkey", "id % 5 AS l_partkey", "1.0D AS l_quantity"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    monkeypatch.setattr(lineitem_jobs, "LINES_PER_TASK", 7, raising=False)
+    vectors = lineitem_jobs.customer_part_vectors(spark, folder)
+    assert re.search(r"hashpartitioning\(o_custkey#\d+L, i#\d+L?, 20\)", _plan(vectors))
+    assert sum(sum(row["values"]) for row in vectors.collect()) == 140
