@@ -14,6 +14,10 @@
    ends before each place.
 4. Chains are aligned word by word between and around their matches.  Every
    stretch counts that is long enough and has enough words that agree.
+5. The first document that holds a long run may hold none of the passage around
+   it.  Where three places or more have a long run and the words around it
+   differ, every stretch of the least length that no passage covers is looked
+   up whole.  So each such stretch of equal words is found, whoever holds it first.
 
 Words are compared by 32-bit hashes of their lower-case (A to Z) bytes.
 """
@@ -87,13 +91,27 @@ def minimizers(words: np.ndarray, size: int, window: int) -> tuple[np.ndarray, n
     return runs[places], places.astype(np.int32)
 
 
-def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _long_words(min_words: int) -> int:
+    return max(min_words * LONG_PART // 100, SEED_WORDS)
+
+
+def _surroundings(words: np.ndarray, places: np.ndarray, min_words: int) -> np.ndarray:
+    """Hashes of all words that a passage of ``min_words`` words around each long run can hold."""
+    long = _long_words(min_words)
+    ends = np.zeros(max(min_words - long, 0), dtype=words.dtype)
+    if not len(places):
+        return np.empty(0, np.int32)
+    return _run_hashes(np.concatenate([ends, words, ends]), long + 2 * len(ends))[places].astype(np.uint32).view(np.int32)
+
+
+def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and places of the short and long runs that are looked up in other documents.
 
-    The last bit of a hash tells long runs.
+    The last bit of a hash tells long runs.  Theirs come with a hash of the
+    words around them, 0 for short ones.
     """
-    long = max(min_words * LONG_PART // 100, SEED_WORDS)
-    hashes, places = [], []
+    long = _long_words(min_words)
+    hashes, places, around = [], [], []
     for is_long, (size, window) in enumerate([(SEED_WORDS, WINDOW), (long, max(min_words - long + 1, 1))]):
         runs, at = minimizers(words, size, window)
         runs = runs & np.uint64(2**64 - 2) | np.uint64(is_long)
@@ -102,7 +120,28 @@ def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
         # A run's second place is matched with the first and with the second place elsewhere.
         hashes += [runs, (runs + times * np.uint64(2))[again]]
         places += [at, at[again]]
-    return np.concatenate(hashes).view(np.int64), np.concatenate(places)
+        near = _surroundings(words, at, min_words) if is_long else np.zeros(len(at), np.int32)
+        around += [near, near[again]]
+    return np.concatenate(hashes).view(np.int64), np.concatenate(places), np.concatenate(around)
+
+
+def uncertain_stretches(
+    words: np.ndarray, places: np.ndarray, begins: np.ndarray, ends: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and places of all stretches of ``min_words`` words around the long runs at ``places``.
+
+    Also tells which of them lie in a passage from one of ``begins`` to its end.
+    """
+    long = _long_words(min_words)
+    size = max(min_words, long)
+    if len(words) < size:
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, bool)
+    at = np.unique(np.asarray(places)[:, None] - np.arange(size - long + 1))
+    at = at[(at >= 0) & (at <= len(words) - size)]
+    covered = np.zeros(len(words), dtype=bool)
+    for begin, end in zip(begins, ends):
+        covered[begin : max(end - size + 1, begin)] = True
+    return _run_hashes(words, size)[at].view(np.int64), at.astype(np.int32), covered[at]
 
 
 def chain(places: np.ndarray, others: np.ndarray, long: np.ndarray) -> list[list[int]]:
@@ -346,49 +385,132 @@ def shared_passages(
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).dropna()
 
-    @F.pandas_udf("seeds array<long>, places array<int>")
+    @F.pandas_udf("seeds array<long>, places array<int>, around array<int>")
     def sample(texts: pd.Series) -> pd.DataFrame:
         found = [seeds(word_hashes(t), min_words) for t in texts]
-        return pd.DataFrame({"seeds": [s for s, _ in found], "places": [p for _, p in found]})
+        return pd.DataFrame(dict(zip(["seeds", "places", "around"], map(list, zip(*found)))))
 
     runs = texts.select("doc_id", sample("text").alias("found")).select(
-        "doc_id", F.explode(F.arrays_zip("found.seeds", "found.places")).alias("run")
+        "doc_id", F.explode(F.arrays_zip("found.seeds", "found.places", "found.around")).alias("run")
     )
     sampled = stored(
-        runs.select("doc_id", F.col("run.seeds").alias("seed"), F.col("run.places").alias("place")),
+        runs.select(
+            "doc_id", F.col("run.seeds").alias("seed"), F.col("run.places").alias("place"), F.col("run.around").alias("around")
+        ),
         "sampled-runs",
     )
     firsts = (
         sampled.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_doc"))
+        .agg(
+            F.min(F.struct("doc_id", "place", "around")).alias("first"),
+            F.max("doc_id").alias("last_doc"),
+            (F.count("*") > 2).alias("many"),
+        )
         .where(F.col("first.doc_id") < F.col("last_doc"))
-        .select("seed", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"))
+        .select(
+            "seed",
+            F.col("first.doc_id").alias("first_doc"),
+            F.col("first.place").alias("first_place"),
+            F.when(F.col("many"), F.col("first.around")).alias("first_around"),
+        )
     )
     is_long = F.col("seed").bitwiseAND(1) == 1
+    is_other = F.col("doc_id") != F.col("first_doc")
+    is_uncertain = F.coalesce(F.col("around") != F.col("first_around"), F.lit(False))
     pairs = (
         sampled.join(firsts, "seed")
-        .where(F.col("doc_id") != F.col("first_doc"))
+        .where(is_other | is_uncertain)
         .groupBy("doc_id", "first_doc")
         .agg(
-            F.collect_list("place").alias("places"),
-            F.collect_list("first_place").alias("others"),
-            F.collect_list(is_long).alias("long"),
+            F.collect_list(F.when(is_other, F.col("place"))).alias("places"),
+            F.collect_list(F.when(is_other, F.col("first_place"))).alias("others"),
+            F.collect_list(F.when(is_other, is_long)).alias("long"),
+            F.collect_list(F.when(is_uncertain, F.col("place"))).alias("uncertain"),
         )
-        .where((F.size("places") > 1) | F.col("long")[0])
+        .where((F.size("places") > 1) | F.get("long", F.lit(0)) | (F.size("uncertain") > 0))
     )
+    chained = stored(
+        pairs.select("doc_id", "first_doc", _chains(), "uncertain").where(
+            (F.size("chains") > 0) | (F.size("uncertain") > 0)
+        ),
+        "chains",
+    )
+    discard(sampled)
+    linked = chained.where(F.size("chains") > 0).drop("uncertain")
+    found = _passages_of(texts, linked, similarity, min_words)
+    places = chained.where(F.size("uncertain") > 0).select("doc_id", "uncertain")
+    if not places.isEmpty():
+        rest = _stretches_elsewhere(texts, places, found, min_words)
+        found = found.union(_passages_of(texts, rest, similarity, min_words))
+    return found.select(
+        "doc_id",
+        "p.begin",
+        "p.end",
+        F.col("first_doc").alias("first_doc_id"),
+        "p.first_begin",
+        "p.first_end",
+        "p.matched_words",
+    )
+
+
+def _chains() -> Column:
+    """The chains of the matches in ``places``, ``others`` and ``long``."""
 
     @F.pandas_udf("array<struct<places: array<int>, others: array<int>>>")
     def chains(places: pd.Series, others: pd.Series, long: pd.Series) -> pd.Series:
         rows = zip(places, others, long)
         return pd.Series([[{"places": p[c], "others": o[c]} for c in chain(p, o, l)] for p, o, l in rows], dtype=object)
 
-    chained = stored(
-        pairs.select("doc_id", "first_doc", chains("places", "others", "long").alias("chains")).where(
-            F.size("chains") > 0
-        ),
-        "chains",
+    return chains("places", "others", "long").alias("chains")
+
+
+def _stretches_elsewhere(texts: DataFrame, places: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """Chains of the stretches around ``uncertain`` runs that no passage ``found`` covers.
+
+    Each stretch is looked up whole and joined to the first document that holds it.
+    """
+    wanted = places.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("uncertain"))).alias("places"))
+    spans = found.groupBy("doc_id").agg(F.collect_list("p.begin").alias("begins"), F.collect_list("p.end").alias("ends"))
+    none = F.array().cast("array<int>")
+
+    @F.pandas_udf("hashes array<long>, at array<int>, covered array<boolean>")
+    def look(texts: pd.Series, places: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = [uncertain_stretches(word_hashes(t), *row, min_words) for t, *row in zip(texts, places, begins, ends)]
+        return pd.DataFrame(dict(zip(["hashes", "at", "covered"], map(list, zip(*rows)))))
+
+    looked = (
+        texts.join(wanted.join(spans, "doc_id", "left"), "doc_id")
+        .select("doc_id", look("text", "places", F.coalesce("begins", none), F.coalesce("ends", none)).alias("s"))
+        .select("doc_id", F.explode(F.arrays_zip("s.hashes", "s.at", "s.covered")).alias("s"))
     )
-    discard(sampled)
+    stretches = stored(
+        looked.select("doc_id", F.col("s.hashes").alias("hash"), F.col("s.at").alias("place"), F.col("s.covered").alias("covered")),
+        "uncertain-stretches",
+    )
+    firsts = (
+        stretches.groupBy("hash")
+        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_doc"))
+        .where(F.col("first.doc_id") < F.col("last_doc"))
+        .select("hash", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place"))
+    )
+    pairs = (
+        stretches.where(~F.col("covered"))
+        .join(firsts, "hash")
+        .where(F.col("doc_id") != F.col("first_doc"))
+        .groupBy("doc_id", "first_doc")
+        .agg(
+            F.collect_list("place").alias("places"),
+            F.collect_list("first_place").alias("others"),
+            F.collect_list(F.lit(True)).alias("long"),
+        )
+    )
+    chained = stored(pairs.select("doc_id", "first_doc", _chains()), "more-chains")
+    discard(stretches)
+    return chained
+
+
+def _passages_of(texts: DataFrame, chained: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """Each passage ``p`` of the chained documents, with ever more words around their chains while it goes on."""
     margin, found = MARGIN, []
     while True:
         lines_up, stretches = _compare(texts, chained, margin, similarity, min_words)
@@ -397,17 +519,8 @@ def shared_passages(
         found.append(compared.where(F.size("chains") == 0).select("doc_id", "first_doc", F.explode("found").alias("p")))
         chained = compared.where(F.size("chains") > 0).select("doc_id", "first_doc", "chains")
         if chained.isEmpty():
-            break
+            return reduce(DataFrame.union, found)
         margin *= WIDER
-    return reduce(DataFrame.union, found).select(
-        "doc_id",
-        "p.begin",
-        "p.end",
-        F.col("first_doc").alias("first_doc_id"),
-        "p.first_begin",
-        "p.first_end",
-        "p.matched_words",
-    )
 
 
 def _compare(

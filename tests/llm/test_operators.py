@@ -301,6 +301,14 @@ def test_passage_whose_phrases_occur_singly_in_earlier_documents(spark):
     assert (20, 10, 0, 60, 70, 130) in found_passages(spark, texts)
 
 
+def test_passage_whose_long_runs_occur_in_other_documents(spark):
+    """Earlier documents hold every run of 40 words of the passage, none of them the whole."""
+    passage = prose(55, 200).split()
+    parts = {n + 1: f"{prose(30, 210 + n)} {' '.join(passage[n : n + 40])} {prose(30, 230 + n)}" for n in range(16)}
+    shared = {20: f"{prose(70, 250)} {' '.join(passage)}", 30: f"{' '.join(passage)} {prose(70, 251)}"}
+    assert found_passages(spark, {**parts, **shared}) == [(30, 20, 0, 55, 70, 125)]
+
+
 def test_passage_repeated_within_a_document(spark):
     passage = prose(80, 60)
     texts = {1: f"{passage} {prose(50, 61)}", 2: f"{passage} {prose(90, 62)} {passage}"}
