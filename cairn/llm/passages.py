@@ -26,18 +26,21 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from cairn.llm.tables import discard, limit_batches, packed, stored, unpacked
+from cairn.runtime import BROADCAST_MAX_ROWS, materialize
 
 SEED_WORDS, WINDOW = 5, 16
 #: Length of the long runs, in hundredths of the shortest passage.
@@ -49,6 +52,10 @@ MAX_GAP = 32
 STEP = 64
 #: Words beyond the outermost matches that are compared at first; more where a passage goes on.
 MARGIN, WIDER = 96, 32
+#: Occurrences from which a run is joined apart from the others, and the part of all runs that is counted for it.
+FREQUENT, FREQUENT_SAMPLE = 2_000, 50
+#: Words of short documents that are sampled at a time.
+WORDS_TOGETHER = 200_000
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -59,11 +66,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh32_digest, words)), dtype=">u4").astype(np.uint32)
 
 
-def _times_before(values: np.ndarray) -> np.ndarray:
-    """How often each value occurs before its place."""
-    order = np.argsort(values, kind="stable")
-    ordered, times = values[order], np.empty(len(values), dtype=np.uint64)
-    times[order] = np.arange(len(values)) - np.searchsorted(ordered, ordered)
+def _times_before(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How often each value occurs before its place in its document; ``owners`` tells the documents."""
+    order = np.lexsort((values, owners))
+    ordered, times, here = values[order], np.empty(len(values), dtype=np.uint64), np.arange(len(values))
+    is_new = np.ones(len(values), dtype=bool)
+    is_new[1:] = (ordered[1:] != ordered[:-1]) | (np.diff(owners[order]) != 0)
+    times[order] = here - np.maximum.accumulate(np.where(is_new, here, 0))
     return times
 
 
@@ -80,49 +89,65 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return runs ^ (runs >> np.uint64(29))
 
 
-def minimizers(words: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the sampled runs of ``size`` words."""
-    n = len(words) - size + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, np.int32)
-    runs = _run_hashes(words, size)
-    width = min(window, n)
-    places = np.unique(sliding_window_view(runs, width).argmin(axis=1) + np.arange(n - width + 1))
-    return runs[places], places.astype(np.int32)
+def _ranges(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first ``counts`` places from each of ``begins`` on."""
+    return np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def _long_words(min_words: int) -> int:
-    return max(min_words * LONG_PART // 100, SEED_WORDS)
+def minimizers(
+    words: np.ndarray, begins: np.ndarray, sizes: np.ndarray, size: int, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the sampled runs of ``size`` words.
 
+    ``words`` holds documents from ``begins`` on, with ``window`` words or more after each.
+    """
+    counts = np.maximum(sizes - size + 1, 0)
+    runs, within = _run_hashes(words, size), _ranges(begins, counts)
+    # Runs that leave their document are never the smallest.
+    own = np.full(len(words) + window, 2**64 - 1, dtype=np.uint64)
+    own[within] = runs[within]
+    starts = _ranges(begins, np.where(counts > 0, np.maximum(counts - window + 1, 1), 0))
+    places = sliding_window_view(own, window).argmin(axis=1)[starts] + starts
+    places = places[np.diff(places, prepend=-1) != 0]
+    return runs[places], places
 
-def _surroundings(words: np.ndarray, places: np.ndarray, min_words: int) -> np.ndarray:
-    """Hashes of all words that a passage of ``min_words`` words around each long run can hold."""
-    long = _long_words(min_words)
-    ends = np.zeros(max(min_words - long, 0), dtype=words.dtype)
-    if not len(places):
-        return np.empty(0, np.int32)
-    return _run_hashes(np.concatenate([ends, words, ends]), long + 2 * len(ends))[places].astype(np.uint32).view(np.int32)
+
+def _long_words(min_words: int) -> int:
+    return max(min_words * LONG_PART // 100, SEED_WORDS)
 
 
-def seeds(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and places of the short and long runs that are looked up in other documents.
+def seeds(texts: list[np.ndarray], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The short and long runs of ``texts`` that are looked up in other documents.
 
-    The last bit of a hash tells long runs.  Theirs come with a hash of the
-    words around them, 0 for short ones.
+    Gives the number of each run's text, its hash, its place and a hash of all
+    words that a passage of ``min_words`` words around it can hold.  The last
+    bit of a run's hash tells long runs; short ones have 0 for the words around.
     """
     long = _long_words(min_words)
-    hashes, places, around = [], [], []
-    for is_long, (size, window) in enumerate([(SEED_WORDS, WINDOW), (long, max(min_words - long + 1, 1))]):
-        runs, at = minimizers(words, size, window)
+    beside = max(min_words - long, 0)
+    # Zeros keep the texts apart.
+    ahead, apart = np.zeros(long + 2 * beside, np.uint32), np.zeros(max(WINDOW, beside + 1), np.uint32)
+    words = np.concatenate([ahead, *[part for text in texts for part in (text, apart)]])
+    sizes = np.array([len(text) for text in texts], dtype=np.int64)
+    begins = len(ahead) + np.cumsum(sizes + len(apart)) - sizes - len(apart)
+    owners, hashes, places, around = [], [], [], []
+    for is_long, (size, window) in enumerate([(SEED_WORDS, WINDOW), (long, beside + 1)]):
+        runs, at = minimizers(words, begins, sizes, size, window)
         runs = runs & np.uint64(2**64 - 2) | np.uint64(is_long)
-        times = _times_before(runs)
+        owner = np.searchsorted(begins, at, side="right") - 1
+        times = _times_before(runs, owner)
         again = times > 0
+        near = _run_hashes(words, len(ahead))[at - beside].astype(np.uint32) if is_long else np.zeros(len(at), np.uint32)
         # A run's second place is matched with the first and with the second place elsewhere.
         hashes += [runs, (runs + times * np.uint64(2))[again]]
-        places += [at, at[again]]
-        near = _surroundings(words, at, min_words) if is_long else np.zeros(len(at), np.int32)
-        around += [near, near[again]]
-    return np.concatenate(hashes).view(np.int64), np.concatenate(places), np.concatenate(around)
+        for column, values in ((owners, owner), (places, at - begins[owner]), (around, near)):
+            column += [values, values[again]]
+    return (
+        np.concatenate(owners),
+        np.concatenate(hashes).view(np.int64),
+        np.concatenate(places).astype(np.int32),
+        np.concatenate(around).view(np.int32),
+    )
 
 
 def uncertain_stretches(
@@ -385,40 +410,12 @@ def shared_passages(
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).dropna()
 
-    @F.pandas_udf("seeds array<long>, places array<int>, around array<int>")
-    def sample(texts: pd.Series) -> pd.DataFrame:
-        found = [seeds(word_hashes(t), min_words) for t in texts]
-        return pd.DataFrame(dict(zip(["seeds", "places", "around"], map(list, zip(*found)))))
-
-    runs = texts.select("doc_id", sample("text").alias("found")).select(
-        "doc_id", F.explode(F.arrays_zip("found.seeds", "found.places", "found.around")).alias("run")
-    )
-    sampled = stored(
-        runs.select(
-            "doc_id", F.col("run.seeds").alias("seed"), F.col("run.places").alias("place"), F.col("run.around").alias("around")
-        ),
-        "sampled-runs",
-    )
-    firsts = (
-        sampled.groupBy("seed")
-        .agg(
-            F.min(F.struct("doc_id", "place", "around")).alias("first"),
-            F.max("doc_id").alias("last_doc"),
-            (F.count("*") > 2).alias("many"),
-        )
-        .where(F.col("first.doc_id") < F.col("last_doc"))
-        .select(
-            "seed",
-            F.col("first.doc_id").alias("first_doc"),
-            F.col("first.place").alias("first_place"),
-            F.when(F.col("many"), F.col("first.around")).alias("first_around"),
-        )
-    )
+    sampled = stored(_sampled_runs(texts, min_words), "sampled-runs")
     is_long = F.col("seed").bitwiseAND(1) == 1
     is_other = F.col("doc_id") != F.col("first_doc")
     is_uncertain = F.coalesce(F.col("around") != F.col("first_around"), F.lit(False))
     pairs = (
-        sampled.join(firsts, "seed")
+        _with_first_places(sampled)
         .where(is_other | is_uncertain)
         .groupBy("doc_id", "first_doc")
         .agg(
@@ -453,6 +450,61 @@ def shared_passages(
     )
 
 
+def _sampled_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``seed``, ``place`` and ``around`` of every run that is looked up."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [word_hashes(t) for t in batch["text"].to_pylist()]
+            # Short documents are sampled together, which takes far less time than one by one.
+            parts = np.cumsum([len(w) for w in words]) // WORDS_TOGETHER
+            for part in np.unique(parts):
+                rows = np.flatnonzero(parts == part)
+                owners, *found = seeds([words[r] for r in rows], min_words)
+                ids = batch["doc_id"].take(pa.array(rows[owners]))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found)], ["doc_id", "seed", "place", "around"])
+
+    columns = StructType([texts.schema["doc_id"]]).add("seed", "long").add("place", "integer").add("around", "integer")
+    return texts.mapInArrow(sample, columns)
+
+
+def _first_places(sampled: DataFrame) -> DataFrame:
+    """The first document and place of every run that several documents hold."""
+    return (
+        sampled.groupBy("seed")
+        .agg(
+            F.min(F.struct("doc_id", "place", "around")).alias("first"),
+            F.max("doc_id").alias("last_doc"),
+            (F.count("*") > 2).alias("many"),
+        )
+        .where(F.col("first.doc_id") < F.col("last_doc"))
+        .select(
+            "seed",
+            F.col("first.doc_id").alias("first_doc"),
+            F.col("first.place").alias("first_place"),
+            F.when(F.col("many"), F.col("first.around")).alias("first_around"),
+        )
+    )
+
+
+def _with_first_places(sampled: DataFrame) -> DataFrame:
+    """Every sampled run that several documents hold, with its first document and place.
+
+    Runs are shuffled once, for their first places and for the join.  Very
+    frequent ones would fill single tasks: their first places are found by
+    partial aggregation and broadcast.  A sample tells which runs are frequent;
+    it decides only how a run is joined.
+    """
+    counts = sampled.sample(1 / FREQUENT_SAMPLE, seed=1).groupBy("seed").count()
+    frequent = materialize(counts.where(F.col("count") >= FREQUENT // FREQUENT_SAMPLE).select("seed"))
+    if frequent.isEmpty():
+        rest = sampled.repartition("seed")
+        return rest.join(_first_places(rest), "seed")
+    rest = sampled.join(F.broadcast(frequent), "seed", "left_anti").repartition("seed")
+    often = sampled.join(F.broadcast(frequent), "seed", "left_semi")
+    return rest.join(_first_places(rest), "seed").unionByName(often.join(F.broadcast(_first_places(often)), "seed"))
+
+
 def _chains() -> Column:
     """The chains of the matches in ``places``, ``others`` and ``long``."""
 
@@ -479,7 +531,7 @@ def _stretches_elsewhere(texts: DataFrame, places: DataFrame, found: DataFrame,
         return pd.DataFrame(dict(zip(["hashes", "at", "covered"], map(list, zip(*rows)))))
 
     looked = (
-        texts.join(wanted.join(spans, "doc_id", "left"), "doc_id")
+        _texts_with(texts, wanted.join(spans, "doc_id", "left"), places.count())
         .select("doc_id", look("text", "places", F.coalesce("begins", none), F.coalesce("ends", none)).alias("s"))
         .select("doc_id", F.explode(F.arrays_zip("s.hashes", "s.at", "s.covered")).alias("s"))
     )
@@ -509,6 +561,11 @@ def _stretches_elsewhere(texts: DataFrame, places: DataFrame, found: DataFrame,
     return chained
 
 
+def _texts_with(texts: DataFrame, wanted: DataFrame, rows: int) -> DataFrame:
+    """``texts`` joined to what is ``wanted`` of them; they stay where they are if that came from few ``rows``."""
+    return texts.join(F.broadcast(wanted) if rows <= BROADCAST_MAX_ROWS else wanted, "doc_id")
+
+
 def _passages_of(texts: DataFrame, chained: DataFrame, similarity: float, min_words: int) -> DataFrame:
     """Each passage ``p`` of the chained documents, with ever more words around their chains while it goes on."""
     margin, found = MARGIN, []
@@ -559,7 +616,7 @@ def _compare(
 
     zipped = F.arrays_zip("begins", "ends", cut("text", "begins", "ends").alias("words"))
     stretches = stored(
-        texts.join(wanted, "doc_id")
+        _texts_with(texts, wanted, chained.count())
         .select("doc_id", F.explode(zipped).alias("s"))
         .select("doc_id", F.col("s.begins").alias("begin"), F.col("s.ends").alias("end"), "s.words"),
         "stretches",

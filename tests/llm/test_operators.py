@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -315,6 +316,21 @@ def test_passage_repeated_within_a_document(spark):
     assert found_passages(spark, texts) == [(2, 1, 0, 80, 0, 80), (2, 1, 170, 250, 0, 80)]
 
 
+def test_runs_are_sampled_alike_alone_and_together():
+    texts = [passages.word_hashes(t) for t in (prose(300, 62), "", prose(3, 63), prose(20, 64) + " a" * 90, prose(55, 65))]
+    owners, *together = (column.tolist() for column in passages.seeds(texts, 50))
+    alone = [(n, *run) for n, t in enumerate(texts) for run in zip(*[c.tolist() for c in passages.seeds([t], 50)[1:]])]
+    assert sorted(zip(owners, *together)) == sorted(alone) and set(owners) == {0, 3, 4}
+
+
+def test_run_of_very_many_documents_is_spread_over_tasks(spark):
+    often = spark.range(3, 6_003, 1, 8).selectExpr("id doc_id", "7L seed", "int(id % 5) place", "int(id) around")
+    rare = spark.createDataFrame([(1, 9, 4, 0), (2, 9, 6, 0), (2, 11, 0, 0)], often.schema)
+    joined = passages._with_first_places(often.union(rare)).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.seed, r.first_doc, r.first_place, r.first_around) for r in joined} == {(7, 3, 3, 3), (9, 1, 4, None)}
+    assert len(joined) == 6_002 and max(Counter(r.task for r in joined).values()) < 2_000
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(600, 16)) * draw.uniform(0.5, 2, size=(600, 1))
