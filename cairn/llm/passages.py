@@ -508,10 +508,20 @@ def _with_first_places(sampled: DataFrame) -> DataFrame:
 def _chains() -> Column:
     """The chains of the matches in ``places``, ``others`` and ``long``."""
 
-    @F.pandas_udf("array<struct<places: array<int>, others: array<int>>>")
-    def chains(places: pd.Series, others: pd.Series, long: pd.Series) -> pd.Series:
-        rows = zip(places, others, long)
-        return pd.Series([[{"places": p[c], "others": o[c]} for c in chain(p, o, l)] for p, o, l in rows], dtype=object)
+    @F.arrow_udf("array<struct<places: array<int>, others: array<int>>>")
+    def chains(places: pa.Array, others: pa.Array, long: pa.Array) -> pa.Array:
+        ends = places.offsets.to_numpy() - places.offsets[0].as_py()
+        xs, ys, is_long = (column.flatten().to_numpy(zero_copy_only=False) for column in (places, others, long))
+        links, chain_ends, row_ends = [], [0], [0]
+        for i, j in zip(ends.tolist(), ends[1:].tolist()):
+            for found in chain(xs[i:j], ys[i:j], is_long[i:j]):
+                links += [i + link for link in found]
+                chain_ends.append(len(links))
+            row_ends.append(len(chain_ends) - 1)
+        taken = np.array(links, dtype=np.int64)
+        lists = [pa.ListArray.from_arrays(pa.array(chain_ends, pa.int32()), pa.array(v[taken], pa.int32())) for v in (xs, ys)]
+        structs = pa.StructArray.from_arrays(lists, ["places", "others"])
+        return pa.ListArray.from_arrays(pa.array(row_ends, pa.int32()), structs)
 
     return chains("places", "others", "long").alias("chains")
 
