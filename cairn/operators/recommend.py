@@ -51,7 +51,7 @@ def _rounded(scores: np.ndarray) -> np.ndarray:
 
 
 def best_columns(rows: pd.DataFrame, similar: pd.DataFrame, count: int) -> pd.DataFrame:
-    """``i, j, score`` of the best new columns for ``rows`` (``i, j, value``).
+    """``i, j, score`` of the best new columns for ``rows`` (``i, j, value``), each row's best first.
 
     ``similar`` has for each column ``k`` the arrays ``columns`` and
     ``values``: the columns like it and how much.  They are laid out as a full
@@ -119,8 +119,9 @@ def recommend_columns(entries: DataFrame, count: int, folder: str, matrix_key: S
     length 1, with itself.  Scores are the matrix times the similarities.  Most
     of them are never recommended, so they are not stored: each group of rows
     meets the similarities of its columns, one strip of columns at a time, and
-    passes on only the best of every row.  Intermediates are written to the new
-    folder ``folder``.
+    passes on only the best of every row.  With one strip these are final, with
+    more the strips' best are ranked together.  Intermediates are written to the
+    new folder ``folder``.
     """
     keys = list(matrix_key)
     store = lambda df, name: written(df, join_path(folder, name))
@@ -149,16 +150,15 @@ def recommend_columns(entries: DataFrame, count: int, folder: str, matrix_key: S
 
     def score(key: tuple, rows: pd.DataFrame, similar: pd.DataFrame) -> pd.DataFrame:
         best = best_columns(rows, similar, count)
+        best["rank"] = best.groupby("i").cumcount() + 1
         for name, value in zip(keys, key):
             best[name] = value
-        return best[[*keys, "i", "j", "score"]]
+        return best[[*keys, "i", "rank", "j", "score"]]
 
     together = [*keys, "_group", "_strip"]
-    schema = entries.select(*keys, "i", "j", F.col("value").alias("score")).schema
+    schema = entries.select(*keys, "i", F.lit(1).alias("rank"), "j", F.col("value").alias("score")).schema
     best = rows.groupBy(*together).cogroup(similar.groupBy(*together)).applyInPandas(score, schema)
-    order = Window.partitionBy(*keys, "i").orderBy(F.desc("score"), "j")
-    return (
-        best.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= count)
-        .select(*keys, "i", "rank", "j", "score")
-    )
+    if strips > 1:
+        order = Window.partitionBy(*keys, "i").orderBy(F.desc("score"), "j")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return best

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.functions.pvalues import chi2_sf, chi2_tail, smirnov_tail
-from cairn.operators import classifier, drift, outliers, recommend, robust
+from cairn.operators import classifier, drift, matrix, outliers, recommend, robust
 from cairn.runtime import run_folder
 
 
@@ -160,3 +160,17 @@ def test_only_the_best_scores_leave_a_task(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInPandas" in plan and "MapInPandas" not in plan.replace("FlatMapCoGroupsInPandas", "")
     assert found.count() == 96 * 3
+
+
+def test_one_strip_is_ranked_where_it_is_scored(spark, monkeypatch):
+    cells = [(m, i, (i * k) % 23, float(k)) for m in ("m", None) for i in range(1, 40) for k in range(1, 6)]
+    df = matrix.consolidate(spark.createDataFrame(cells, "m string, i long, j long, value double"), ["m"])
+    one = recommend.recommend_columns(df, 3, run_folder(spark, "recommend"), ["m"])
+    assert "Window" not in one._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(recommend, "STRIP_SIMILARITIES", 100)
+    many = recommend.recommend_columns(df, 3, run_folder(spark, "recommend"), ["m"])
+    assert "Window" in many._jdf.queryExecution().optimizedPlan().toString()
+    assert one.columns == many.columns == ["m", "i", "rank", "j", "score"]
+    assert one.count() > 39 and sorted(one.collect()) == sorted(many.collect())
+    nothing = recommend.recommend_columns(df.limit(0), 3, run_folder(spark, "recommend"), ["m"])
+    assert nothing.collect() == []
