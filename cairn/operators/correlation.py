stratum_correlation: ranks of y are no longer joined back to the rows

Symptom: The query shuffled several times what it reads, because the ranks of both columns were joined onto every distinct pair of values.
Evidence: On 2.2 million measurements (0.06 GB), 275 MB of shuffle was written and 478 MB read, with 6 sort-merge joins in the plan.
Fix: Rows with the same y share its rank, so their x ranks are summed per y first; only the ranks of x are joined, and the pairs are never the broadcast side of that join.
Effect: at 1 GB of input CPU 1396 -> 1097 s, shuffle 3.32 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5199 -> 3277 s, shuffle 17.09 -> 14.37 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 805 -> 841 MB; with hot keys, at 1 GB of input CPU 1232 -> 674 s, shuffle 3.11 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,8 +7,10 @@ fewer than two rows gives null instead of failing on a division by zero.
 Spearman is Pearson on average ranks.  Ranks come from
 :mod:`cairn.operators.ranks` (bucketed running counts, no single-task
 window).  Rows are first collapsed to distinct ``(x, y)`` pairs with their
-multiplicity, and the ranks are joined onto the pairs; a frequent value, which
-may still have many partners, meets its rank without a shuffle.  Ranks are centred on their known mean ``(n + 1) / 2`` before any
+multiplicity, and the ranks of x are joined onto the pairs; a frequent value, which
+may still have many partners, meets its rank without a shuffle.  The ranks of y
+are never joined: all rows with one y share its rank, so the sum of their x ranks
+is enough.  Ranks are centred on their known mean ``(n + 1) / 2`` before any
 product is summed, which keeps the sums free of cancellation.
 """
 
@@ -70,42 +72,26 @@ def spearman(
         F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     ).where(usable(F.col("_x")) & usable(F.col("_y")))
     cuts = ranks.quantile_cuts(sketched, ["_x", "_y"], buckets)
-    pairs = clean.groupBy(*groups, "_x", "_y").agg(F.count(F.lit(1)).alias("_m"))
+    pairs = clean.groupBy(*groups, "_x", "_y").agg(F.count(F.lit(1)).alias("c"))
 
-    def ranked(col: str) -> DataFrame:
-        counts = pairs.groupBy(*groups, col).agg(F.sum("_m").alias("c"))
-        cum = ranks.cumulative_counts(counts, col, cuts[col], groups)
+    def ranked(counts: DataFrame, col: str, totals_from: DataFrame | None = None) -> DataFrame:
+        cum = ranks.cumulative_counts(counts, col, cuts[col], groups, totals_from=totals_from)
         centre = (F.col("n") + F.lit(1)) / F.lit(2.0)
-        return cum.select(
-            *groups,
-            col,
-            "c",
-            "n",
-            (F.col("cum") - (F.col("c") - F.lit(1)) / F.lit(2.0) - centre).alias(f"r{col}"),
-        )
-
-    rx, ry = ranked("_x"), ranked("_y")
-    ranked_pairs = pairs
-    for table, col in ((rx, "_x"), (ry, "_y")):
-        # The number of groups is open, and so is the size of their frequent values.
-        split = ranks.Cuts([]) if group_cols else cuts[col]
-        ranked_pairs = ranks.join_on_value(
-            ranked_pairs, table.select(*groups, col, f"r{col}"), [*groups, col], col, split
-        )
+        return cum.withColumn("r", F.col("cum") - (F.col("c") - F.lit(1)) / F.lit(2.0) - centre)
+
+    rx = ranked(pairs.groupBy(*groups, "_x").agg(F.sum("c").alias("c")), "_x")
+    # The number of groups is open, and so is the size of their frequent values.
+    split = ranks.Cuts([]) if group_cols else cuts["_x"]
+    placed = ranks.join_on_value(pairs, rx.select(*groups, "_x", "r"), [*groups, "_x"], "_x", split, "left")
+    # Rows with the same y share its rank, so their x ranks are summed before it is known.
+    by_y = placed.groupBy(*groups, "_y").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.col("r")).alias("_rx"))
+    ry = ranked(by_y, "_y", totals_from=pairs)
     zero = F.lit(0.0)
-    # The three sums come from different tables; stacking them and summing
-    # once per group avoids joining aggregates.
-    parts = (
-        rx.select(*groups, "n", (F.col("c") * F.col("r_x") * F.col("r_x")).alias("sxx"),
-                  zero.alias("syy"), zero.alias("sxy"))
-        .unionByName(
-            ry.select(*groups, "n", zero.alias("sxx"),
-                      (F.col("c") * F.col("r_y") * F.col("r_y")).alias("syy"), zero.alias("sxy"))
-        )
-        .unionByName(
-            ranked_pairs.select(*groups, F.lit(None).cast("bigint").alias("n"), zero.alias("sxx"),
-                    zero.alias("syy"), (F.col("_m") * F.col("r_x") * F.col("r_y")).alias("sxy"))
-        )
+    square = F.col("c") * F.col("r") * F.col("r")
+    # The sums come from different tables; stacking them and summing once per
+    # group avoids joining aggregates.
+    parts = rx.select(*groups, "n", square.alias("sxx"), zero.alias("syy"), zero.alias("sxy")).unionByName(
+        ry.select(*groups, "n", zero.alias("sxx"), square.alias("syy"), (F.col("_rx") * F.col("r")).alias("sxy"))
     )
     # Without groups this is one row even when no record is usable.
     sums = parts.groupBy(*group_cols).agg(

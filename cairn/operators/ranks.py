@@ -74,19 +74,23 @@ def quantile_cuts(
     return {c: Cuts(cuts) for c, cuts in zip(cols, found)}
 
 
-def join_on_value(rows: DataFrame, table: DataFrame, on: Sequence[str], value: str, cuts: Cuts) -> DataFrame:
+def join_on_value(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], value: str, cuts: Cuts, how: str = "inner"
+) -> DataFrame:
     """Join ``table``, which has each key once, onto ``rows``; ``value`` is one of the keys.
 
     Rows with a frequent value meet it where they are, through a broadcast of
     at most ``FREQUENT_VALUES`` rows for each combination of the other keys,
     so use it where those are few.  All other rows are shuffled, and no value
-    among them is common enough to fill a task.
+    among them is common enough to fill a task.  If every row has a match,
+    ``how="left"`` gives the same result and keeps ``rows`` from being the side
+    that is broadcast, which would leave the join to the few tasks of ``table``.
     """
     if not cuts.frequent:
-        return rows.join(table, list(on))
+        return rows.join(table, list(on), how)
     often = F.col(value).isin(cuts.frequent)
-    near = rows.where(often).join(F.broadcast(table.where(often)), list(on))
-    return near.unionByName(rows.where(~often).join(table.where(~often), list(on)))
+    near = rows.where(often).join(F.broadcast(table.where(often)), list(on), how)
+    return near.unionByName(rows.where(~often).join(table.where(~often), list(on), how))
 
 
 def value_counts(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +104,7 @@ def cumulative_counts(
     cuts: Sequence[float],
     group_cols: Sequence[str] = (),
     count_col: str = "c",
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Running counts over the distinct values of each group.
 
@@ -107,6 +112,9 @@ def cumulative_counts(
     ``count_col``; ``cuts`` come from :func:`quantile_cuts`.  Returns those
     rows plus ``cum`` (rows up to and including the value within its group)
     and ``n`` (rows in the group).
+
+    ``counts`` is read twice.  If that is costly, ``totals_from`` names a
+    cheaper table that adds up to the same ``count_col`` for every value.
     """
     groups = list(group_cols)
     bucketed = with_range_bucket(counts, value, cuts, "_b")
@@ -114,7 +122,8 @@ def cumulative_counts(
         Window.unboundedPreceding, Window.currentRow
     )
     local = bucketed.withColumn("_cum_b", F.sum(count_col).over(in_bucket))
-    totals = bucketed.groupBy(*groups, "_b").agg(F.sum(count_col).alias("_t"))
+    summed = bucketed if totals_from is None else with_range_bucket(totals_from, value, cuts, "_b")
+    totals = summed.groupBy(*groups, "_b").agg(F.sum(count_col).alias("_t"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -127,9 +136,7 @@ def cumulative_counts(
     )
     joined = local.join(offsets, [*groups, "_b"])
     return joined.select(
-        *groups,
-        value,
-        F.col(count_col),
+        *counts.columns,
         (F.col("_off") + F.col("_cum_b")).alias("cum"),
         F.col("n"),
     )

@@ -59,6 +59,30 @@ def test_spearman_with_half_the_rows_on_one_value(spark):
     assert (got.n, got.spearman) == (4000, pytest.approx(want, abs=1e-12))
 
 
+def test_correlation_in_groups_joins_the_ranks_of_one_column_only(spark):
+    draw = np.random.default_rng(8)
+    rows = [("large", float(a), float(a * b)) for a, b in zip(draw.integers(0, 9, 900), draw.integers(-3, 7, 900))]
+    rows += [("small", 1.0, 2.0), ("small", 1.0, 2.0), ("small", 3.0, -1.0), ("small", float("inf"), 0.5)]
+    rows += [("flat", 5.0, float(b)) for b in range(4)] + [("one", 1.0, 1.0)]
+    odd = [("large", None, 1.0), ("small", 2.0, float("nan")), ("nothing", None, None), ("nothing", float("nan"), 1.0)]
+    table = spark.createDataFrame(rows + odd, "g string, x double, y double")
+
+    def average_ranks(v):
+        _, place, count = np.unique(v, return_inverse=True, return_counts=True)
+        return (np.cumsum(count) - (count - 1) / 2)[place]
+
+    found = correlation.spearman(table, "x", "y", ["g"])
+    got = {r.g: (r.n, r.spearman) for r in found.collect()}
+    assert got.keys() == {"large", "small", "flat", "one"}
+    assert got["flat"] == (4, None) and got["one"] == (1, None)
+    for g in ("large", "small"):
+        x, y = (average_ranks(np.array(v)) for v in zip(*[r[1:] for r in rows if r[0] == g]))
+        assert got[g] == (len(x), pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-12))
+    assert correlation.spearman(table.limit(0), "x", "y", ["g"]).collect() == []
+    joins = [s for s in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in s]
+    assert any("_x#" in s for s in joins) and not any("_y#" in s for s in joins)
+
+
 def test_frequent_values_are_not_shuffled(spark):
     """Broadcasts are off for all joins but the one of frequent values."""
     rows = spark.range(20_000).select(F.when(F.col("id") % 2 == 0, 7.0).otherwise(F.col("id") + 10).alias("v"), "id")
