@@ -116,7 +116,8 @@ def recommend_columns(entries: DataFrame, count: int, folder: str, matrix_key: S
     where its value is zero.
 
     Similarities are the block product of the matrix, its columns scaled to
-    length 1, with itself.  Scores are the matrix times the similarities.  Most
+    length 1, with itself; two columns are equally like each other, so each pair
+    is computed and stored once.  Scores are the matrix times the similarities.  Most
     of them are never recommended, so they are not stored: each group of rows
     meets the similarities of its columns, one strip of columns at a time, and
     passes on only the best of every row.  With one strip these are final, with
@@ -132,8 +133,9 @@ def recommend_columns(entries: DataFrame, count: int, folder: str, matrix_key: S
         "value", F.col("value") / F.col("_length")
     )
     units = store(matrix.to_blocks(scaled.drop("_length"), keys), "units")
-    alike = matrix.multiply_blocks(matrix.transpose_blocks(units, keys, sort_cells=False), units, keys)
-    similarities = store(alike.where(F.col("value") != 0), "similarities")
+    alike = matrix.multiply_blocks(matrix.transpose_blocks(units, keys, sort_cells=False), units, keys, upper=True)
+    upper = store(alike.where(F.col("value") != 0), "similarities")
+    similarities = upper.unionByName(matrix.transpose(upper.where("i < j"), keys))
 
     groups = _largest(entries, keys) // GROUP_ENTRIES + 1
     strips = _largest(similarities, keys) // STRIP_SIMILARITIES + 1

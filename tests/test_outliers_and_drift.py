@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.pvalues import chi2_sf, chi2_tail, smirnov_tail
 from cairn.operators import classifier, drift, matrix, outliers, recommend, robust
-from cairn.runtime import run_folder
+from cairn.runtime import join_path, run_folder
 
 
 def test_tails_agree_with_the_general_forms(spark):
@@ -102,7 +102,10 @@ def test_two_sample_ks_and_false_alarms(spark):
 def test_columns_a_row_has_are_not_recommended(spark):
     cells = [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 1, 0.0), (1, 2, 1.0), (2, 2, 5.0), (3, 3, 0.0), (4, 1, -1.0)]
     df = spark.createDataFrame([("m", *c) for c in cells], "m string, i long, j long, value double")
-    found = recommend.recommend_columns(df, 5, run_folder(spark, "recommend"), ["m"]).collect()
+    folder = run_folder(spark, "recommend")
+    found = recommend.recommend_columns(df, 5, folder, ["m"]).collect()
+    # Each pair of columns is compared once.
+    assert spark.read.parquet(join_path(folder, "similarities")).where("i > j").count() == 0
     a = np.zeros((5, 4))
     for i, j, v in cells:
         a[i, j] = v

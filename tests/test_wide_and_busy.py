@@ -106,6 +106,17 @@ def test_pairs_of_one_output_tile_meet_in_one_task(spark):
     assert all(v == (table.T @ table)[c] for c, v in got.items())
 
 
+def test_upper_half_of_a_symmetric_product(spark):
+    """Several tiles with values that cancel out, a busy and a thin matrix, one without a name."""
+    cells = [(m, i, (i * k) % 11, float((i + k) % 3 - 1)) for m, n in (("a", 60), (None, 9)) for i in range(n) for k in (1, 2, 3)]
+    rows = matrix.consolidate(spark.createDataFrame(cells, "m string, i long, j long, value double"), ["m"])
+    tiles = materialize(matrix.to_blocks(rows, ["m"], 4, 4))
+    turned = matrix.transpose_blocks(tiles, ["m"])
+    whole, half = (matrix.multiply_blocks(turned, tiles, ["m"], 4, upper).collect() for upper in (False, True))
+    assert {(r.i, r.j) for r in whole} > {(r.i, r.j) for r in half}
+    assert {r[:3]: r.value for r in half} == {r[:3]: r.value for r in whole if r.i <= r.j}
+
+
 def test_values_that_are_not_finite_in_dense_tiles():
     draw = np.random.default_rng(6)
     n = 40
